@@ -1,0 +1 @@
+"""Writers: text reports, snapshot tables, topic records and time-series points."""
