@@ -14,6 +14,16 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from opsledger.functions.dates import parse_iso_instant, truncate_millis
 from opsledger.functions.json_records import decode_transaction
@@ -167,6 +177,19 @@ def fraud_alert_hourly_buckets(
 # Storing alerts: transaction (or alert) payloads to points.
 
 ARRIVAL_ORDER = ("ts", "kafka_partition", "kafka_offset")
+# Columns of a stored point: identity, value, arrival order and day partition.
+STORE_SCHEMA = StructType(
+    [
+        StructField("measurement", StringType()),
+        StructField("user_id", StringType()),
+        StructField("amount", DoubleType()),
+        StructField("time", TimestampType()),
+        StructField("ts", TimestampType()),
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("day", DateType()),
+    ]
+)
 
 
 def to_points(messages: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:

@@ -36,3 +36,10 @@ def dedup_redelivered(messages: DataFrame) -> DataFrame:
 
 def dedup_redelivered_job(spark: SparkSession, tables_dir: str, topic_table: str = "text_messages") -> DataFrame:
     return dedup_redelivered(read_table(spark, tables_dir, topic_table))
+
+
+# Reference SQL (DuckDB dialect) over a ``text_messages`` view, used by tests.
+REDELIVERY_FREE_MESSAGES_SQL = """
+SELECT msg_id, kafka_partition, kafka_offset, ts, key, value FROM text_messages
+QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY msg_id) = 1
+"""
