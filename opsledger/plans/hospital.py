@@ -222,7 +222,7 @@ def hospital_report(spark: SparkSession) -> DataFrame:
     return per_day.unionByName(per_doctor).unionByName(patients).orderBy("report", F.col("key").asc_nulls_first())
 
 
-def run_hospital_job(
+def run_hospital_from_database(
     spark: SparkSession, url: str, *, user: str | None = None, password: str | None = None, driver: str | None = None
 ) -> DataFrame:
     """The whole hospital job: load the tables from the database, then report."""

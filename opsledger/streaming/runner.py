@@ -80,10 +80,12 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> N
     pending = list(queries)
     while pending:
         for q in list(pending):
-            if q.awaitTermination(poll_seconds):
+            try:
+                done = q.awaitTermination(poll_seconds)
+            except Exception:
+                pending.remove(q)
+                for other in pending:
+                    other.stop()
+                raise
+            if done:
                 pending.remove(q)
-                error = q.exception()
-                if error is not None:
-                    for other in pending:
-                        other.stop()
-                    raise error

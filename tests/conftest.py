@@ -50,3 +50,25 @@ def tables_medium(data_dir):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="opsledger-run-")
+
+
+def make_lines(spark, values, source_file="exports/test.csv"):
+    """Sales export lines as the stored table holds them."""
+    rows = [(i + 1, source_file, i + 1, v) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "line_id bigint, source_file string, line_no int, value string")
+
+
+def make_messages(spark, values, start_ts="2024-01-01 00:00:00"):
+    """Topic records with one partition and rising offsets."""
+    import datetime as dt
+
+    base = dt.datetime.fromisoformat(start_ts).replace(tzinfo=dt.timezone.utc)
+    rows = [(i, 0, i, base + dt.timedelta(seconds=i), None, v) for i, v in enumerate(values)]
+    return spark.createDataFrame(
+        rows, "msg_id bigint, kafka_partition int, kafka_offset bigint, ts timestamp, key string, value string"
+    )
+
+
+def explain_text(df) -> str:
+    """The formatted physical plan of ``df``."""
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
