@@ -13,7 +13,7 @@ and ``json_object_keys`` lists the keys actually present.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys a transaction payload may hold.
@@ -37,10 +37,6 @@ REASON_SCHEMA = "schema"
 REASON_AMOUNT = "amount"
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_nested(kind: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
@@ -52,51 +48,68 @@ def _as_text(v: Column, kind: Column) -> Column:
     )
 
 
-def decode_transaction(value: Column) -> Column:
-    """Decode a payload into ``struct<user_id, amount, amount_present, timestamp, reason>``.
+DECODED_COLUMNS = ("user_id", "amount", "amount_present", "timestamp", "reason")
+
+
+def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` with the decoded columns ``user_id, amount, amount_present, timestamp, reason``.
 
     ``reason`` is null for an accepted payload, else the first that applies:
     ``empty`` (null or empty text), ``malformed`` (not one JSON object in
     double-quoted syntax), ``schema`` (another key or a nested value) or
     ``amount`` (missing, null or non-numeric amount). ``amount_present`` tells
     a missing or null amount apart from a non-numeric one.
-    """
-    parsed = F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    keys = F.json_object_keys(value)
-    user_v, amount_v, ts_v = parsed["userId"], parsed["amount"], parsed["timestamp"]
-    user_k, amount_k, ts_k = _kind(user_v), _kind(amount_v), _kind(ts_v)
 
+    The work is staged in projections that each compute an expensive piece
+    once (parse, key list, value kinds), so no piece is evaluated twice.
+    Split the result with ``opsledger.operators.quarantine``.
+    """
+    base = list(df.columns)
+    v = F.col(value)
+    parsed = df.select(
+        *base,
+        F.from_json(v, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
+        F.json_object_keys(v).alias("_keys"),
+    )
+    kinds = parsed.select(
+        *base,
+        "_p",
+        "_keys",
+        F.schema_of_variant(F.col("_p.userId")).alias("_ku"),
+        F.schema_of_variant(F.col("_p.amount")).alias("_ka"),
+        F.schema_of_variant(F.col("_p.timestamp")).alias("_kt"),
+    )
+    ka = F.col("_ka")
+    amount_v = F.col("_p.amount")
     amount = (
-        F.when(amount_k == "STRING", F.try_variant_get(amount_v, "$", "string").try_cast("double"))
-        .when(amount_k.isin("VOID", "BOOLEAN") | _is_nested(amount_k), F.lit(None).cast("double"))
+        F.when(ka == "STRING", F.try_variant_get(amount_v, "$", "string").try_cast("double"))
+        .when(ka.isin("VOID", "BOOLEAN") | _is_nested(ka), F.lit(None).cast("double"))
         .otherwise(F.try_variant_get(amount_v, "$", "double"))
     )
-    amount_present = amount_v.isNotNull() & (F.coalesce(amount_k, F.lit("VOID")) != "VOID")
-
-    is_empty = value.isNull() | (value == "")
-    malformed = (
-        keys.isNull()
-        | parsed.isNull()
-        | parsed["_corrupt"].isNotNull()
-        | ~F.regexp_replace(value, r"\s+$", "").endswith("}")
+    typed = kinds.select(
+        *base,
+        "_keys",
+        "_ku",
+        "_ka",
+        "_kt",
+        (F.col("_p").isNull() | F.col("_p._corrupt").isNotNull()).alias("_broken"),
+        _as_text(F.col("_p.userId"), F.col("_ku")).alias("user_id"),
+        amount.alias("amount"),
+        (F.coalesce(ka, F.lit("VOID")) != "VOID").alias("amount_present"),
+        _as_text(F.col("_p.timestamp"), F.col("_kt")).alias("timestamp"),
     )
     allowed = F.array(*[F.lit(k) for k in TRANSACTION_KEYS])
+    keys = F.col("_keys")
+    is_empty = v.isNull() | (v == "")
+    malformed = keys.isNull() | F.col("_broken") | ~F.regexp_replace(v, r"\s+$", "").endswith("}")
     other_key = ~F.forall(keys, lambda k: F.array_contains(allowed, k))
-    nested = (
-        F.coalesce(_is_nested(user_k), F.lit(False))
-        | F.coalesce(_is_nested(amount_k), F.lit(False))
-        | F.coalesce(_is_nested(ts_k), F.lit(False))
-    )
+    nested = F.lit(False)
+    for kind in ("_ku", "_ka", "_kt"):
+        nested = nested | F.coalesce(_is_nested(F.col(kind)), F.lit(False))
     reason = (
         F.when(is_empty, F.lit(REASON_EMPTY))
         .when(malformed, F.lit(REASON_MALFORMED))
         .when(other_key | nested, F.lit(REASON_SCHEMA))
-        .when(amount.isNull(), F.lit(REASON_AMOUNT))
-    )
-    return F.struct(
-        _as_text(user_v, user_k).alias("user_id"),
-        amount.alias("amount"),
-        amount_present.alias("amount_present"),
-        _as_text(ts_v, ts_k).alias("timestamp"),
-        reason.alias("reason"),
+        .when(F.col("amount").isNull(), F.lit(REASON_AMOUNT))
     )
+    return typed.select(*base, "user_id", "amount", "amount_present", "timestamp", reason.alias("reason"))

@@ -26,8 +26,9 @@ from pyspark.sql.types import (
 )
 
 from opsledger.functions.dates import parse_iso_instant, truncate_millis
-from opsledger.functions.json_records import decode_transaction
+from opsledger.functions.json_records import decode_transactions
 from opsledger.functions.line_protocol import point_line
+from opsledger.operators import quarantine
 from opsledger.operators.latest import empty_as_null, latest_per_key
 from opsledger.plans.fraud import exact_sum
 from opsledger.sources.tables import read_table
@@ -203,18 +204,23 @@ def to_points(messages: DataFrame, now: dt.datetime | Column | None = None) -> D
     last-write-wins.
     """
     now_col = truncate_millis(_instant(now))
-    d = F.col("d")
-    storable_reason = d["reason"].isNull() | ((d["reason"] == "amount") & ~d["amount_present"])
-    amount = F.coalesce(d["amount"], F.lit(0.0))
-    parsed_time = truncate_millis(parse_iso_instant(d["timestamp"]))
-    time = F.when(d["timestamp"].isNull(), now_col).otherwise(parsed_time)
-    decoded = messages.withColumn("d", decode_transaction(F.col("value")))
-    points = decoded.where(storable_reason).select(
-        F.lit(MEASUREMENT).alias("measurement"),
-        empty_as_null(d["user_id"]).alias("user_id"),
-        amount.alias("amount"),
-        time.alias("time"),
-        *ARRIVAL_ORDER,
+    decoded = decode_transactions(messages.select(*ARRIVAL_ORDER, "value"))
+    storable = decoded.withColumn(
+        "reason",
+        F.when(
+            (F.col("reason") == "amount") & ~F.col("amount_present"), F.lit(None).cast("string")
+        ).otherwise(F.col("reason")),
+    )
+    parsed_time = truncate_millis(parse_iso_instant(F.col("timestamp")))
+    points = quarantine.accepted(
+        storable,
+        [
+            F.lit(MEASUREMENT).alias("measurement"),
+            empty_as_null(F.col("user_id")).alias("user_id"),
+            F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount"),
+            F.when(F.col("timestamp").isNull(), now_col).otherwise(parsed_time).alias("time"),
+            *ARRIVAL_ORDER,
+        ],
     )
     return points.where(~F.isnan("amount") & F.col("time").isNotNull()).withColumn("day", F.to_date("time"))
 

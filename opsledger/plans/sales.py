@@ -42,14 +42,14 @@ def drop_headers(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Header-free lines with typed fields and a ``reason`` (null when valid).
 
-    Input columns: ``line_id, source_file, line_no, value``.
+    Input columns: ``line_id, source_file, line_no, value``. The split is
+    computed once and the fields are read from it.
     """
-    parts = split_fields(F.col("value"))
-    parsed = drop_headers(lines).select(
-        "line_id",
-        "source_file",
-        "line_no",
-        "value",
+    position = ["line_id", "source_file", "line_no", "value"]
+    split = drop_headers(lines).select(*position, split_fields(F.col("value")).alias("_parts"))
+    parts = F.col("_parts")
+    typed = split.select(
+        *position,
         F.size(parts).alias("n_fields"),
         field(parts, 0).alias("date"),
         field(parts, 1).alias("product"),
@@ -62,11 +62,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("quantity").isNull(), F.lit(REASON_BAD_QUANTITY))
         .when(F.col("total_amount").isNull(), F.lit(REASON_BAD_TOTAL))
     )
-    return parsed.withColumn("reason", reason)
+    return typed.withColumn("reason", reason)
+
 
+VALID_COLUMNS = ("line_id", "source_file", "line_no", "date", "product", "quantity", "unit_price", "total_amount")
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    return quarantine.accepted(parse_lines(lines))
+
+def valid_lines(lines: DataFrame, columns=VALID_COLUMNS) -> DataFrame:
+    """Valid lines with the given columns (fewer columns, less work)."""
+    return quarantine.accepted(parse_lines(lines), list(columns))
 
 
 def sales_lines(lines: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def sales_lines(lines: DataFrame) -> DataFrame:
 
 def sales_line_rejects(lines: DataFrame) -> DataFrame:
     """Malformed lines with ``short``, ``bad_quantity`` or ``bad_total``."""
-    return quarantine.rejected(parse_lines(lines)).select("line_id", "source_file", "line_no", "value", "reason")
+    return quarantine.rejected(parse_lines(lines), ["line_id", "source_file", "line_no", "value", "reason"])
 
 
 def _money(c) -> F.Column:
@@ -94,7 +98,7 @@ def _money(c) -> F.Column:
 
 def revenue_by(lines: DataFrame, *keys: str) -> DataFrame:
     """Exact revenue (decimal) per key; partial sums are combined map-side."""
-    return valid_lines(lines).groupBy(*keys).agg(_money("total_amount").alias("total_sales"))
+    return valid_lines(lines, [*keys, "total_amount"]).groupBy(*keys).agg(_money("total_amount").alias("total_sales"))
 
 
 def sales_by_product(lines: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def sales_by_product(lines: DataFrame) -> DataFrame:
 def sales_quantity_by_product(lines: DataFrame) -> DataFrame:
     """Units per product text, summed as 64-bit integers."""
     return (
-        valid_lines(lines)
+        valid_lines(lines, ["product", "quantity"])
         .groupBy("product")
         .agg(F.sum(F.col("quantity").cast("long")).alias("total_quantity"))
     )
@@ -119,7 +123,7 @@ def sales_by_day(lines: DataFrame) -> DataFrame:
 def sales_by_product_day(lines: DataFrame) -> DataFrame:
     """Revenue and units per (date text, product text)."""
     return (
-        valid_lines(lines)
+        valid_lines(lines, ["date", "product", "total_amount", "quantity"])
         .groupBy("date", "product")
         .agg(
             _money("total_amount").cast("double").alias("total_sales"),
@@ -148,12 +152,18 @@ def sales_running_revenue(lines: DataFrame) -> DataFrame:
 
 def sales_products_per_day_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct products per date text (HyperLogLog++, mergeable)."""
-    return valid_lines(lines).groupBy("date").agg(F.approx_count_distinct("product", rsd).alias("products"))
+    return (
+        valid_lines(lines, ["date", "product"])
+        .groupBy("date")
+        .agg(F.approx_count_distinct("product", rsd).alias("products"))
+    )
 
 
 def sales_amount_mismatch(lines: DataFrame) -> DataFrame:
     """Valid lines whose total differs from quantity × unit price (half up, 2 places)."""
-    valid = valid_lines(lines).where(F.col("unit_price").isNotNull())
+    valid = valid_lines(lines, ["line_id", "product", "quantity", "unit_price", "total_amount"]).where(
+        F.col("unit_price").isNotNull()
+    )
     expected = F.round(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"), 2)
     return (
         valid.withColumn("expected", expected)
@@ -182,7 +192,7 @@ def sales_report_lines(lines: DataFrame) -> DataFrame:
     single aggregation sums revenue and units per (kind, key). Lines read
     ``%s: $%.2f`` for money and ``%s: %d units`` for quantities.
     """
-    keyed = valid_lines(lines).select(
+    keyed = valid_lines(lines, ["date", "product", "total_amount", "quantity"]).select(
         F.explode(
             F.array(
                 F.struct(F.lit("product").alias("kind"), F.col("product").alias("key")),

@@ -26,9 +26,15 @@ REASON_BAD_HUMIDITY = "bad_humidity"
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:
-    """Non-null payloads with ``station``, ``celsius``, ``humidity`` and ``reason``."""
-    parts = split_fields(F.col("value"))
-    parsed = messages.where(F.col("value").isNotNull()).select(
+    """Non-null payloads with ``station``, ``celsius``, ``humidity`` and ``reason``.
+
+    The split is computed once and the fields are read from it.
+    """
+    split = messages.where(F.col("value").isNotNull()).select(
+        "msg_id", "ts", "value", split_fields(F.col("value")).alias("_parts")
+    )
+    parts = F.col("_parts")
+    typed = split.select(
         "msg_id",
         "ts",
         "value",
@@ -42,11 +48,15 @@ def parse_readings(messages: DataFrame) -> DataFrame:
         .when(F.col("celsius").isNull(), F.lit(REASON_BAD_CELSIUS))
         .when(F.col("humidity").isNull(), F.lit(REASON_BAD_HUMIDITY))
     )
-    return parsed.withColumn("reason", reason)
+    return typed.withColumn("reason", reason)
+
+
+READING_COLUMNS = ("msg_id", "ts", "station", "celsius", "humidity")
 
 
-def readings(messages: DataFrame) -> DataFrame:
-    return quarantine.accepted(parse_readings(messages))
+def readings(messages: DataFrame, columns=READING_COLUMNS) -> DataFrame:
+    """Accepted readings with the given columns."""
+    return quarantine.accepted(parse_readings(messages), list(columns))
 
 
 def is_hot(celsius, threshold: float = HOT_ABOVE_CELSIUS):
@@ -66,7 +76,7 @@ def hot_weather(messages: DataFrame, threshold: float = HOT_ABOVE_CELSIUS) -> Da
 
 
 def weather_rejects(messages: DataFrame) -> DataFrame:
-    return quarantine.rejected(parse_readings(messages)).select("msg_id", "value", "reason")
+    return quarantine.rejected(parse_readings(messages), ["msg_id", "value", "reason"])
 
 
 def weather_hot_counts(messages: DataFrame, threshold: float = HOT_ABOVE_CELSIUS) -> DataFrame:
