@@ -1,0 +1,22 @@
+"""Parallelism for CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's default parallelism) when the scan yields fewer splits.
+
+    A file written as one row group is read by one task, which would leave
+    every other core idle while payloads are parsed. Large inputs already
+    arrive in many splits and pass through untouched, so no extra shuffle is
+    added where the data is big. Streams pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

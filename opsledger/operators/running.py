@@ -1,17 +1,45 @@
-"""Running totals over an ordered key."""
+"""Running totals over an ordered key, computed in parallel.
+
+A running total over a global order is a prefix sum. Instead of passing every
+row through one task, rows are range-partitioned on the order key; each range
+computes its own running sums in parallel, the ranges' totals (one row per
+range) are turned into offsets, and each row adds the offset of its range.
+Only the per-range totals are gathered, and their count is bounded by the
+number of ranges, so that side is broadcast with a known size.
+
+The range assignment is checkpointed (written below ``spark.checkpoint.dir``)
+before it is used twice, so a re-executed task can never see different range
+boundaries than the offsets were computed from.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsledger.session import checkpoint_root
+
+# Upper bound on ranges, which bounds the broadcast table of range offsets.
+MAX_RANGES = 1024
 
-def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the sum of ``value_col`` over this row and all rows
-    whose ``order_col`` sorts before it.
 
-    The frame spans the whole input in one ordered pass, so it is meant for
-    inputs already aggregated to one row per key (one row per day, say).
-    """
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out_col, F.sum(value_col).over(w))
+def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over this row and every row
+    whose ``order_col`` sorts before it (``order_col`` values are distinct)."""
+    n = ranges or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = min(n, MAX_RANGES)
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, F.col(order_col).asc_nulls_first())
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_local", F.sum(value_col).over(within))
+    totals = local.groupBy("_range").agg(F.sum(value_col).alias("_range_total"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(F.broadcast(offsets), "_range")
+    return joined.withColumn(out_col, F.col("_local") + F.col("_offset")).drop("_range", "_local", "_offset")

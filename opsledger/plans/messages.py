@@ -30,8 +30,14 @@ def uppercase_messages(messages: DataFrame) -> DataFrame:
 
 
 def dedup_redelivered(messages: DataFrame) -> DataFrame:
-    """One row per record identity (partition, offset); copies are identical."""
-    return messages.select(*RECORD_COLUMNS).dropDuplicates(list(RECORD_ID))
+    """One row per record identity (partition, offset).
+
+    A redelivered record is an exact copy of the original, so removing equal
+    rows removes the copies. ``distinct`` runs as a hash aggregate that drops
+    copies map-side before the shuffle (a first-value aggregate over the text
+    columns would instead sort every row).
+    """
+    return messages.select(*RECORD_COLUMNS).distinct()
 
 
 def dedup_redelivered_job(spark: SparkSession, tables_dir: str, topic_table: str = "text_messages") -> DataFrame:

@@ -21,6 +21,7 @@ from opsledger.functions.numbers import parse_decimal, parse_int
 from opsledger.operators import quarantine
 from opsledger.operators.ranking import top_k
 from opsledger.operators.running import running_sum
+from opsledger.operators.partitioning import spread
 from opsledger.sources.tables import read_table
 from opsledger.sources.text import read_lines_with_position
 
@@ -246,7 +247,7 @@ def ingest_sales_lines(lines: DataFrame, output_dir: str) -> None:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sales_raw")
+    return spread(read_table(spark, tables_dir, "sales_raw"))
 
 
 def sales_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from opsledger.functions.formatting import one_decimal
 from opsledger.functions.lines import field, split_fields
 from opsledger.functions.numbers import is_finite, parse_measurement
 from opsledger.operators import quarantine
+from opsledger.operators.partitioning import spread
 from opsledger.sources.tables import read_table
 
 HOT_ABOVE_CELSIUS = 30.0
@@ -147,7 +148,7 @@ def celsius_quantiles_approx(messages: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weather_messages")
+    return spread(read_table(spark, tables_dir, "weather_messages"))
 
 
 def weather_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
