@@ -49,12 +49,18 @@ def read_topic_stream(
     topic: str | None = None,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the records of a topic.
 
     With ``bootstrap_servers`` and ``topic`` the Kafka source is used; the
     consumer position lives in the query checkpoint. Otherwise ``path`` is a
     folder (or file) of Parquet record files; ``file_glob`` narrows it.
+
+    ``min_partitions`` spreads each micro-batch over at least that many tasks
+    when the topic has fewer partitions (or files) than the cluster has cores,
+    so payload parsing is not confined to a few tasks: Kafka splits offset
+    ranges itself; the file transport redistributes the rows.
     """
     if bootstrap_servers is not None:
         reader = (
@@ -65,13 +71,16 @@ def read_topic_stream(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return _from_kafka(reader.load())
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    records = reader.parquet(path)
+    return records.repartition(min_partitions) if min_partitions else records
 
 
 def read_topic(

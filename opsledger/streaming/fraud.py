@@ -58,6 +58,11 @@ def store_path(run_dir: str) -> str:
     return posixpath.join(run_dir, "store")
 
 
+# Writers per (measurement, day) in one micro-batch: the current day receives
+# nearly every point of a live batch, so it is split rather than sent to one task.
+WRITERS_PER_DAY = 4
+
+
 def start_store(
     spark: SparkSession,
     messages: DataFrame,
@@ -67,8 +72,15 @@ def start_store(
     trigger: Trigger = AVAILABLE_NOW,
     name: str = "store",
 ):
-    """Start a store query: payloads to points, partitioned by measurement and day."""
+    """Start a store query: payloads to points, partitioned by measurement and day.
+
+    Points are routed by (measurement, day, salt) before the sink, so each day
+    is written by at most ``WRITERS_PER_DAY`` tasks: few files per day, and no
+    single task writing a whole batch of the current day.
+    """
     points = alert_plans.to_points(messages, now)
+    salt = F.pmod(F.xxhash64("user_id", "time"), F.lit(WRITERS_PER_DAY))
+    points = points.repartition("measurement", "day", salt)
     return start_file_sink(
         points, store_path(run_dir), checkpoint_of(run_dir, name), partition_by=("measurement", "day"), trigger=trigger
     )
@@ -87,28 +99,37 @@ def read_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def run_detect(
     spark: SparkSession, source_path: str, run_dir: str, *, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None, trigger: Trigger = AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Stage one alone; returns the published alerts."""
-    source = read_topic_stream(spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+    source = read_topic_stream(
+        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
+        min_partitions=min_partitions,
+    )
     await_all(start_detect(spark, source, run_dir, trigger=trigger))
     return read_alerts(spark, run_dir)
 
 
 def run_store(
     spark: SparkSession, source_path: str, run_dir: str, now: dt.datetime | None = None, *,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None, trigger: Trigger = AVAILABLE_NOW,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Store every decodable message of a topic as a point; returns the current points."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    source = read_topic_stream(spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+    source = read_topic_stream(
+        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
+        min_partitions=min_partitions,
+    )
     await_all([start_store(spark, source, run_dir, now, trigger=trigger)])
     return read_store(spark, run_dir)
 
 
 def run_detect_and_store(
     spark: SparkSession, source_path: str, run_dir: str, now: dt.datetime | None = None, *,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None, trigger: Trigger = AVAILABLE_NOW,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Both stages, chained through the alert topic; returns the stored points.
 
@@ -117,7 +138,10 @@ def run_detect_and_store(
     side by side.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
-    source = read_topic_stream(spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+    source = read_topic_stream(
+        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
+        min_partitions=min_partitions,
+    )
     stage_one = start_detect(spark, source, run_dir, trigger=trigger)
     if trigger.available_now:
         await_all(stage_one)
@@ -150,11 +174,15 @@ def user_window_alerts(
 
 def run_user_window_alerts(
     spark: SparkSession, source_path: str, run_dir: str, *, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None, trigger: Trigger = AVAILABLE_NOW, window: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW, window: str = "1 hour",
     lateness: str = "1 day",
 ) -> DataFrame:
     """Closed per-user alert windows, appended to a file sink."""
-    source = read_topic_stream(spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+    source = read_topic_stream(
+        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
+        min_partitions=min_partitions,
+    )
     result = user_window_alerts(source, window, lateness)
     path = posixpath.join(run_dir, "out", "user_windows")
     await_all([start_file_sink(result, path, checkpoint_of(run_dir, "user_windows"), trigger=trigger)])

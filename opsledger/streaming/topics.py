@@ -58,8 +58,12 @@ def read_published(spark: SparkSession, run_dir: str, name: str, schema) -> Data
     return spark.read.schema(schema).parquet(topic_path(run_dir, name))
 
 
-def _source(spark: SparkSession, source_path: str, file_glob: str | None, max_files: int | None) -> DataFrame:
-    return read_topic_stream(spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files)
+def _source(
+    spark: SparkSession, source_path: str, file_glob: str | None, max_files: int | None, min_partitions: int | None
+) -> DataFrame:
+    return read_topic_stream(
+        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files, min_partitions=min_partitions
+    )
 
 
 def run_message_transform(
@@ -70,10 +74,11 @@ def run_message_transform(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Publish ``fn(value)`` for every message of a topic; returns what was published."""
-    out = message_plans.transform_messages(_source(spark, source_path, file_glob, max_files_per_trigger), fn)
+    out = message_plans.transform_messages(_source(spark, source_path, file_glob, max_files_per_trigger, min_partitions), fn)
     await_all([start_topic_sink(out, run_dir, "output", trigger=trigger)])
     return read_published(spark, run_dir, "output", out.schema)
 
@@ -90,6 +95,7 @@ def run_hot_weather(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Hot readings in Fahrenheit to the output topic, rejects to a quarantine.
@@ -97,7 +103,7 @@ def run_hot_weather(
     Two queries share the source, each with its own checkpoint; returns the
     published readings.
     """
-    source = _source(spark, source_path, file_glob, max_files_per_trigger)
+    source = _source(spark, source_path, file_glob, max_files_per_trigger, min_partitions)
     hot = weather_plans.hot_weather(source)
     rejects = weather_plans.weather_rejects(source)
     queries = [
@@ -115,6 +121,7 @@ def run_station_averages(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Running per-station averages; each batch publishes the stations it changed.
@@ -122,7 +129,7 @@ def run_station_averages(
     The upsert log under ``<run_dir>/topics/station_averages`` is the output
     topic; the current averages are each station's newest row in it.
     """
-    source = _source(spark, source_path, file_glob, max_files_per_trigger)
+    source = _source(spark, source_path, file_glob, max_files_per_trigger, min_partitions)
     averages = weather_plans.station_averages(source)
     path = topic_path(run_dir, "station_averages")
     sinks.init_batches(spark, path, averages.schema)
@@ -141,10 +148,11 @@ def run_weather_hourly_max(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Running per-station hourly readings, maximum and mean (no reading dropped as late)."""
-    source = _source(spark, source_path, file_glob, max_files_per_trigger)
+    source = _source(spark, source_path, file_glob, max_files_per_trigger, min_partitions)
     hourly = weather_plans.weather_hourly_max(source)
     path = posixpath.join(run_dir, "out", "hourly_max")
     sinks.init_batches(spark, path, hourly.schema)
