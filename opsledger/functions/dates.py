@@ -34,3 +34,22 @@ def parse_iso_instant(c: Column) -> Column:
 def truncate_millis(ts: Column) -> Column:
     """Cut an instant to whole milliseconds."""
     return F.date_trunc("millisecond", ts)
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """An instant cut to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a calendar date starts in UTC."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY))

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from opsledger.functions.dates import parse_iso_instant, truncate_millis
+from opsledger.functions.dates import parse_iso_instant, truncate_millis, utc_date, utc_hour
 from opsledger.functions.json_records import decode_transactions
 from opsledger.functions.line_protocol import point_line
 from opsledger.operators import quarantine
@@ -56,7 +56,7 @@ def time_range(points: DataFrame, start: Column, stop: Column, *, inclusive_stop
     upper = F.col("time") <= stop if inclusive_stop else F.col("time") < stop
     cond = (F.col("time") >= start) & upper
     if "day" in points.columns:
-        cond = cond & (F.col("day") >= F.to_date(start)) & (F.col("day") <= F.to_date(stop))
+        cond = cond & (F.col("day") >= utc_date(start)) & (F.col("day") <= utc_date(stop))
     return points.where(cond)
 
 
@@ -127,7 +127,7 @@ def alert_points_compact(points: DataFrame) -> DataFrame:
     """The store with only each point's latest value, and its UTC day."""
     latest = latest_points(points)
     return latest.select(
-        "seq", "measurement", "user_id", "field", "value", "time", F.to_date("time").alias("day")
+        "seq", "measurement", "user_id", "field", "value", "time", utc_date(F.col("time")).alias("day")
     )
 
 
@@ -166,7 +166,7 @@ def fraud_alert_hourly_buckets(
     """Per UTC hour: alerts, exact total and largest amount."""
     return (
         _amount_points(points, start, stop)
-        .groupBy(F.date_trunc("hour", "time").alias("hour"))
+        .groupBy(utc_hour(F.col("time")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("alerts"),
             exact_sum(F.col("value")).alias("total_amount"),
@@ -222,7 +222,7 @@ def to_points(messages: DataFrame, now: dt.datetime | Column | None = None) -> D
             *ARRIVAL_ORDER,
         ],
     )
-    return points.where(~F.isnan("amount") & F.col("time").isNotNull()).withColumn("day", F.to_date("time"))
+    return points.where(~F.isnan("amount") & F.col("time").isNotNull()).withColumn("day", utc_date(F.col("time")))
 
 
 def latest_stored(points: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from opsledger.functions.dates import day_from_text
+from opsledger.functions.dates import day_from_text, utc_date
 from opsledger.operators.ranking import top_k, top_k_per_group
 from opsledger.sources.csv import read_csv_inferred
 from opsledger.sources.tables import read_table
@@ -138,7 +138,7 @@ def incidents_preview(incidents: DataFrame, n: int = 20) -> DataFrame:
 def incidents_arrival_lag(incidents: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per service: rows with a usable date, the largest lag in days between
     the incident day and the UTC arrival date, and rows later than the bound."""
-    lag = F.datediff(F.to_date("arrived_at"), incident_day(incidents))
+    lag = F.datediff(utc_date(F.col("arrived_at")), incident_day(incidents))
     dated = incidents.select("service", lag.alias("lag")).where(F.col("lag").isNotNull())
     return dated.groupBy("service").agg(
         F.count(F.lit(1)).alias("rows"),

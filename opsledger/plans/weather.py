@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.functions.dates import utc_hour
 from opsledger.functions.formatting import one_decimal
 from opsledger.functions.lines import field, split_fields
 from opsledger.functions.numbers import is_finite, parse_measurement
@@ -120,7 +121,7 @@ def weather_hourly_max(messages: DataFrame) -> DataFrame:
     """Per station and UTC hour of broker time: readings, highest and mean celsius."""
     return (
         finite_readings(messages)
-        .groupBy("station", F.date_trunc("hour", "ts").alias("hour"))
+        .groupBy("station", utc_hour(F.col("ts")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.max("celsius").alias("max_celsius"),

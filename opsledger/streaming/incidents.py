@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.functions.dates import utc_date, utc_midnight
 from opsledger.plans import incidents as batch
 from opsledger.sources.csv import INCIDENT_SCHEMA, read_csv_stream
 from opsledger.streaming import sinks
@@ -57,14 +58,14 @@ def windowed_by_service_day(stream: DataFrame, lateness: str = "30 days") -> Dat
     (emitted once, append mode) when the watermark passes it. Rows without a
     usable date carry no event time and are left out.
     """
-    day_ts = batch.incident_day(stream).cast("timestamp")
+    day_ts = utc_midnight(batch.incident_day(stream))
     dated = stream.select("service", day_ts.alias("day_ts")).where(F.col("day_ts").isNotNull())
     counts = (
         dated.withWatermark("day_ts", lateness)
         .groupBy("service", F.window("day_ts", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return counts.select("service", F.to_date(F.col("w.start")).alias("day"), "count")
+    return counts.select("service", utc_date(F.col("w.start")).alias("day"), "count")
 
 
 def _paths(run_dir: str, name: str) -> tuple[str, str]:
