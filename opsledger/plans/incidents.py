@@ -126,6 +126,24 @@ def incidents_top_titles_per_service(incidents: DataFrame, k: int = 3) -> DataFr
     return ranked.select("service", "rank", "titre", "count")
 
 
+def service_key(service: Column) -> Column:
+    """A service name folded for comparison: surrounding spaces removed, lower case."""
+    return F.lower(F.trim(service))
+
+
+def incidents_service_variants(incidents: DataFrame) -> DataFrame:
+    """Per folded service name: how many spellings it is written in and its rows.
+
+    Reports stay on the exact text; this sizes the data-entry variants behind
+    each service (``Infra``, ``infra``, `` Infra``) so they can be fixed at the
+    source. Null stays null.
+    """
+    per_spelling = incidents.groupBy("service").agg(F.count(F.lit(1)).alias("n"))
+    return per_spelling.groupBy(service_key(F.col("service")).alias("service_key")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("rows")
+    )
+
+
 PREVIEW_ORDER = ("arrived_at", "source_file", "id", "titre", "description", "service", "date")
 
 
@@ -225,5 +243,9 @@ def incidents_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents_preview(_incidents(spark, tables_dir))
 
 
+def incidents_service_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents_service_variants(_incidents(spark, tables_dir))
+
+
 def incidents_arrival_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents_arrival_lag(_incidents(spark, tables_dir))

@@ -99,3 +99,9 @@ LIMIT 2
 RUNNING_INCIDENTS_PER_SERVICE_DAY_SQL = _DAY + """
 SELECT service, day, COUNT(*) AS count FROM dated GROUP BY service, day
 """
+
+SERVICE_SPELLINGS_SQL = """
+SELECT lower(trim(service)) AS service_key, COUNT(*) AS spellings, SUM(n)::BIGINT AS rows
+FROM (SELECT service, COUNT(*) AS n FROM incident_reports GROUP BY service)
+GROUP BY 1
+"""

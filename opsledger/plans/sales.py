@@ -40,14 +40,11 @@ def drop_headers(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("value").startswith(HEADER_PREFIX))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Header-free lines with typed fields and a ``reason`` (null when valid).
-
-    Input columns: ``line_id, source_file, line_no, value``. The split is
-    computed once and the fields are read from it.
-    """
+def _typed(lines: DataFrame) -> DataFrame:
+    """Lines with typed fields and a ``reason`` (null when valid); the split
+    is computed once and the fields are read from it."""
     position = ["line_id", "source_file", "line_no", "value"]
-    split = drop_headers(lines).select(*position, split_fields(F.col("value")).alias("_parts"))
+    split = lines.select(*position, split_fields(F.col("value")).alias("_parts"))
     parts = F.col("_parts")
     typed = split.select(
         *position,
@@ -66,9 +63,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Header-free lines with typed fields and a ``reason`` (null when valid).
+
+    Input columns: ``line_id, source_file, line_no, value``.
+    """
+    return _typed(drop_headers(lines))
+
+
 VALID_COLUMNS = ("line_id", "source_file", "line_no", "date", "product", "quantity", "unit_price", "total_amount")
 
 
+def file_quality(lines: DataFrame) -> DataFrame:
+    """Per export file: lines, header lines, valid lines and rejects by reason.
+
+    One pass over the lines; a file whose valid share drops or whose rejects
+    cluster on one reason points at a broken export rather than bad rows.
+    """
+    typed = _typed(lines)
+    header = F.col("value").startswith(HEADER_PREFIX)
+    r = F.when(header, F.lit("header")).otherwise(F.col("reason"))
+    return typed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(r == "header", 1)).alias("header_lines"),
+        F.count(F.when(r.isNull(), 1)).alias("valid_lines"),
+        F.count(F.when(r == REASON_SHORT, 1)).alias("short_lines"),
+        F.count(F.when(r == REASON_BAD_QUANTITY, 1)).alias("bad_quantity_lines"),
+        F.count(F.when(r == REASON_BAD_TOTAL, 1)).alias("bad_total_lines"),
+    )
+
+
 def valid_lines(lines: DataFrame, columns=VALID_COLUMNS) -> DataFrame:
     """Valid lines with the given columns (fewer columns, less work)."""
     return quarantine.accepted(parse_lines(lines), list(columns))
@@ -290,5 +314,9 @@ def sales_lines_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_lines(_raw(spark, tables_dir))
 
 
+def sales_file_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_quality(_raw(spark, tables_dir))
+
+
 def sales_report_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_report_lines(_raw(spark, tables_dir))

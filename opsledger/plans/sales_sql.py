@@ -92,3 +92,16 @@ UNION ALL
 SELECT 'revenue_by_day', date, date || ': $' || CAST(SUM(total) AS VARCHAR)
 FROM valid GROUP BY date
 """
+
+LINE_QUALITY_PER_FILE_SQL = _PARSED + """
+SELECT source_file, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE reason = 'header') AS header_lines,
+       COUNT(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       COUNT(*) FILTER (WHERE reason = 'short') AS short_lines,
+       COUNT(*) FILTER (WHERE reason = 'bad_quantity') AS bad_quantity_lines,
+       COUNT(*) FILTER (WHERE reason = 'bad_total') AS bad_total_lines
+FROM (SELECT source_file, reason FROM parsed
+      UNION ALL
+      SELECT source_file, 'header' FROM sales_raw WHERE starts_with(value, 'date'))
+GROUP BY source_file
+"""

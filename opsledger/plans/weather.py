@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.functions.dates import utc_hour
+from opsledger.functions.dates import utc_date, utc_hour
 from opsledger.functions.formatting import one_decimal
 from opsledger.functions.lines import field, split_fields
 from opsledger.functions.numbers import is_finite, parse_measurement
@@ -130,6 +130,21 @@ def weather_hourly_max(messages: DataFrame) -> DataFrame:
     )
 
 
+def station_daily(messages: DataFrame) -> DataFrame:
+    """Per station and UTC day of broker time: readings, lowest, highest and
+    mean of the finite temperatures."""
+    return (
+        finite_readings(messages)
+        .groupBy("station", utc_date(F.col("ts")).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.min("celsius").alias("min_celsius"),
+            F.max("celsius").alias("max_celsius"),
+            F.avg("celsius").alias("avg_celsius"),
+        )
+    )
+
+
 def celsius_quantiles_approx(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per station: exact reading count and approximate median and 95th percentile.
 
@@ -162,3 +177,7 @@ def weather_hot_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_celsius_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return celsius_quantiles_approx(_messages(spark, tables_dir))
+
+
+def weather_station_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_daily(_messages(spark, tables_dir))

@@ -57,3 +57,9 @@ SELECT station, timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS hour
        MAX(celsius) AS max_celsius, AVG(celsius) AS avg_celsius
 FROM readings WHERE isfinite(celsius) GROUP BY 1, 2
 """
+
+DAILY_STATION_SUMMARY_SQL = _PARSED + """
+SELECT station, CAST(timezone('UTC', ts) AS DATE) AS day, COUNT(*) AS readings,
+       MIN(celsius) AS min_celsius, MAX(celsius) AS max_celsius, AVG(celsius) AS avg_celsius
+FROM readings WHERE isfinite(celsius) GROUP BY 1, 2
+"""

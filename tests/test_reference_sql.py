@@ -33,6 +33,9 @@ PAIRS = [
     (sales.sales_line_rejects_job, sales_sql.MALFORMED_LINES_SQL),
     (sales.sales_lines_ingest_job, sales_sql.TYPED_SALES_LINES_SQL),
     (sales.sales_report_lines_job, sales_sql.SALES_REPORT_LINES_SQL),
+    (sales.sales_file_quality_job, sales_sql.LINE_QUALITY_PER_FILE_SQL),
+    (incidents.incidents_service_variants_job, incidents_sql.SERVICE_SPELLINGS_SQL),
+    (weather.weather_station_daily_job, weather_sql.DAILY_STATION_SUMMARY_SQL),
     (incidents.incidents_by_service_job, incidents_sql.INCIDENTS_PER_SERVICE_SQL),
     (incidents.incidents_by_service_sql_job, incidents_sql.INCIDENTS_PER_SERVICE_SQL_FORM_SQL),
     (incidents.incidents_top_years_job, incidents_sql.TOP_TWO_INCIDENT_YEARS_SQL),
