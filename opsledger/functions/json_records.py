@@ -48,9 +48,6 @@ def _as_text(v: Column, kind: Column) -> Column:
     )
 
 
-DECODED_COLUMNS = ("user_id", "amount", "amount_present", "timestamp", "reason")
-
-
 def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     """``df`` with the decoded columns ``user_id, amount, amount_present, timestamp, reason``.
 

@@ -18,18 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _keep(parsed: DataFrame, condition: Column, columns: Sequence[str | Column]) -> DataFrame:
-    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
-    return parsed.select(F.explode(F.when(condition, F.array(row))).alias("_kept")).select("_kept.*")
+def keep_where(df: DataFrame, condition: Column, columns: Sequence[str | Column] | None = None) -> DataFrame:
+    """Rows of ``df`` meeting ``condition`` over its already computed columns.
+
+    Unlike ``where``, the condition is never pushed below the projection that
+    computed its inputs, so expensive expressions are not evaluated twice.
+    """
+    cols = columns if columns is not None else list(df.columns)
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return df.select(F.explode(F.when(condition, F.array(row))).alias("_kept")).select("_kept.*")
 
 
 def accepted(parsed: DataFrame, columns: Sequence[str | Column] | None = None, reason_col: str = "reason") -> DataFrame:
     """Records without a reason, with ``columns`` (default: all but the reason)."""
     cols = columns if columns is not None else [c for c in parsed.columns if c != reason_col]
-    return _keep(parsed, F.col(reason_col).isNull(), cols)
+    return keep_where(parsed, F.col(reason_col).isNull(), cols)
 
 
 def rejected(parsed: DataFrame, columns: Sequence[str | Column] | None = None, reason_col: str = "reason") -> DataFrame:
     """Records with a reason, with ``columns`` (default: all, reason included)."""
     cols = columns if columns is not None else list(parsed.columns)
-    return _keep(parsed, F.col(reason_col).isNotNull(), cols)
+    return keep_where(parsed, F.col(reason_col).isNotNull(), cols)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions.text import upper_full
+from opsledger.operators.quarantine import keep_where
 from opsledger.sources.tables import read_table
 
+# A record is identified by its partition and offset; a redelivered copy shares both.
 RECORD_ID = ("kafka_partition", "kafka_offset")
 RECORD_COLUMNS = ("msg_id", "kafka_partition", "kafka_offset", "ts", "key", "value")
 
@@ -21,7 +24,23 @@ def transform_messages(messages: DataFrame, fn: Callable[[Column], Column]) -> D
     that returns null drops the record, so filter-maps fit the same slot.
     """
     out = messages.where(F.col("value").isNotNull()).select("msg_id", fn(F.col("value")).alias("value"))
-    return out.where(F.col("value").isNotNull())
+    return keep_where(out, F.col("value").isNotNull())
+
+
+def python_transform(fn: Callable[[str], str | None]) -> Callable[[Column], Column]:
+    """Turn a plain Python text function into a column function for
+    ``transform_messages``.
+
+    The function runs inside an Arrow-batched pandas UDF, a batch of values
+    per call rather than one row at a time; prefer a built-in column
+    expression whenever one can state the transform.
+    """
+
+    @F.pandas_udf("string")
+    def apply(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else fn(v))
+
+    return lambda c: apply(c)
 
 
 def uppercase_messages(messages: DataFrame) -> DataFrame:
