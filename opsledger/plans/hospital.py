@@ -182,26 +182,19 @@ def patient_visit_counts(consultations: DataFrame) -> DataFrame:
     )
 
 
-# The three hospital reports in SQL over the registered views.
+# The hospital reports in SQL over the registered views. Per-doctor counts and
+# distinct patients come from one join and one aggregate; ordering is applied
+# once, to the combined result.
 PER_DAY_SQL = """
 SELECT date, COUNT(*) AS nombre_consultations
 FROM consultations
 GROUP BY date
-ORDER BY date
 """
 
 PER_DOCTOR_SQL = """
-SELECT m.name, COUNT(*) AS nombre_consultations
+SELECT m.name, COUNT(*) AS nombre_consultations, COUNT(DISTINCT c.patient_id) AS nombre_patients
 FROM consultations c JOIN medecins m ON c.medecin_id = m.id
 GROUP BY m.name
-ORDER BY m.name
-"""
-
-PATIENTS_PER_DOCTOR_SQL = """
-SELECT m.name, COUNT(DISTINCT c.patient_id) AS nombre_patients
-FROM consultations c JOIN medecins m ON c.medecin_id = m.id
-GROUP BY m.name
-ORDER BY m.name
 """
 
 
@@ -213,13 +206,17 @@ def hospital_report(spark: SparkSession) -> DataFrame:
         F.date_format("date", "yyyy-MM-dd").alias("key"),
         F.col("nombre_consultations").alias("value"),
     )
-    per_doctor = spark.sql(PER_DOCTOR_SQL).select(
-        F.lit("per_doctor").alias("report"), F.col("name").alias("key"), F.col("nombre_consultations").alias("value")
-    )
-    patients = spark.sql(PATIENTS_PER_DOCTOR_SQL).select(
-        F.lit("patients_per_doctor").alias("report"), F.col("name").alias("key"), F.col("nombre_patients").alias("value")
+    doctors = spark.sql(PER_DOCTOR_SQL).select(
+        F.col("name").alias("key"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("per_doctor").alias("report"), F.col("nombre_consultations").alias("value")),
+                F.struct(F.lit("patients_per_doctor").alias("report"), F.col("nombre_patients").alias("value")),
+            )
+        ).alias("r"),
     )
-    return per_day.unionByName(per_doctor).unionByName(patients).orderBy("report", F.col("key").asc_nulls_first())
+    per_doctor = doctors.select("r.report", "key", "r.value")
+    return per_day.unionByName(per_doctor).orderBy("report", F.col("key").asc_nulls_first())
 
 
 def run_hospital_from_database(
