@@ -24,10 +24,6 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialised intermediate tables.
 
@@ -50,8 +46,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` below the checkpoint root."""
     return posixpath.join(checkpoint_root(spark), "opsledger", job, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str:
-    """The file-system path of a ``file:`` URI (for tests on one machine)."""
-    return _strip_scheme(path)

@@ -13,6 +13,7 @@ overwritten as a whole when a batch is replayed, so the result is exactly-once:
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,11 +45,24 @@ def snapshot_writer(path: str, order: Sequence[Column] = ()) -> Callable[[DataFr
     return write
 
 
+_BATCH_DIR = re.compile(rf"/{BATCH_COL}=(-?\d+)/")
+
+
+def newest_batch(snapshots: DataFrame) -> int:
+    """The highest batch id among the files of a batch-partitioned sink, taken
+    from the file listing alone (no data is read)."""
+    ids = [int(m.group(1)) for f in snapshots.inputFiles() if (m := _BATCH_DIR.search(f))]
+    return max(ids, default=-1)
+
+
 def read_latest_snapshot(spark: SparkSession, path: str, order: Sequence[Column] = ()) -> DataFrame:
-    """The newest snapshot under ``path`` (empty when none was written)."""
+    """The newest snapshot under ``path`` (empty when none was written).
+
+    Only the newest batch folder is scanned: the batch id is a literal
+    partition filter, so older snapshots are pruned at listing time.
+    """
     snapshots = spark.read.parquet(path)
-    newest = snapshots.agg(F.max(BATCH_COL).alias("_newest"))
-    current = snapshots.join(F.broadcast(newest), F.col(BATCH_COL) == F.col("_newest")).drop(BATCH_COL, "_newest")
+    current = snapshots.where(F.col(BATCH_COL) == newest_batch(snapshots)).drop(BATCH_COL)
     return current.orderBy(*order) if order else current
 
 
@@ -66,26 +80,3 @@ def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     return latest_per_key(log, keys, [BATCH_COL], values).drop(BATCH_COL)
-
-
-def two_way_writer(
-    main_path: str, side_path: str, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing the two halves of each batch (say,
-    accepted records and rejects) to two folders from one cached read."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            main, side = split(batch)
-            main.write.mode("overwrite").parquet(_batch_path(main_path, batch_id))
-            side.write.mode("overwrite").parquet(_batch_path(side_path, batch_id))
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Every row written by a batch-partitioned sink, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_COL)

@@ -87,3 +87,30 @@ def test_plain_double_text_round_trips(spark):
         assert "E" not in text and "." in text
         assert float(text) == v
     assert got[2] == "15000000.0" and got[3] == "0.0000123" and got[5] == "1000000000000000000000.0"
+
+
+def test_line_protocol_is_written_as_text(spark, scratch_dir):
+    import os
+
+    df = points(spark, [(1, M, "u", "amount", 15000.0, T), (2, M, "u", "amount", 16000.0, T)])
+    out = os.path.join(scratch_dir, "lines")
+    alerts.write_line_protocol(df, out)
+    assert [r["value"] for r in spark.read.text(out).collect()] == [
+        "suspicious_transactions,userId=u amount=16000.0 1704103200000"
+    ]
+
+
+def test_compacted_store_is_partitioned_and_source_untouched(spark, scratch_dir):
+    import os
+
+    df = points(spark, [
+        (1, M, "u", "amount", 1.0, T), (2, M, "u", "amount", 2.0, T), (3, "card_declines", None, "amount", 3.0, T),
+    ])
+    out = os.path.join(scratch_dir, "compact")
+    alerts.write_compacted(df, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("measurement=")) == [
+        "measurement=card_declines", f"measurement={M}",
+    ]
+    back = spark.read.parquet(out)
+    assert sorted((r["seq"], r["value"]) for r in back.collect()) == [(2, 2.0), (3, 3.0)]
+    assert df.count() == 3

@@ -122,3 +122,14 @@ def test_whole_job_over_text_files(spark, scratch_dir):
     ]
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
     assert [(r["line_no"], r["reason"]) for r in rejects] == [(5, "short")]
+
+
+def test_ingest_writes_typed_table_and_rejects(spark, scratch_dir):
+    lines = make_lines(spark, SAMPLE + ["2024-01-04,Broken,x,1.00,1.00", "2024-01-04,Odd,1,n/a,2.50"])
+    sales.ingest_sales_lines(lines, scratch_dir)
+    typed = spark.read.parquet(os.path.join(scratch_dir, "sales"))
+    assert typed.count() == 7
+    odd = typed.where(F.col("product") == "Odd").first()
+    assert odd["unit_price"] is None and odd["total_amount"] == 2.5
+    rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects")).collect()
+    assert [(r["line_no"], r["reason"]) for r in rejects] == [(8, "bad_quantity")]
