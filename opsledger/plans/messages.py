@@ -59,7 +59,7 @@ def dedup_redelivered(messages: DataFrame) -> DataFrame:
     return messages.select(*RECORD_COLUMNS).distinct()
 
 
-def dedup_redelivered_job(spark: SparkSession, tables_dir: str, topic_table: str = "text_messages") -> DataFrame:
+def messages_dedup_redelivered_job(spark: SparkSession, tables_dir: str, topic_table: str = "text_messages") -> DataFrame:
     return dedup_redelivered(read_table(spark, tables_dir, topic_table))
 
 

@@ -58,7 +58,7 @@ PAIRS = [
     (hospital.doctor_daily_top_job, hospital_sql.TOP_THREE_DOCTORS_PER_DAY_SQL),
     (hospital.consultations_per_specialty_job, hospital_sql.LOAD_PER_SPECIALTY_SQL),
     (hospital.patient_visit_counts_job, hospital_sql.VISITS_PER_PATIENT_SQL),
-    (messages.dedup_redelivered_job, messages.REDELIVERY_FREE_MESSAGES_SQL),
+    (messages.messages_dedup_redelivered_job, messages.REDELIVERY_FREE_MESSAGES_SQL),
     (weather.weather_rejects_job, weather_sql.WEATHER_REJECTS_SQL),
     (weather.weather_hot_counts_job, weather_sql.HOT_COUNTS_PER_STATION_SQL),
     (alerts.fraud_alerts_read_job, alerts_sql.STORED_ALERTS_SQL),
