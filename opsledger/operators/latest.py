@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the ``order`` and ``values`` columns of the row
-    whose ``order`` tuple is greatest."""
+    whose ``order`` tuple is greatest (the order is unique within a key).
+
+    With one ordering column (a write sequence, a batch id) each value is a
+    ``max_by`` over it, which runs as a hash aggregate; an ordering of several
+    columns compares them as one struct, which Spark aggregates by sorting.
+    """
+    if len(order) == 1:
+        (o,) = order
+        aggs = [F.max(o).alias(o), *[F.max_by(v, o).alias(v) for v in values]]
+        return df.groupBy(*keys).agg(*aggs).select(*keys, o, *values)
     winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_w")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in (*order, *values)])
 
