@@ -180,13 +180,15 @@ def incident_report(spark: SparkSession, incidents: DataFrame, k: int = 2, view:
     return by_service.unionByName(years)
 
 
-def run_incident_report(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def run_incident_report(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, sampling_ratio: float = 1.0
+) -> DataFrame:
     """The whole batch incident job over CSV files read with inferred types.
 
     When ``output_dir`` is given, each ordered report is written there as
     Parquet (``by_service``, ``by_service_sql``, ``top_years``).
     """
-    incidents = read_csv_inferred(spark, csv_path)
+    incidents = read_csv_inferred(spark, csv_path, sampling_ratio=sampling_ratio)
     if output_dir is not None:
         incidents_by_service(incidents).coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/by_service")
         incidents_by_service_sql(spark, incidents).coalesce(1).write.mode("overwrite").parquet(

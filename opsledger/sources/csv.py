@@ -35,14 +35,19 @@ INCIDENT_SCHEMA = StructType(
 )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, options: dict[str, str] | None = None, sampling_ratio: float = 1.0
+) -> DataFrame:
     """Read CSV with a header and column types inferred from the data.
 
-    Inference costs an extra pass over the files; prefer a fixed schema for
-    large inputs (``read_csv``).
+    Inference costs an extra pass over the files; ``sampling_ratio`` below 1
+    infers from that fraction of the rows instead (a rare value outside the
+    sample then reads as null under the inferred type). Prefer a fixed schema
+    for large inputs (``read_csv``).
     """
     opts = dict(INCIDENT_CSV_OPTIONS if options is None else options)
     opts["inferSchema"] = "true"
+    opts["samplingRatio"] = str(sampling_ratio)
     return spark.read.options(**opts).csv(path)
 
 
