@@ -18,7 +18,18 @@ from opsledger.functions.dates import utc_date, utc_midnight
 from opsledger.plans import incidents as batch
 from opsledger.sources.csv import INCIDENT_SCHEMA, read_csv_stream
 from opsledger.streaming import sinks
-from opsledger.streaming.runner import AVAILABLE_NOW, Trigger, await_all, checkpoint_of, start_file_sink, start_foreach_batch
+from opsledger.streaming.runner import (
+    AVAILABLE_NOW,
+    Trigger,
+    await_all,
+    checkpoint_of,
+    start_file_sink,
+    start_foreach_batch,
+    state_partitions,
+)
+
+# State partitions for the running reports: their keys are services, years and days.
+REPORT_STATE_PARTITIONS = 4
 
 
 
@@ -95,16 +106,17 @@ def run_incident_reports(
     top_years = running_top_years(stream, k)
     sinks.init_batches(spark, service_path, by_service.schema)
     sinks.init_batches(spark, years_path, top_years.schema)
-    queries = [
-        start_foreach_batch(
-            by_service, sinks.snapshot_writer(service_path, by_service_order()), service_ckpt,
-            output_mode="complete", trigger=trigger,
-        ),
-        start_foreach_batch(
-            top_years, sinks.snapshot_writer(years_path, top_years_order()), years_ckpt,
-            output_mode="complete", trigger=trigger,
-        ),
-    ]
+    with state_partitions(spark, REPORT_STATE_PARTITIONS):
+        queries = [
+            start_foreach_batch(
+                by_service, sinks.snapshot_writer(service_path, by_service_order()), service_ckpt,
+                output_mode="complete", trigger=trigger,
+            ),
+            start_foreach_batch(
+                top_years, sinks.snapshot_writer(years_path, top_years_order()), years_ckpt,
+                output_mode="complete", trigger=trigger,
+            ),
+        ]
     await_all(queries)
     services = sinks.read_latest_snapshot(spark, service_path).select(
         F.lit("by_service").alias("report"), F.col("service").alias("key"), "count"
@@ -121,10 +133,11 @@ def run_by_service(spark: SparkSession, landing: str, run_dir: str, **kw) -> Dat
     path, ckpt = _paths(run_dir, "by_service")
     result = running_by_service(stream)
     sinks.init_batches(spark, path, result.schema)
-    q = start_foreach_batch(
-        result, sinks.snapshot_writer(path, by_service_order()), ckpt, output_mode="complete",
-        trigger=kw.get("trigger", AVAILABLE_NOW),
-    )
+    with state_partitions(spark, REPORT_STATE_PARTITIONS):
+        q = start_foreach_batch(
+            result, sinks.snapshot_writer(path, by_service_order()), ckpt, output_mode="complete",
+            trigger=kw.get("trigger", AVAILABLE_NOW),
+        )
     await_all([q])
     return sinks.read_latest_snapshot(spark, path, by_service_order())
 
@@ -135,10 +148,11 @@ def run_top_years(spark: SparkSession, landing: str, run_dir: str, k: int = 2, *
     path, ckpt = _paths(run_dir, "top_years")
     result = running_top_years(stream, k)
     sinks.init_batches(spark, path, result.schema)
-    q = start_foreach_batch(
-        result, sinks.snapshot_writer(path, top_years_order()), ckpt, output_mode="complete",
-        trigger=kw.get("trigger", AVAILABLE_NOW),
-    )
+    with state_partitions(spark, REPORT_STATE_PARTITIONS):
+        q = start_foreach_batch(
+            result, sinks.snapshot_writer(path, top_years_order()), ckpt, output_mode="complete",
+            trigger=kw.get("trigger", AVAILABLE_NOW),
+        )
     await_all([q])
     return sinks.read_latest_snapshot(spark, path, top_years_order())
 
@@ -149,9 +163,10 @@ def run_by_service_day(spark: SparkSession, landing: str, run_dir: str, **kw) ->
     path, ckpt = _paths(run_dir, "by_service_day")
     result = running_by_service_day(stream)
     sinks.init_batches(spark, path, result.schema)
-    q = start_foreach_batch(
-        result, sinks.upsert_writer(path), ckpt, output_mode="update", trigger=kw.get("trigger", AVAILABLE_NOW)
-    )
+    with state_partitions(spark, REPORT_STATE_PARTITIONS):
+        q = start_foreach_batch(
+            result, sinks.upsert_writer(path), ckpt, output_mode="update", trigger=kw.get("trigger", AVAILABLE_NOW)
+        )
     await_all([q])
     return sinks.read_upserts(spark, path, ["service", "day"])
 
@@ -163,6 +178,7 @@ def run_windowed_by_service_day(
     stream = incident_stream(spark, landing, kw.get("max_files_per_trigger"))
     path, ckpt = _paths(run_dir, "windowed_by_service_day")
     result = windowed_by_service_day(stream, lateness)
-    q = start_file_sink(result, path, ckpt, trigger=kw.get("trigger", AVAILABLE_NOW))
+    with state_partitions(spark, REPORT_STATE_PARTITIONS):
+        q = start_file_sink(result, path, ckpt, trigger=kw.get("trigger", AVAILABLE_NOW))
     await_all([q])
     return spark.read.schema(result.schema).parquet(path)

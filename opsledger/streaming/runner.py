@@ -9,7 +9,8 @@ one fails, then raises that failure.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,27 @@ class Trigger:
 AVAILABLE_NOW = Trigger()
 
 
+@contextmanager
+def state_partitions(spark, n: int | None) -> Iterator[None]:
+    """Start stateful queries with ``n`` state partitions, then restore the session.
+
+    A query keeps the shuffle-partition count it first started with (it is
+    recorded in its checkpoint), so this only matters for a first start;
+    aggregates over a few dozen keys need a handful of partitions, not the
+    hundreds sized for batch shuffles.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checkpoint_of(run_dir: str, name: str) -> str:
     return posixpath.join(run_dir, "checkpoints", name)
 
