@@ -54,9 +54,14 @@ def load_hospital_tables(
     return frames["consultations"]
 
 
-def register_tables(spark: SparkSession, consultations: DataFrame, medecins: DataFrame) -> None:
+def register_tables(
+    spark: SparkSession, consultations: DataFrame, medecins: DataFrame, patients: DataFrame | None = None
+) -> None:
+    """Register the hospital tables as the views the SQL reports read."""
     consultations.createOrReplaceTempView("consultations")
     medecins.createOrReplaceTempView("medecins")
+    if patients is not None:
+        patients.createOrReplaceTempView("patients")
 
 
 def _with_doctor(consultations: DataFrame, medecins: DataFrame) -> DataFrame:
@@ -284,5 +289,6 @@ def patient_visit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hospital_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hospital reports with the stored tables registered as the views."""
-    register_tables(spark, _consultations(spark, tables_dir), _medecins(spark, tables_dir))
+    patients = read_table(spark, tables_dir, "patients")
+    register_tables(spark, _consultations(spark, tables_dir), _medecins(spark, tables_dir), patients)
     return hospital_report(spark)
