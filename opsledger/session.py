@@ -46,3 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` below the checkpoint root."""
     return posixpath.join(checkpoint_root(spark), "opsledger", job, uuid.uuid4().hex)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)

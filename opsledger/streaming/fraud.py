@@ -23,8 +23,16 @@ from pyspark.sql import functions as F
 
 from opsledger.plans import alerts as alert_plans
 from opsledger.plans import fraud as fraud_plans
+from opsledger.session import ensure_folder
 from opsledger.sources.topics import TOPIC_SCHEMA, read_topic_stream
-from opsledger.streaming.runner import AVAILABLE_NOW, Trigger, await_all, checkpoint_of, start_file_sink
+from opsledger.streaming.runner import (
+    AVAILABLE_NOW,
+    Trigger,
+    await_all,
+    checkpoint_of,
+    run_with_restarts,
+    start_file_sink,
+)
 from opsledger.streaming.topics import read_published, start_topic_sink, topic_path
 
 ALERT_TOPIC = "alerts"
@@ -122,7 +130,7 @@ def run_store(
         spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
         min_partitions=min_partitions,
     )
-    await_all([start_store(spark, source, run_dir, now, trigger=trigger)])
+    run_with_restarts(lambda: [start_store(spark, source, run_dir, now, trigger=trigger)])
     return read_store(spark, run_dir)
 
 
@@ -142,12 +150,19 @@ def run_detect_and_store(
         spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
         min_partitions=min_partitions,
     )
-    stage_one = start_detect(spark, source, run_dir, trigger=trigger)
+    alert_topic = topic_path(run_dir, ALERT_TOPIC)
+    ensure_folder(spark, alert_topic)
+    alerts = read_topic_stream(spark, path=alert_topic)
     if trigger.available_now:
-        await_all(stage_one)
-        stage_one = []
-    alerts = read_topic_stream(spark, path=topic_path(run_dir, ALERT_TOPIC))
-    await_all([*stage_one, start_store(spark, alerts, run_dir, now, trigger=trigger, name="store_alerts")])
+        run_with_restarts(lambda: start_detect(spark, source, run_dir, trigger=trigger))
+        run_with_restarts(lambda: [start_store(spark, alerts, run_dir, now, trigger=trigger, name="store_alerts")])
+    else:
+        run_with_restarts(
+            lambda: [
+                *start_detect(spark, source, run_dir, trigger=trigger),
+                start_store(spark, alerts, run_dir, now, trigger=trigger, name="store_alerts"),
+            ]
+        )
     return read_store(spark, run_dir)
 
 

@@ -111,3 +111,20 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> N
                 raise
             if done:
                 pending.remove(q)
+
+
+def run_with_restarts(start: Callable[[], Sequence[StreamingQuery]], attempts: int = 3) -> None:
+    """Run the queries ``start()`` returns until they finish.
+
+    When one fails, the others are stopped and all are started again from
+    their checkpoints, which replays the failed batch; after ``attempts``
+    failed runs the last failure is raised. Sinks must be idempotent per
+    batch (file sinks and the batch-folder writers here are).
+    """
+    for attempt in range(1, attempts + 1):
+        try:
+            await_all(list(start()))
+            return
+        except Exception:
+            if attempt == attempts:
+                raise

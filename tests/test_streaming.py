@@ -126,3 +126,24 @@ def test_detect_and_store_chain_and_rerun(spark, scratch_dir):
     assert stored_without_rule.count() == 4
     published = live_fraud.read_alerts(spark, run_dir)
     assert sorted(r["user_id"] for r in published.collect()) == ["u", "u", "w", "x"]
+
+
+def test_failed_batch_is_replayed_after_restart(spark, scratch_dir):
+    from opsledger.streaming.runner import run_with_restarts, start_foreach_batch
+    from opsledger.streaming.sinks import upsert_writer
+
+    source = os.path.join(scratch_dir, "topic")
+    write_topic_file(spark, source, ["a", "b", "c"], 0)
+    out, marker = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "failed-once")
+    write = upsert_writer(out)
+
+    def flaky(batch, batch_id):
+        write(batch, batch_id)
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            raise OSError("store unavailable")  # made-up transient failure for the test
+
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
+    run_with_restarts(lambda: [start_foreach_batch(stream.select("msg_id", "value"), flaky, checkpoint_of(scratch_dir, "q"))])
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r["msg_id"], r["batch_id"]) for r in rows) == [(0, 0), (1, 0), (2, 0)]
