@@ -95,11 +95,11 @@ def weather_hot_counts(messages: DataFrame, threshold: float = HOT_ABOVE_CELSIUS
     )
 
 
-def finite_readings(messages: DataFrame, with_humidity: bool = False) -> DataFrame:
+def finite_readings(messages: DataFrame, with_humidity: bool = False, columns=READING_COLUMNS) -> DataFrame:
     cond = is_finite(F.col("celsius"))
     if with_humidity:
         cond = cond & is_finite(F.col("humidity"))
-    return readings(messages).where(cond)
+    return readings(messages, columns).where(cond)
 
 
 def station_averages(messages: DataFrame) -> DataFrame:
@@ -145,6 +145,23 @@ def station_daily(messages: DataFrame) -> DataFrame:
     )
 
 
+def hourly_partials(readings: DataFrame) -> DataFrame:
+    """Per station and UTC hour: count, maximum and sum of finite temperatures,
+    which merge across any split of the readings."""
+    return readings.groupBy("station", utc_hour(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.max("celsius").alias("max_celsius"), F.sum("celsius").alias("sum_celsius")
+    )
+
+
+def merge_hourly_partials(partials: DataFrame) -> DataFrame:
+    """Combine hourly partials into readings, highest and mean temperature."""
+    return partials.groupBy("station", "hour").agg(
+        F.sum("readings").alias("readings"),
+        F.max("max_celsius").alias("max_celsius"),
+        (F.sum("sum_celsius") / F.sum("readings")).alias("avg_celsius"),
+    )
+
+
 def celsius_quantiles_approx(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per station: exact reading count and approximate median and 95th percentile.
 

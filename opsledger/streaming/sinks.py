@@ -80,3 +80,18 @@ def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     return latest_per_key(log, keys, [BATCH_COL], values).drop(BATCH_COL)
+
+
+def partials_writer(path: str, partial: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``partial(batch)``, the batch's own
+    mergeable partial aggregates, to its batch folder.
+
+    The stream then keeps no state at all: however many keys accumulate over
+    time, each micro-batch only aggregates its own rows, and readers merge the
+    partials (sums add, maxima take the maximum).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(_batch_path(path, batch_id))
+
+    return write

@@ -151,13 +151,20 @@ def run_weather_hourly_max(
     min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
-    """Running per-station hourly readings, maximum and mean (no reading dropped as late)."""
+    """Per-station hourly readings, maximum and mean, no reading dropped as late.
+
+    Late readings may touch any past hour, so a stateful aggregate would keep
+    every station-hour in its state forever. Instead each micro-batch writes
+    its own partial aggregates (count, maximum, sum) and the current result
+    merges them; the stream itself holds no state.
+    """
     source = _source(spark, source_path, file_glob, max_files_per_trigger, min_partitions)
-    hourly = weather_plans.weather_hourly_max(source)
-    path = posixpath.join(run_dir, "out", "hourly_max")
-    sinks.init_batches(spark, path, hourly.schema)
+    finite = weather_plans.finite_readings(source, columns=["station", "ts", "celsius"])
+    path = posixpath.join(run_dir, "out", "hourly_partials")
+    sinks.init_batches(spark, path, weather_plans.hourly_partials(finite).schema)
     q = start_foreach_batch(
-        hourly, sinks.upsert_writer(path), checkpoint_of(run_dir, "hourly_max"), output_mode="update", trigger=trigger
+        finite, sinks.partials_writer(path, weather_plans.hourly_partials), checkpoint_of(run_dir, "hourly_max"),
+        trigger=trigger,
     )
     await_all([q])
-    return sinks.read_upserts(spark, path, ["station", "hour"])
+    return weather_plans.merge_hourly_partials(spark.read.parquet(path).drop(sinks.BATCH_COL))

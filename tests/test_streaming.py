@@ -104,6 +104,8 @@ def test_weather_streams_equal_batch(spark, scratch_dir):
     assert [(r["msg_id"], r["reason"]) for r in rejects] == [(4, "bad_celsius")]
     averages = topics.run_station_averages(spark, source, os.path.join(scratch_dir, "run2"), max_files_per_trigger=1)
     assert sorted(map(tuple, averages.collect())) == sorted(map(tuple, weather.station_averages(batch_in).collect()))
+    hourly = topics.run_weather_hourly_max(spark, source, os.path.join(scratch_dir, "run3"), max_files_per_trigger=1)
+    assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, weather.weather_hourly_max(batch_in).collect()))
 
 
 def test_detect_and_store_chain_and_rerun(spark, scratch_dir):
