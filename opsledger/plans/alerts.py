@@ -31,6 +31,7 @@ from opsledger.functions.line_protocol import point_line
 from opsledger.operators import quarantine
 from opsledger.operators.latest import empty_as_null, latest_per_key
 from opsledger.plans.fraud import exact_sum
+from opsledger.session import new_run_dir
 from opsledger.sources.tables import read_table
 
 MEASUREMENT = "suspicious_transactions"
@@ -251,11 +252,19 @@ def alert_points_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alerts_line_protocol_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerts_line_protocol(_points(spark, tables_dir))
+    """Write the current points as line-protocol text files; return (seq, line)."""
+    points = _points(spark, tables_dir)
+    write_line_protocol(points, new_run_dir(spark, "alerts_line_protocol_export"))
+    return alerts_line_protocol(points)
 
 
 def alert_points_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alert_points_compact(_points(spark, tables_dir))
+    """Write the compacted store beside the source; return it as written."""
+    points = _points(spark, tables_dir)
+    out = new_run_dir(spark, "alert_points_compact")
+    write_compacted(points, out)
+    schema = alert_points_compact(points).schema
+    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
 
 
 def fraud_alerts_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:

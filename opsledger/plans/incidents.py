@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampT
 
 from opsledger.functions.dates import day_from_text, utc_date
 from opsledger.operators.ranking import top_k, top_k_per_group
+from opsledger.session import new_run_dir
 from opsledger.sources.csv import read_csv_inferred
 from opsledger.sources.tables import read_table
 
@@ -98,6 +99,21 @@ def incidents_typed(incidents: DataFrame) -> DataFrame:
     )
 
 
+def write_typed_incidents(incidents: DataFrame, output_dir: str) -> str:
+    """Write the typed incident table; returns its folder."""
+    incidents_typed(incidents).write.mode("overwrite").parquet(output_dir)
+    return output_dir
+
+
+def write_ordered_report(report: DataFrame, output_dir: str) -> str:
+    """Write an ordered report as one file, in order; returns its folder.
+
+    Reports are aggregates (one row per service or year), so one file is small.
+    """
+    report.coalesce(1).write.mode("overwrite").parquet(output_dir)
+    return output_dir
+
+
 def incidents_distinct(incidents: DataFrame) -> DataFrame:
     """One row per distinct content (id and text columns, nulls equal), with the
     first arrival, the file it came in (ties by file name) and the copy count."""
@@ -206,7 +222,9 @@ def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incidents_by_service_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incidents_by_service(_incidents(spark, tables_dir))
+    """The ordered service report, written out and returned as written."""
+    out = write_ordered_report(incidents_by_service(_incidents(spark, tables_dir)), new_run_dir(spark, "incidents_by_service"))
+    return spark.read.parquet(out)
 
 
 def incidents_by_service_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +244,8 @@ def incidents_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incidents_typed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incidents_typed(_incidents(spark, tables_dir))
+    """The typed incident table, written out and returned as written."""
+    return spark.read.parquet(write_typed_incidents(_incidents(spark, tables_dir), new_run_dir(spark, "incidents_typed")))
 
 
 def incidents_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:

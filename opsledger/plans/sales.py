@@ -21,6 +21,7 @@ from opsledger.functions.numbers import parse_decimal, parse_int
 from opsledger.operators import quarantine
 from opsledger.operators.ranking import top_k
 from opsledger.operators.running import running_sum
+from opsledger.session import new_run_dir
 from opsledger.operators.partitioning import spread
 from opsledger.sources.tables import read_table
 from opsledger.sources.text import read_lines_with_position
@@ -261,10 +262,13 @@ def run_sales_report(spark: SparkSession, input_path: str, output_dir: str) -> D
     return report
 
 
-def ingest_sales_lines(lines: DataFrame, output_dir: str) -> None:
-    """Write the typed sales table and the rejected lines side by side."""
-    sales_lines(lines).write.mode("overwrite").parquet(posixpath.join(output_dir, "sales"))
-    sales_line_rejects(lines).write.mode("overwrite").parquet(posixpath.join(output_dir, "rejects"))
+def ingest_sales_lines(lines: DataFrame, output_dir: str) -> tuple[str, str]:
+    """Write the typed sales table and the rejected lines side by side;
+    returns both folders."""
+    typed, rejects = posixpath.join(output_dir, "sales"), posixpath.join(output_dir, "rejects")
+    sales_lines(lines).write.mode("overwrite").parquet(typed)
+    sales_line_rejects(lines).write.mode("overwrite").parquet(rejects)
+    return typed, rejects
 
 
 # Jobs over stored tables (``sales_raw`` holds lines as read from export files).
@@ -307,11 +311,15 @@ def sales_amount_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sales_line_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_line_rejects(_raw(spark, tables_dir))
+    """Ingest the stored lines; return the rejects written beside the typed table."""
+    _, rejects = ingest_sales_lines(_raw(spark, tables_dir), new_run_dir(spark, "sales_line_rejects"))
+    return spark.read.parquet(rejects)
 
 
 def sales_lines_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_lines(_raw(spark, tables_dir))
+    """Ingest the stored lines; return the typed table as written."""
+    typed, _ = ingest_sales_lines(_raw(spark, tables_dir), new_run_dir(spark, "sales_lines_ingest"))
+    return spark.read.parquet(typed)
 
 
 def sales_file_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
