@@ -27,9 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return v
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,8 +37,12 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    return f"{x:.6g}" if isinstance(x, float) and math.isfinite(x) else str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x)) for x in row)
 
 
 def normalized_rows(rows) -> list[tuple]:
@@ -55,6 +57,19 @@ def duckdb_rows(con, sql: str) -> list[tuple]:
     return normalized_rows(con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(spark_side: list[tuple], sql_side: list[tuple]) -> bool:
+    """Equal as multisets, floats compared with a relative tolerance of 1e-9."""
+    if len(spark_side) != len(sql_side):
+        return False
+    return all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(spark_side, sql_side))
+
+
 def diff(spark_side: list[tuple], sql_side: list[tuple], limit: int = 5) -> str:
     a, b = set(spark_side), set(sql_side)
     only_a = sorted(a - b, key=_key)[:limit]

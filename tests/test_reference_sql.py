@@ -20,7 +20,7 @@ from opsledger.plans import (
     weather,
     weather_sql,
 )
-from tests.frames import diff, duckdb_over, duckdb_rows, spark_rows
+from tests.frames import diff, duckdb_over, duckdb_rows, same_rows, spark_rows
 
 PAIRS = [
     (sales.sales_by_product_job, sales_sql.REVENUE_PER_PRODUCT_SQL),
@@ -75,4 +75,4 @@ def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
     tables = os.path.join(data_dir, folder)
     got = spark_rows(job(spark, tables))
     expected = duckdb_rows(duckdb_over(tables), sql)
-    assert got == expected, diff(got, expected)
+    assert same_rows(got, expected), diff(got, expected)
