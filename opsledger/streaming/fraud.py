@@ -28,7 +28,6 @@ from opsledger.sources.topics import TOPIC_SCHEMA, read_topic_stream
 from opsledger.streaming.runner import (
     AVAILABLE_NOW,
     Trigger,
-    await_all,
     checkpoint_of,
     run_with_restarts,
     start_file_sink,
@@ -115,7 +114,7 @@ def run_detect(
         spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
         min_partitions=min_partitions,
     )
-    await_all(start_detect(spark, source, run_dir, trigger=trigger))
+    run_with_restarts(lambda: start_detect(spark, source, run_dir, trigger=trigger))
     return read_alerts(spark, run_dir)
 
 
@@ -200,5 +199,5 @@ def run_user_window_alerts(
     )
     result = user_window_alerts(source, window, lateness)
     path = posixpath.join(run_dir, "out", "user_windows")
-    await_all([start_file_sink(result, path, checkpoint_of(run_dir, "user_windows"), trigger=trigger)])
+    run_with_restarts(lambda: [start_file_sink(result, path, checkpoint_of(run_dir, "user_windows"), trigger=trigger)])
     return spark.read.schema(result.schema).parquet(path)

@@ -21,7 +21,7 @@ from opsledger.streaming import sinks
 from opsledger.streaming.runner import (
     AVAILABLE_NOW,
     Trigger,
-    await_all,
+    run_with_restarts,
     checkpoint_of,
     start_file_sink,
     start_foreach_batch,
@@ -79,6 +79,17 @@ def windowed_by_service_day(stream: DataFrame, lateness: str = "30 days") -> Dat
     return counts.select("service", utc_date(F.col("w.start")).alias("day"), "count")
 
 
+def _run(spark: SparkSession, *starts) -> None:
+    """Start each query (few state partitions: the keys are few) and supervise
+    them, restarting from their checkpoints after a failure."""
+
+    def start_all():
+        with state_partitions(spark, REPORT_STATE_PARTITIONS):
+            return [start() for start in starts]
+
+    run_with_restarts(start_all)
+
+
 def _paths(run_dir: str, name: str) -> tuple[str, str]:
     return posixpath.join(run_dir, "out", name), checkpoint_of(run_dir, name)
 
@@ -106,18 +117,17 @@ def run_incident_reports(
     top_years = running_top_years(stream, k)
     sinks.init_batches(spark, service_path, by_service.schema)
     sinks.init_batches(spark, years_path, top_years.schema)
-    with state_partitions(spark, REPORT_STATE_PARTITIONS):
-        queries = [
-            start_foreach_batch(
-                by_service, sinks.snapshot_writer(service_path, by_service_order()), service_ckpt,
-                output_mode="complete", trigger=trigger,
-            ),
-            start_foreach_batch(
-                top_years, sinks.snapshot_writer(years_path, top_years_order()), years_ckpt,
-                output_mode="complete", trigger=trigger,
-            ),
-        ]
-    await_all(queries)
+    _run(
+        spark,
+        lambda: start_foreach_batch(
+            by_service, sinks.snapshot_writer(service_path, by_service_order()), service_ckpt,
+            output_mode="complete", trigger=trigger,
+        ),
+        lambda: start_foreach_batch(
+            top_years, sinks.snapshot_writer(years_path, top_years_order()), years_ckpt,
+            output_mode="complete", trigger=trigger,
+        ),
+    )
     services = sinks.read_latest_snapshot(spark, service_path).select(
         F.lit("by_service").alias("report"), F.col("service").alias("key"), "count"
     )
@@ -133,12 +143,13 @@ def run_by_service(spark: SparkSession, landing: str, run_dir: str, **kw) -> Dat
     path, ckpt = _paths(run_dir, "by_service")
     result = running_by_service(stream)
     sinks.init_batches(spark, path, result.schema)
-    with state_partitions(spark, REPORT_STATE_PARTITIONS):
-        q = start_foreach_batch(
+    _run(
+        spark,
+        lambda: start_foreach_batch(
             result, sinks.snapshot_writer(path, by_service_order()), ckpt, output_mode="complete",
             trigger=kw.get("trigger", AVAILABLE_NOW),
-        )
-    await_all([q])
+        ),
+    )
     return sinks.read_latest_snapshot(spark, path, by_service_order())
 
 
@@ -148,12 +159,13 @@ def run_top_years(spark: SparkSession, landing: str, run_dir: str, k: int = 2, *
     path, ckpt = _paths(run_dir, "top_years")
     result = running_top_years(stream, k)
     sinks.init_batches(spark, path, result.schema)
-    with state_partitions(spark, REPORT_STATE_PARTITIONS):
-        q = start_foreach_batch(
+    _run(
+        spark,
+        lambda: start_foreach_batch(
             result, sinks.snapshot_writer(path, top_years_order()), ckpt, output_mode="complete",
             trigger=kw.get("trigger", AVAILABLE_NOW),
-        )
-    await_all([q])
+        ),
+    )
     return sinks.read_latest_snapshot(spark, path, top_years_order())
 
 
@@ -163,11 +175,12 @@ def run_by_service_day(spark: SparkSession, landing: str, run_dir: str, **kw) ->
     path, ckpt = _paths(run_dir, "by_service_day")
     result = running_by_service_day(stream)
     sinks.init_batches(spark, path, result.schema)
-    with state_partitions(spark, REPORT_STATE_PARTITIONS):
-        q = start_foreach_batch(
+    _run(
+        spark,
+        lambda: start_foreach_batch(
             result, sinks.upsert_writer(path), ckpt, output_mode="update", trigger=kw.get("trigger", AVAILABLE_NOW)
-        )
-    await_all([q])
+        ),
+    )
     return sinks.read_upserts(spark, path, ["service", "day"])
 
 
@@ -178,7 +191,8 @@ def run_windowed_by_service_day(
     stream = incident_stream(spark, landing, kw.get("max_files_per_trigger"))
     path, ckpt = _paths(run_dir, "windowed_by_service_day")
     result = windowed_by_service_day(stream, lateness)
-    with state_partitions(spark, REPORT_STATE_PARTITIONS):
-        q = start_file_sink(result, path, ckpt, trigger=kw.get("trigger", AVAILABLE_NOW))
-    await_all([q])
+    _run(
+        spark,
+        lambda: start_file_sink(result, path, ckpt, trigger=kw.get("trigger", AVAILABLE_NOW)),
+    )
     return spark.read.schema(result.schema).parquet(path)

@@ -19,7 +19,14 @@ from opsledger.plans import messages as message_plans
 from opsledger.plans import weather as weather_plans
 from opsledger.sources.topics import read_topic_stream
 from opsledger.streaming import sinks
-from opsledger.streaming.runner import AVAILABLE_NOW, Trigger, await_all, checkpoint_of, start_file_sink, start_foreach_batch
+from opsledger.streaming.runner import (
+    AVAILABLE_NOW,
+    Trigger,
+    checkpoint_of,
+    run_with_restarts,
+    start_file_sink,
+    start_foreach_batch,
+)
 
 
 def start_topic_sink(
@@ -79,7 +86,7 @@ def run_message_transform(
 ) -> DataFrame:
     """Publish ``fn(value)`` for every message of a topic; returns what was published."""
     out = message_plans.transform_messages(_source(spark, source_path, file_glob, max_files_per_trigger, min_partitions), fn)
-    await_all([start_topic_sink(out, run_dir, "output", trigger=trigger)])
+    run_with_restarts(lambda: [start_topic_sink(out, run_dir, "output", trigger=trigger)])
     return read_published(spark, run_dir, "output", out.schema)
 
 
@@ -106,11 +113,12 @@ def run_hot_weather(
     source = _source(spark, source_path, file_glob, max_files_per_trigger, min_partitions)
     hot = weather_plans.hot_weather(source)
     rejects = weather_plans.weather_rejects(source)
-    queries = [
-        start_topic_sink(hot, run_dir, "output", trigger=trigger),
-        start_file_sink(rejects, posixpath.join(run_dir, "rejects"), checkpoint_of(run_dir, "rejects"), trigger=trigger),
-    ]
-    await_all(queries)
+    run_with_restarts(
+        lambda: [
+            start_topic_sink(hot, run_dir, "output", trigger=trigger),
+            start_file_sink(rejects, posixpath.join(run_dir, "rejects"), checkpoint_of(run_dir, "rejects"), trigger=trigger),
+        ]
+    )
     return read_published(spark, run_dir, "output", hot.schema)
 
 
@@ -133,11 +141,14 @@ def run_station_averages(
     averages = weather_plans.station_averages(source)
     path = topic_path(run_dir, "station_averages")
     sinks.init_batches(spark, path, averages.schema)
-    q = start_foreach_batch(
-        averages, sinks.upsert_writer(path), checkpoint_of(run_dir, "station_averages"),
-        output_mode="update", trigger=trigger,
+    run_with_restarts(
+        lambda: [
+            start_foreach_batch(
+                averages, sinks.upsert_writer(path), checkpoint_of(run_dir, "station_averages"),
+                output_mode="update", trigger=trigger,
+            )
+        ]
     )
-    await_all([q])
     return sinks.read_upserts(spark, path, ["station"])
 
 
@@ -162,9 +173,12 @@ def run_weather_hourly_max(
     finite = weather_plans.finite_readings(source, columns=["station", "ts", "celsius"])
     path = posixpath.join(run_dir, "out", "hourly_partials")
     sinks.init_batches(spark, path, weather_plans.hourly_partials(finite).schema)
-    q = start_foreach_batch(
-        finite, sinks.partials_writer(path, weather_plans.hourly_partials), checkpoint_of(run_dir, "hourly_max"),
-        trigger=trigger,
+    run_with_restarts(
+        lambda: [
+            start_foreach_batch(
+                finite, sinks.partials_writer(path, weather_plans.hourly_partials), checkpoint_of(run_dir, "hourly_max"),
+                trigger=trigger,
+            )
+        ]
     )
-    await_all([q])
     return weather_plans.merge_hourly_partials(spark.read.parquet(path).drop(sinks.BATCH_COL))
