@@ -132,6 +132,18 @@ def alert_points_compact(points: DataFrame) -> DataFrame:
     )
 
 
+def alert_points_rewrites(points: DataFrame) -> DataFrame:
+    """Per measurement and field: points, points written more than once, and
+    the writes a compaction would drop."""
+    normalized = points.withColumn("user_id", empty_as_null(F.col("user_id")))
+    writes = normalized.groupBy(*POINT_KEY).agg(F.count(F.lit(1)).alias("writes"))
+    return writes.groupBy("measurement", "field").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count(F.when(F.col("writes") > 1, 1)).alias("rewritten_points"),
+        F.sum(F.col("writes") - 1).alias("superseded_writes"),
+    )
+
+
 def write_compacted(points: DataFrame, output_dir: str) -> None:
     """Write the compacted store partitioned by measurement and day.
 
@@ -267,6 +279,10 @@ def alert_points_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
 
 
+def alert_points_rewrites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alert_points_rewrites(_points(spark, tables_dir))
+
+
 def fraud_alerts_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud_alerts_per_user(_points(spark, tables_dir))
 

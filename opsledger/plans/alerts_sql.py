@@ -49,3 +49,11 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', time))) AS hour, COUNT
        CAST(SUM(CAST(value AS DECIMAL(38,10))) AS DOUBLE) AS total_amount, MAX(value) AS max_amount
 FROM alerts WHERE field = 'amount' GROUP BY 1
 """
+
+POINT_REWRITES_SQL = """
+SELECT measurement, field, COUNT(*) AS points, COUNT(*) FILTER (WHERE writes > 1) AS rewritten_points,
+       SUM(writes - 1)::BIGINT AS superseded_writes
+FROM (SELECT measurement, NULLIF(user_id, '') AS user_id, field, time, COUNT(*) AS writes
+      FROM alert_points GROUP BY 1, 2, 3, 4)
+GROUP BY measurement, field
+"""

@@ -123,3 +123,13 @@ def test_burst_detection(spark):
     calm = [variant(userId="slow", timestamp=f"2024-01-0{i + 1}T10:00:00Z") for i in range(6)]
     flagged = {r["user_id"] for r in fraud.fraud_burst_detect(make_messages(spark, burst + calm)).collect()}
     assert flagged == {"fast"}
+
+
+def test_rejects_per_day_and_reason(spark):
+    msgs = make_messages(spark, [c[0] for c in CASES])
+    got = {(r["reason"], r["records"]) for r in fraud.transaction_rejects_daily(msgs).collect()}
+    expected = {}
+    for c in CASES:
+        if c[2] is not None:
+            expected[c[2]] = expected.get(c[2], 0) + 1
+    assert got == set(expected.items())

@@ -66,6 +66,7 @@ PAIRS = [
     (alerts.alert_points_compact_job, alerts_sql.COMPACTED_POINTS_SQL),
     (alerts.fraud_alerts_per_user_job, alerts_sql.ALERTS_PER_USER_SQL),
     (alerts.fraud_alert_hourly_buckets_job, alerts_sql.HOURLY_ALERT_BUCKETS_SQL),
+    (alerts.alert_points_rewrites_job, alerts_sql.POINT_REWRITES_SQL),
 ]
 
 
