@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"give JOB TABLES_DIR OUTPUT_DIR; JOB is one of: {', '.join(jobs)}")
     spark = SparkSession.builder.appName(f"opsledger-{args.job}").getOrCreate()
     ensure_utc(spark)
-    jobs[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
+    jobs[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)
     return 0
 
 

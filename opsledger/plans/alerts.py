@@ -121,7 +121,7 @@ def alerts_line_protocol(points: DataFrame) -> DataFrame:
 
 
 def write_line_protocol(points: DataFrame, output_dir: str) -> None:
-    alerts_line_protocol(points).select("line").write.mode("overwrite").text(output_dir)
+    alerts_line_protocol(points).select("line").write.mode("errorifexists").text(output_dir)
 
 
 def alert_points_compact(points: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def write_compacted(points: DataFrame, output_dir: str) -> None:
     (
         alert_points_compact(points)
         .repartition("measurement", "day")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("measurement", "day")
         .parquet(output_dir)
     )

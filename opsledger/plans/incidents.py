@@ -101,7 +101,7 @@ def incidents_typed(incidents: DataFrame) -> DataFrame:
 
 def write_typed_incidents(incidents: DataFrame, output_dir: str) -> str:
     """Write the typed incident table; returns its folder."""
-    incidents_typed(incidents).write.mode("overwrite").parquet(output_dir)
+    incidents_typed(incidents).write.mode("errorifexists").parquet(output_dir)
     return output_dir
 
 
@@ -110,7 +110,7 @@ def write_ordered_report(report: DataFrame, output_dir: str) -> str:
 
     Reports are aggregates (one row per service or year), so one file is small.
     """
-    report.coalesce(1).write.mode("overwrite").parquet(output_dir)
+    report.coalesce(1).write.mode("errorifexists").parquet(output_dir)
     return output_dir
 
 
@@ -206,11 +206,11 @@ def run_incident_report(
     """
     incidents = read_csv_inferred(spark, csv_path, sampling_ratio=sampling_ratio)
     if output_dir is not None:
-        incidents_by_service(incidents).coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/by_service")
-        incidents_by_service_sql(spark, incidents).coalesce(1).write.mode("overwrite").parquet(
+        incidents_by_service(incidents).coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/by_service")
+        incidents_by_service_sql(spark, incidents).coalesce(1).write.mode("errorifexists").parquet(
             f"{output_dir}/by_service_sql"
         )
-        incidents_top_years(incidents).coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/top_years")
+        incidents_top_years(incidents).coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/top_years")
     return incident_report(spark, incidents)
 
 

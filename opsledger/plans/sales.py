@@ -245,7 +245,7 @@ def sales_report_lines(lines: DataFrame) -> DataFrame:
 
 def write_report_lines(report_lines: DataFrame, output_dir: str) -> None:
     """Write each report as text files under ``output_dir/report=<name>``."""
-    report_lines.select("report", "line").write.mode("overwrite").partitionBy("report").text(output_dir)
+    report_lines.select("report", "line").write.mode("errorifexists").partitionBy("report").text(output_dir)
 
 
 def run_sales_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -256,7 +256,7 @@ def run_sales_report(spark: SparkSession, input_path: str, output_dir: str) -> D
     ``output_dir/reports``. Returns the report lines.
     """
     lines = read_lines_with_position(spark, input_path)
-    sales_line_rejects(lines).write.mode("overwrite").parquet(posixpath.join(output_dir, "rejects"))
+    sales_line_rejects(lines).write.mode("errorifexists").parquet(posixpath.join(output_dir, "rejects"))
     report = sales_report_lines(lines)
     write_report_lines(report, posixpath.join(output_dir, "reports"))
     return report
@@ -266,8 +266,8 @@ def ingest_sales_lines(lines: DataFrame, output_dir: str) -> tuple[str, str]:
     """Write the typed sales table and the rejected lines side by side;
     returns both folders."""
     typed, rejects = posixpath.join(output_dir, "sales"), posixpath.join(output_dir, "rejects")
-    sales_lines(lines).write.mode("overwrite").parquet(typed)
-    sales_line_rejects(lines).write.mode("overwrite").parquet(rejects)
+    sales_lines(lines).write.mode("errorifexists").parquet(typed)
+    sales_line_rejects(lines).write.mode("errorifexists").parquet(rejects)
     return typed, rejects
 
 

@@ -1,7 +1,9 @@
 """Streaming outputs kept as tables.
 
-Two shapes, both written with ``foreachBatch`` into ``<path>/batch_id=<n>`` and
-overwritten as a whole when a batch is replayed, so the result is exactly-once:
+Two shapes, both written with ``foreachBatch`` into ``<path>/batch_id=<n>``.
+Each batch folder belongs to its query (below the query's run folder); when
+a batch is replayed after a failure, its folder is written again as a whole,
+replacing what the failed attempt left, so the result is exactly-once:
 
 * **snapshots** (complete mode): each batch writes the whole current result,
   ordered; the current result is the newest batch.
@@ -31,8 +33,9 @@ def _batch_path(path: str, batch_id: int) -> str:
 
 def init_batches(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create the sink folder with an empty, schema-carrying batch ``-1``, so
-    it can be read before (or without) any micro-batch. Safe to repeat."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(_batch_path(path, -1))
+    it can be read before (or without) any micro-batch. A resumed query finds
+    it in place and leaves it as it is."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(_batch_path(path, -1))
 
 
 def snapshot_writer(path: str, order: Sequence[Column] = ()) -> Callable[[DataFrame, int], None]:
