@@ -106,9 +106,10 @@ def run_incident_reports(
     """Both live reports as two concurrent queries on one file source.
 
     Each query has its own checkpoint and writes its whole sorted result after
-    every batch; when either fails the other is stopped. Restarting with the
-    same ``run_dir`` resumes without recounting. Returns the final reports as
-    (report, key, count).
+    every batch. When either fails, both are stopped and started again from
+    their checkpoints (the failed batch is replayed); a failure that persists
+    is raised. Running again with the same ``run_dir`` resumes without
+    recounting. Returns the final reports as (report, key, count).
     """
     stream = incident_stream(spark, landing, max_files_per_trigger)
     service_path, service_ckpt = _paths(run_dir, "by_service")
