@@ -24,6 +24,7 @@ def variant(**change):
     return json.dumps(body)
 
 
+# Payloads made up for the test, many deliberately broken:
 # (payload, alert?, detect reject reason, stored epoch ms or None when the store drops it)
 CASES = [
     (variant(), True, None, 1704103200000),

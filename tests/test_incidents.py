@@ -24,6 +24,7 @@ def make_incidents(spark, rows):
 
 
 def test_day_rule(spark):
+    # Date texts made up for the test, most of them deliberately unusable.
     texts = ["2023-01-15", "2023-01-15 10:00:00", " 2023-01-15", "15/01/2023", "2023-02-30", "N/A", "",
              None, "2023-01-15 25:00:00", "2023-01-15T10:00:00", "2024-02-29", "2023-1-15"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

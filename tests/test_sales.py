@@ -37,6 +37,7 @@ def test_sample_reports(spark):
 
 
 def test_odd_lines_are_classified(spark):
+    # Export lines made up for the test, most of them deliberately malformed.
     lines = make_lines(spark, [
         HEADER,
         "2024-01-01,A,1,1.00,1.00",

@@ -5,6 +5,7 @@ from tests.conftest import make_messages
 
 
 def test_hot_readings_and_rejects(spark):
+    # Readings made up for the test, several deliberately malformed.
     values = ["S1,35,60", "S2,30,50", "S3,30.1,70.35", "S4, 40 ,10,x", "S5,NaN,5", "S6,35", "S7,10,wet",
               "S8,nan,1", "31,5,60", "", None, "S9,Infinity,-Infinity", "S10,\t45\t,1e1", "S11,,5", ",,,"]
     msgs = make_messages(spark, values)
