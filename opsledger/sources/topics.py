@@ -1,6 +1,6 @@
 """Message topics as tables and streams.
 
-A topic record has one column contract whatever the transport:
+A topic record has one column layout whatever the transport:
 ``msg_id, kafka_partition, kafka_offset, ts, key, value``. Two transports are
 offered: Kafka (needs the Kafka connector on the classpath) and a folder of
 Parquet files holding records in that shape, which lets the same jobs run on

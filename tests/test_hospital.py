@@ -4,7 +4,7 @@ import datetime as dt
 
 from opsledger.plans import hospital
 
-D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+DAY_ONE, DAY_TWO = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
 
 def tables(spark):
@@ -13,8 +13,8 @@ def tables(spark):
         "id bigint, name string, specialite string",
     )
     consultations = spark.createDataFrame(
-        [(1, D1, 1, 10), (2, D1, 2, 10), (3, D2, 1, 11), (4, D2, 3, None), (5, D2, 9, 12), (6, D2, 1, 11),
-         (7, D2, None, 13)],
+        [(1, DAY_ONE, 1, 10), (2, DAY_ONE, 2, 10), (3, DAY_TWO, 1, 11), (4, DAY_TWO, 3, None), (5, DAY_TWO, 9, 12), (6, DAY_TWO, 1, 11),
+         (7, DAY_TWO, None, 13)],
         "consultation_id bigint, date date, medecin_id bigint, patient_id bigint",
     )
     return consultations, medecins
@@ -26,7 +26,7 @@ def pairs(df, a, b):
 
 def test_reports(spark):
     c, m = tables(spark)
-    assert pairs(hospital.consultations_per_day(c), "date", "nombre_consultations") == [(D1, 2), (D2, 5)]
+    assert pairs(hospital.consultations_per_day(c), "date", "nombre_consultations") == [(DAY_ONE, 2), (DAY_TWO, 5)]
     assert pairs(hospital.consultations_per_doctor(c, m), "name", "nombre_consultations") == [("A", 4), ("B", 1)]
     assert pairs(hospital.patients_per_doctor(c, m), "name", "nombre_patients") == [("A", 2), ("B", 0)]
     assert pairs(hospital.patients_per_doctor_approx(c, m), "name", "nombre_patients") == [("A", 2), ("B", 0)]
@@ -58,7 +58,7 @@ def test_daily_top_and_visits(spark):
     c, m = tables(spark)
     top = [(r["date"], r["rank"], r["medecin_id"], r["consultations"])
            for r in hospital.doctor_daily_top(c, k=2).orderBy("date", "rank").collect()]
-    assert top == [(D1, 1, 1, 1), (D1, 2, 2, 1), (D2, 1, 1, 2), (D2, 2, 3, 1)]
+    assert top == [(DAY_ONE, 1, 1, 1), (DAY_ONE, 2, 2, 1), (DAY_TWO, 1, 1, 2), (DAY_TWO, 2, 3, 1)]
     visits = {r["patient_id"]: (r["visits"], r["doctors"]) for r in hospital.patient_visit_counts(c).collect()}
     assert visits == {10: (2, 2), 11: (2, 1), 12: (1, 1), 13: (1, 0)}
     monthly = [(r["medecin_id"], r["consultations"], r["patients"])

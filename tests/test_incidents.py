@@ -9,7 +9,7 @@ from opsledger.functions.dates import day_from_text
 from opsledger.plans import incidents
 from opsledger.sources.csv import INCIDENT_CSV_OPTIONS, INCIDENT_SCHEMA
 
-T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def make_incidents(spark, rows):
@@ -18,7 +18,7 @@ def make_incidents(spark, rows):
     for i, r in enumerate(rows):
         r = tuple(r)
         if len(r) == 5:
-            r = r + (f"incoming/f{i:03d}.csv", T0 + dt.timedelta(minutes=i))
+            r = r + (f"incoming/f{i:03d}.csv", START + dt.timedelta(minutes=i))
         full.append(r)
     return spark.createDataFrame(full, INCIDENT_SCHEMA)
 
@@ -55,12 +55,12 @@ def test_top_years_sequence(spark):
 def test_distinct_and_reused_ids(spark):
     base = (7, "Down", "x\ny", "Infra", "2023-01-01")
     rows = [
-        base + ("incoming/b.csv", T0 + dt.timedelta(hours=2)),
-        base + ("incoming/a.csv", T0 + dt.timedelta(hours=1)),
-        base + ("incoming/0.csv", T0 + dt.timedelta(hours=1)),
-        (7, "Other", None, "Infra", "2023-01-01", "incoming/c.csv", T0),
-        (8, None, None, None, None, "incoming/c.csv", T0),
-        (8, None, None, None, None, "incoming/d.csv", T0 + dt.timedelta(hours=3)),
+        base + ("incoming/b.csv", START + dt.timedelta(hours=2)),
+        base + ("incoming/a.csv", START + dt.timedelta(hours=1)),
+        base + ("incoming/0.csv", START + dt.timedelta(hours=1)),
+        (7, "Other", None, "Infra", "2023-01-01", "incoming/c.csv", START),
+        (8, None, None, None, None, "incoming/c.csv", START),
+        (8, None, None, None, None, "incoming/d.csv", START + dt.timedelta(hours=3)),
     ]
     df = make_incidents(spark, rows)
     distinct = {(r["id"], r["titre"]): r for r in incidents.incidents_distinct(df).collect()}
@@ -85,7 +85,7 @@ def test_arrival_lag(spark):
     rows = [
         (1, "t", "d", "S", "2023-12-01", "f", dt.datetime(2024, 1, 1, 23, 0, tzinfo=dt.timezone.utc)),
         (2, "t", "d", "S", "2023-12-31 10:00:00", "f", dt.datetime(2024, 1, 1, 0, 30, tzinfo=dt.timezone.utc)),
-        (3, "t", "d", "S", "N/A", "f", T0),
+        (3, "t", "d", "S", "N/A", "f", START),
     ]
     got = incidents.incidents_arrival_lag(make_incidents(spark, rows)).collect()
     assert [(r["service"], r["rows"], r["max_lag_days"], r["late_rows"]) for r in got] == [("S", 2, 31, 1)]

@@ -17,12 +17,12 @@ from opsledger.streaming import topics
 from opsledger.streaming.runner import await_all, checkpoint_of, start_foreach_batch
 from tests.conftest import make_messages
 
-T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def drop_wave(spark, landing, rows, wave):
     df = spark.createDataFrame(
-        [(r[0], "t", "d", r[1], r[2], f"incoming/w{wave}.csv", T0 + dt.timedelta(hours=wave)) for r in rows],
+        [(r[0], "t", "d", r[1], r[2], f"incoming/w{wave}.csv", START + dt.timedelta(hours=wave)) for r in rows],
         INCIDENT_SCHEMA,
     )
     df.coalesce(1).write.mode("append").options(**INCIDENT_CSV_OPTIONS).csv(landing)
