@@ -13,8 +13,10 @@ def tables(spark):
         "id bigint, name string, specialite string",
     )
     consultations = spark.createDataFrame(
-        [(1, DAY_ONE, 1, 10), (2, DAY_ONE, 2, 10), (3, DAY_TWO, 1, 11), (4, DAY_TWO, 3, None), (5, DAY_TWO, 9, 12), (6, DAY_TWO, 1, 11),
-         (7, DAY_TWO, None, 13)],
+        [
+            (1, DAY_ONE, 1, 10), (2, DAY_ONE, 2, 10), (3, DAY_TWO, 1, 11), (4, DAY_TWO, 3, None),
+            (5, DAY_TWO, 9, 12), (6, DAY_TWO, 1, 11), (7, DAY_TWO, None, 13),
+        ],
         "consultation_id bigint, date date, medecin_id bigint, patient_id bigint",
     )
     return consultations, medecins
