@@ -10,6 +10,11 @@ replacing what the failed attempt left, so the result is exactly-once:
 * **upsert logs** (update mode): each batch writes only the groups it changed;
   the current result is each key's row from its newest batch. The log is also
   what a downstream consumer reads as the topic of updated rows.
+* **partials** (stateless): each batch writes mergeable partial aggregates of
+  its own rows; the current result merges them, so the stream keeps no state.
+
+Folders keep every batch; reading the current result touches only the newest
+snapshot, or merges the log.
 """
 
 from __future__ import annotations
