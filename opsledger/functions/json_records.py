@@ -8,7 +8,9 @@ case) and whose values are scalars. A repeated key keeps its last value.
 
 Everything runs as JVM column expressions: ``from_json`` with variant fields
 keeps each value's JSON type, a corrupt-record column catches broken syntax,
-and ``json_object_keys`` lists the keys actually present.
+and ``json_object_keys`` lists the keys actually present. Text after the
+object is rejected unless it ends in ``}``; a second object glued to the
+first (``{...}{...}``) is not told apart from one object.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -93,3 +94,89 @@ def test_topic_records_read_as_a_table(spark, tables_small):
     records = read_topic(spark, path=os.path.join(tables_small, "text_messages.parquet"))
     assert records.schema == TOPIC_SCHEMA
     assert records.count() > 0
+
+
+ALLOWED_KEYS = ("userId", "amount", "timestamp")
+
+
+class _Object(list):
+    """Key/value pairs of a decoded JSON object, in order (repeats kept)."""
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def decode_like_strict_reader(value: str | None):
+    """The decoding rules written directly in Python: (reason, user_id, amount, timestamp)."""
+    if value is None or value == "":
+        return ("empty", None, None, None)
+    try:
+        parsed = json.loads(value, object_pairs_hook=_Object, parse_constant=_reject_constant)
+    except ValueError:
+        return ("malformed", None, None, None)
+    if not isinstance(parsed, _Object):
+        return ("malformed", None, None, None)
+    fields = dict(parsed)
+    if any(k not in ALLOWED_KEYS for k, _ in parsed) or any(isinstance(v, (list, _Object)) for v in fields.values()):
+        return ("schema", None, None, None)
+    amount = fields.get("amount")
+    if isinstance(amount, str):
+        amount = float(amount) if re.fullmatch(r"[0-9]+(\.[0-9]+)?|NaN", amount) else None
+    elif isinstance(amount, bool):
+        amount = None
+    if amount is None:
+        return ("amount", None, None, None)
+    user = fields.get("userId")
+    return (None, None if user is None else str(user), float(amount), fields.get("timestamp"))
+
+
+scalar_user = st.one_of(st.none(), st.sampled_from(["u1", "a b", "é=,"]), st.integers(0, 99999))
+scalar_amount = st.one_of(st.none(), st.integers(0, 30000), st.sampled_from(["15000", "NaN", "abc", "10000.01"]),
+                          st.floats(0, 30000, allow_nan=False).map(lambda x: round(x, 2)))
+pair = st.one_of(
+    st.tuples(st.just("userId"), scalar_user),
+    st.tuples(st.just("amount"), scalar_amount),
+    st.tuples(st.just("timestamp"), st.one_of(st.none(), st.sampled_from(["2024-01-01T10:00:00Z", "2024-02-30"]))),
+    st.tuples(st.sampled_from(["userid", "currency"]), st.just("x")),
+    st.tuples(st.just("amount"), st.just({"v": 1})),
+)
+
+
+def render(pairs, corruption, cut):
+    body = "{" + ",".join(f"{json.dumps(k)}:{json.dumps(v)}" for k, v in pairs) + "}"
+    if corruption == "truncate":
+        return body[: max(1, cut % len(body))]
+    if corruption == "quotes":
+        return body.replace('"', "'")
+    if corruption == "array":
+        return "[" + body + "]"
+    if corruption == "trailing":
+        return body + " x"
+    return body
+
+
+# Payloads made up for the test, many deliberately broken.
+payload = st.builds(
+    render,
+    st.lists(pair, max_size=5),
+    st.sampled_from(["none", "none", "none", "truncate", "quotes", "array", "trailing"]),
+    st.integers(0, 1000),
+)
+
+
+@settings(max_examples=int(os.environ.get("DECODE_EXAMPLES", "10")), deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(payload, st.sampled_from(["", "null", "[]", "7"])), min_size=1, max_size=80))
+def test_transaction_decoding_matches_brute_force(spark, values):
+    from opsledger.functions.json_records import decode_transactions
+
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    rows = decode_transactions(df).select("reason", "user_id", "amount", "timestamp").collect()
+    for value, row in zip(values, rows):
+        expected = decode_like_strict_reader(value)
+        got = (row["reason"], row["user_id"], row["amount"], row["timestamp"])
+        if expected[0] is not None:
+            assert got[0] == expected[0], value
+            continue
+        assert got[0] is None and got[1] == expected[1] and got[3] == expected[3], value
+        assert (math.isnan(got[2]) and math.isnan(expected[2])) or got[2] == expected[2], value
