@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -17,7 +18,8 @@ from opsledger.functions.numbers import parse_measurement
 from opsledger.sources.text import read_lines_with_position
 from opsledger.sources.topics import TOPIC_SCHEMA, read_topic
 
-SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=int(os.environ.get("PROPERTY_EXAMPLES", "5")), deadline=None,
+                    suppress_health_check=list(HealthCheck))
 
 
 def split_like_export_reader(line: str) -> list[str]:
@@ -180,3 +182,71 @@ def test_transaction_decoding_matches_brute_force(spark, values):
             continue
         assert got[0] is None and got[1] == expected[1] and got[3] == expected[3], value
         assert (math.isnan(got[2]) and math.isnan(expected[2])) or got[2] == expected[2], value
+
+
+def day_like_incident_rule(text):
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", text):
+        return None
+    try:
+        parsed = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S" if len(text) > 10 else "%Y-%m-%d")
+    except ValueError:
+        return None
+    return parsed.date()
+
+
+date_text = st.builds(
+    lambda y, m, d, t: f"{y:04d}-{m:02d}-{d:02d}" + (f" {t[0]:02d}:{t[1]:02d}:{t[2]:02d}" if t else ""),
+    st.integers(1000, 2999), st.integers(0, 13), st.integers(0, 32),
+    st.one_of(st.none(), st.tuples(st.integers(0, 25), st.integers(0, 61), st.integers(0, 61))),
+)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(date_text, st.none(), st.sampled_from(["N/A", "", " 2023-01-01", "01/02/2023"])),
+                min_size=1, max_size=80))
+def test_incident_day_matches_brute_force(spark, texts):
+    from opsledger.functions.dates import day_from_text
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(day_from_text(F.col("t"))).collect()]
+    assert got == [day_like_incident_rule(t) for t in texts]
+
+
+def instant_like_strict_rule(text):
+    pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})"
+    if text is None or not re.fullmatch(pattern, text):
+        return None
+    base, _, rest = text.partition(".") if "." in text else (text[:19], "", text[19:])
+    fraction = ""
+    if "." in text:
+        fraction = re.match(r"[0-9]+", rest).group(0)
+        zone = rest[len(fraction):]
+    else:
+        zone = rest
+    try:
+        stamp = dt.datetime.fromisoformat(base[:19] + ("+00:00" if zone == "Z" else zone))
+    except ValueError:
+        return None
+    micros = int((fraction + "000000")[:6]) if fraction else 0
+    return stamp.astimezone(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(microseconds=micros)
+
+
+instant_text = st.builds(
+    lambda day, t, frac, zone: f"{day}T{t[0]:02d}:{t[1]:02d}:{t[2]:02d}{frac}{zone}",
+    st.sampled_from(["2024-01-01", "2024-02-29", "2023-02-29", "2024-12-31", "1969-12-31"]),
+    st.tuples(st.integers(0, 24), st.integers(0, 60), st.integers(0, 60)),
+    st.sampled_from(["", ".5", ".123", ".123456", ".1234567", ".123456789", "."]),
+    st.sampled_from(["Z", "+01:00", "-05:30", "+14:00", "", "+1:00", "z"]),
+)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(instant_text, st.none(), st.just("2024-01-01")), min_size=1, max_size=80))
+def test_iso_instant_matches_brute_force(spark, texts):
+    from opsledger.functions.dates import parse_iso_instant
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_iso_instant(F.col("t"))).collect()]
+    expected = [instant_like_strict_rule(t) for t in texts]
+    for text, g, e in zip(texts, got, expected):
+        assert g == e, text
