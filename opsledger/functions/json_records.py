@@ -8,9 +8,9 @@ case) and whose values are scalars. A repeated key keeps its last value.
 
 Everything runs as JVM column expressions: ``from_json`` with variant fields
 keeps each value's JSON type, a corrupt-record column catches broken syntax,
-and ``json_object_keys`` lists the keys actually present. Text after the
-object is rejected unless it ends in ``}``; a second object glued to the
-first (``{...}{...}``) is not told apart from one object.
+and ``json_object_keys`` lists the keys actually present. Parsing the
+payload wrapped as a JSON array rejects anything but exactly one value, so
+trailing text and glued objects (``{...}{...}``) are malformed.
 """
 
 from __future__ import annotations
@@ -65,15 +65,20 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     """
     base = list(df.columns)
     v = F.col(value)
+    # Wrapped as an array, one object parses to exactly one element; glued or
+    # trailing text makes the array invalid (null), a comma makes two.
+    single = F.size(F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>", _PARSE_OPTIONS)) == 1
     parsed = df.select(
         *base,
         F.from_json(v, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
         F.json_object_keys(v).alias("_keys"),
+        F.coalesce(single, F.lit(False)).alias("_single"),
     )
     kinds = parsed.select(
         *base,
         "_p",
         "_keys",
+        "_single",
         F.schema_of_variant(F.col("_p.userId")).alias("_ku"),
         F.schema_of_variant(F.col("_p.amount")).alias("_ka"),
         F.schema_of_variant(F.col("_p.timestamp")).alias("_kt"),
@@ -91,7 +96,7 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
         "_ku",
         "_ka",
         "_kt",
-        (F.col("_p").isNull() | F.col("_p._corrupt").isNotNull()).alias("_broken"),
+        (F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | ~F.col("_single")).alias("_broken"),
         _as_text(F.col("_p.userId"), F.col("_ku")).alias("user_id"),
         amount.alias("amount"),
         (F.coalesce(ka, F.lit("VOID")) != "VOID").alias("amount_present"),
@@ -100,7 +105,7 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     allowed = F.array(*[F.lit(k) for k in TRANSACTION_KEYS])
     keys = F.col("_keys")
     is_empty = v.isNull() | (v == "")
-    malformed = keys.isNull() | F.col("_broken") | ~F.regexp_replace(v, r"\s+$", "").endswith("}")
+    malformed = keys.isNull() | F.col("_broken")
     other_key = ~F.forall(keys, lambda k: F.array_contains(allowed, k))
     nested = F.lit(False)
     for kind in ("_ku", "_ka", "_kt"):

@@ -155,6 +155,10 @@ def render(pairs, corruption, cut):
         return "[" + body + "]"
     if corruption == "trailing":
         return body + " x"
+    if corruption == "glued":
+        return body + body
+    if corruption == "comma":
+        return body + "," + body
     return body
 
 
@@ -162,7 +166,7 @@ def render(pairs, corruption, cut):
 payload = st.builds(
     render,
     st.lists(pair, max_size=5),
-    st.sampled_from(["none", "none", "none", "truncate", "quotes", "array", "trailing"]),
+    st.sampled_from(["none", "none", "none", "truncate", "quotes", "array", "trailing", "glued", "comma"]),
     st.integers(0, 1000),
 )
 
