@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.llm.staging import stage
-from opsledger.llm.tokenization import WordCachingEncoder
+from opsledger.llm.tokenization import worker_encoder
 
 OPEN_WINDOWS = 64
 MERGED_AT_ONCE = 4096
@@ -87,7 +87,7 @@ def pack(
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachingEncoder(tokenizer_file, end_id)
+        encoder = worker_encoder(tokenizer_file, end_id)
         rows: list[tuple] = []
         sequence = TaskContext.get().partitionId() << 33
 

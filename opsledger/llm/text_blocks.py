@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # Odd base of the polynomial word hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15

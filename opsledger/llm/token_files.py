@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from opsledger.llm.object_files import new_file, one_task_each, open_folder
 from opsledger.llm.staging import stage
-from opsledger.llm.tokenization import WordCachingEncoder
+from opsledger.llm.tokenization import worker_encoder
 
 BATCH_SEQUENCES = 512
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
@@ -49,7 +49,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachingEncoder(tokenizer_file, end_id)
+        encoder = worker_encoder(tokenizer_file, end_id)
         schema = sequence_schema(sequence_length, encoder.vocab_size)
         full = BATCH_SEQUENCES * sequence_length
         batch = next(batches, None)

@@ -8,7 +8,9 @@ the same ids.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _MARK = np.zeros(256, bool)
 _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 
+_ENCODED_AT_ONCE = 4096
+
 
 class TokenBlock(NamedTuple):
     """Ids of some consecutive texts: row ``first + i`` is ``ids[bounds[i]:bounds[i + 1]]``."""
@@ -76,18 +80,34 @@ class WordCachingEncoder:
         begins[-1] = False
         return np.flatnonzero(begins)
 
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that begin with white space, encoded as one text, and the number of ids of each."""
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        begins = np.cumsum([0, *map(len, words)])[1:]
+        owner = np.searchsorted(begins, [first for first, _ in encoding.offsets], "right")
+        return np.array(encoding.ids, np.uint32), np.bincount(owner, minlength=len(words))
+
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        raw = data.tobytes()
-        lists = self._encode([raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        ids = np.fromiter((i for ids in lists for i in ids), np.uint32, int(counts.sum()))
-        at = len(self._ids) + np.cumsum(counts) - counts
-        known = np.concatenate([self._known, hashes])
-        order = np.argsort(known, kind="stable")
-        self._known = known[order]
-        self._at = np.concatenate([self._at, at])[order]
-        self._count = np.concatenate([self._count, counts])[order]
-        self._ids = np.concatenate([self._ids, ids])
+        raw, spaced = data.tobytes(), _SPACE[data[starts]]
+        order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
+        words = [raw[a:b].decode() for a, b in zip(starts[order].tolist(), ends[order].tolist(), strict=True)]
+        ids, counts = [self._ids], []
+        for first in range(0, int(spaced.sum()), _ENCODED_AT_ONCE):
+            found = self._joined(words[first : min(first + _ENCODED_AT_ONCE, int(spaced.sum()))])
+            ids.append(found[0])
+            counts.append(found[1])
+        for found in self._encode(words[int(spaced.sum()) :]):
+            ids.append(np.array(found, np.uint32))
+            counts.append([len(found)])
+        count = np.empty(len(order), np.int64)
+        at = np.empty(len(order), np.int64)
+        count[order] = np.concatenate(counts)
+        at[order] = len(self._ids) + np.cumsum(count[order]) - count[order]
+        place = np.searchsorted(self._known, hashes)
+        self._known = np.insert(self._known, place, hashes)
+        self._at = np.insert(self._at, place, at)
+        self._count = np.insert(self._count, place, count)
+        self._ids = np.concatenate(ids)
 
     def _block(self, block: TextBlock) -> TokenBlock:
         starts = self._pieces(block)
@@ -96,7 +116,7 @@ class WordCachingEncoder:
         unique, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self._known) > self._max_words:
             self._forget()
-        new = ~np.isin(unique, self._known, assume_unique=True)
+        new = np.append(self._known, 0)[np.searchsorted(self._known, unique)] != unique
         if new.any():
             self._learn(block.data, unique[new], starts[example[new]], ends[example[new]])
         slot = np.searchsorted(self._known, unique)[which]
@@ -122,3 +142,14 @@ class WordCachingEncoder:
                 if tokens.ids[: tokens.bounds[1]].tolist() != [*self._encode([text])[0], self._end_id]:
                     raise ValueError("this tokenizer does not encode words independently of each other")
             yield tokens
+
+
+def worker_encoder(tokenizer_file: str, end_id: int) -> WordCachingEncoder:
+    """The encoder of this worker process, with the words that earlier tasks have met.
+
+    A task brings its code along, so what outlives it hangs on a module that only the process knows.
+    """
+    state = sys.modules.setdefault("opsledger_worker_state", ModuleType("opsledger_worker_state"))
+    if getattr(state, "encoder_of", None) != (tokenizer_file, end_id):
+        state.encoder, state.encoder_of = WordCachingEncoder(tokenizer_file, end_id), (tokenizer_file, end_id)
+    return state.encoder
