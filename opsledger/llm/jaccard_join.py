@@ -1,19 +1,15 @@
 """Linking documents whose sets of word n-grams overlap.
 
 1. Documents with equal sets become one node.
-2. The n-grams of each set are hashed into groups. Of two similar sets some groups
-   are the same, so equal groups lead to all candidates.
-3. Within the documents that share a group, the one that shares most groups
-   elsewhere is compared with all others. Most links of a family of copies are found here.
-4. Whoever is still apart is looked up in a tree over the numbers of n-grams per
-   group: the sum of the smaller numbers bounds the overlap from above, for single
-   documents as for whole branches.
-5. Every candidate is verified on the full sets.
+2. The n-grams of each set are hashed into random groups. Two similar sets have some
+   groups in common, so documents that share any group form a family.
+3. Within a family, a tree holds the numbers of n-grams per group as points. The sum of
+   the smaller numbers bounds the overlap from above, for single documents as for whole
+   branches, and the pairs that survive are verified on the full sets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,9 +25,10 @@ from opsledger.llm.text_blocks import SpanHasher, TextBlock, mix, space_separate
 
 # With this many groups, a pair at the threshold shares none with a probability of about 1e-8.
 GROUPS = 40
-COORDINATES = 64
+COORDINATES = 128
 BRANCH = 64
-COMPARED_AT_ONCE = 4096
+# N-grams of the documents that one task compares with as many others.
+COMPARED_AT_ONCE = 4_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -115,39 +112,52 @@ def group_counts(sets: Sets) -> np.ndarray:
     """How many n-grams of each set fall into each of ``COORDINATES`` groups."""
     sizes = np.diff(sets.bounds)
     cells = np.repeat(np.arange(len(sizes)) * COORDINATES, sizes) + (sets.hashes % np.uint64(COORDINATES)).astype(np.int64)
-    return np.bincount(cells, minlength=len(sizes) * COORDINATES).reshape(-1, COORDINATES).astype("<i4")
+    return np.bincount(cells, minlength=len(sizes) * COORDINATES).reshape(-1, COORDINATES).astype(np.int32)
 
 
-def close_points(points: np.ndarray, others: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of rows whose counts allow a similarity of ``threshold``.
+def close_points(points: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows whose counts allow a similarity of ``threshold``, closest first within each part.
 
-    Both sides are cut into branches of similar size, which have the largest count
-    of each coordinate as their corner. The sum of the smaller coordinates of two
-    corners bounds the overlap of all pairs below them.
+    Points of similar size share a branch, which has the largest count of each
+    coordinate as its corner. The sum of the smaller coordinates of two corners
+    bounds the overlap of all pairs below them.
     """
     share = threshold / (1 + threshold)
-
-    def branches(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
-        order = np.lexsort((rows.argmax(1), rows.sum(1)))
-        parts = [order[i : i + BRANCH] for i in range(0, len(order), BRANCH)]
-        return [(p, rows[p].max(0), int(rows[p].sum(1).min())) for p in parts]
-
-    left, right = [], []
-    inner = branches(others)
-    for own, corner, least in branches(points):
-        for their, their_corner, their_least in inner:
-            if np.minimum(corner, their_corner).sum() < share * (least + their_least) - 1e-6:
-                continue
-            a, b = points[own], others[their]
-            overlap = np.zeros((len(a), len(b)), np.int64)
-            for i in range(COORDINATES):
-                overlap += np.minimum(a[:, i, None], b[:, i])
-            near = overlap >= share * (a.sum(1)[:, None] + b.sum(1)) - 1e-6
-            i, j = np.nonzero(near)
-            left.append(own[i])
-            right.append(their[j])
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+    sizes = points.sum(1)
+    order = np.lexsort((points.argmax(1), sizes))
+    branches = [order[i : i + BRANCH] for i in range(0, len(order), BRANCH)]
+    corners = np.array([points[branch].max(0) for branch in branches])
+    least = np.array([sizes[branch].min() for branch in branches])
+    for number, own in enumerate(branches):
+        overlaps = np.minimum(corners[number], corners[number:]).sum(1)
+        for other in np.flatnonzero(overlaps >= share * (least[number] + least[number:]) - 1e-6) + number:
+            their = branches[other]
+            overlap = np.minimum(points[own][:, None], points[their]).sum(2)
+            i, j = np.nonzero(overlap >= share * (sizes[own][:, None] + sizes[their]) - 1e-6)
+            if other == number:
+                i, j = i[i < j], j[i < j]
+            nearest = np.argsort(-overlap[i, j] / (sizes[own[i]] + sizes[their[j]]), kind="stable")
+            yield own[i[nearest]], their[j[nearest]]
+
+
+def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets: enough of them to connect all that any links connect."""
+    points = group_counts(Sets(np.concatenate(sets).view(np.uint64), np.cumsum([0, *map(len, sets)])))
+    place, links = np.arange(len(sets)), []
+    for first, second in close_points(points, percent / 100):
+        while len(first):
+            apart = place[first] != place[second]
+            first, second = first[apart], second[apart]
+            for tried, (a, b) in enumerate(zip(first.tolist(), second.tolist(), strict=True), 1):
+                overlap = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap):
+                    links.append((a, b))
+                    place[place == place[b]] = place[a]
+                    break
+            else:
+                break
+            first, second = first[tried:], second[tried:]
+    return links
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -156,7 +166,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _summaries(documents: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, its group signatures and its counts."""
+    """Per document: set size, a 128-bit digest of the set and its group signatures."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_spans = SpanHasher()
@@ -175,17 +185,16 @@ def _summaries(documents: DataFrame, words: int, threshold: float) -> DataFrame:
                         pa.array(np.diff(sets.bounds)),
                         *digests,
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(signatures.view(np.int64))),
-                        pa.array(row.tobytes() for row in group_counts(sets)),
                     ],
-                    ["doc_id", "text_hash", "n_shingles", "d1", "d2", "signatures", "counts"],
+                    ["doc_id", "text_hash", "n_shingles", "d1", "d2", "signatures"],
                 )
 
     schema = "doc_id bigint, text_hash bigint, n_shingles bigint, d1 bigint, d2 bigint"
-    return _texts(documents).mapInArrow(summarise, f"{schema}, signatures array<bigint>, counts binary")
+    return _texts(documents).mapInArrow(summarise, f"{schema}, signatures array<bigint>")
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node`` and its full ``set``, read again from one document of each node."""
+    """``node`` and its full ``set``, read again from one document of each node (repeated with its row)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_spans = SpanHasher()
@@ -196,48 +205,30 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                 nodes = batch.column(0).slice(block.first, len(column))
                 yield pa.RecordBatch.from_arrays([nodes, column], ["node", "set"])
 
-    texts = _texts(documents).join(nodes, ["doc_id", "text_hash"]).dropDuplicates(["node"])
+    texts = _texts(documents).join(nodes.hint("merge"), ["doc_id", "text_hash"])
     return texts.select("node", "text").mapInArrow(read, "node bigint, set array<bigint>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar, by exact integer arithmetic."""
-    a, b = (sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
-    overlap = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(a, "a")
-        .join(b, "b")
-        .select("a", "b", overlap.alias("overlap"), (F.size("set_a") + F.size("set_b")).alias("total"))
-        .where(100 * F.col("overlap") >= percent * (F.col("total") - F.col("overlap")))
-        .select("a", "b")
-    )
-
-
-def _missed_candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes in different places that share a signature and whose counts allow a link.
+def _links_within(families: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the similar ones of ``node`` and ``set`` in each ``family``.
 
-    A signature with many nodes is cut into blocks, and each pair of blocks is a task's work of bounded size.
+    A large family is cut into blocks, and every pair of blocks is the work of one
+    task, so that memory stays bounded.
     """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.frombuffer(b"".join(rows["counts"]), "<i4").reshape(len(rows), -1)
-        node, place, own = (rows[c].to_numpy() for c in ("node", "place", "own"))
-        first, second = own == own.min(), own == own.max()
-        i, j = close_points(points[first], points[second], threshold)
-        i, j = np.flatnonzero(first)[i], np.flatnonzero(second)[j]
-        apart = place[i] != place[j]
-        a, b = node[i[apart]], node[j[apart]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-    bounds = members.groupBy("signature").agg(
-        F.min("place").alias("low"), F.max("place").alias("high"), F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("blocks")
-    )
-    apart = stage(bounds.where("low != high").select("signature", "blocks"), "jaccard_join")
+        rows = rows.drop_duplicates("node").sort_values("node")
+        node = rows["node"].to_numpy()
+        links = np.array(similar_pairs(rows["set"].tolist(), percent), np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": node[links[:, 0]], "b": node[links[:, 1]]})
+
+    blocks = families.groupBy("family").agg(F.ceil(F.sum(F.size("set")) / COMPARED_AT_ONCE).alias("blocks"))
+    dealt = families.join(stage(blocks, "jaccard_join"), "family")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = members.join(apart, "signature").withColumn("own", own)
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    dealt = dealt.select("*", other).withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-    return dealt.groupBy("signature", "i", "j").applyInPandas(search, "a bigint, b bigint").distinct()
+    dealt = dealt.select("family", "node", "set", own.alias("own"), other)
+    key = ["family", F.least("own", "other"), F.greatest("own", "other")]
+    return dealt.groupBy(*key).applyInPandas(search, "a bigint, b bigint")
 
 
 def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -257,32 +248,20 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     classes = summaries.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("source"),
         F.first("signatures").alias("signatures"),
-        F.first("counts").alias("counts"),
     )
     classes = stage(
-        classes.select("d1", "d2", "source.*", "signatures", "counts", F.monotonically_increasing_id().alias("node")),
+        classes.select("d1", "d2", "source.*", "signatures", F.monotonically_increasing_id().alias("node")),
         "jaccard_join",
     )
 
     signatures = classes.select("node", F.explode("signatures").alias("signature"))
-    shared = signatures.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
-    members = stage(signatures.join(stage(shared, "jaccard_join"), "signature"), "jaccard_join")
-    nodes = members.groupBy("node").agg(F.sum("size").alias("shared"))
-    nodes = stage(nodes.join(classes.select("node", "doc_id", "text_hash"), "node"), "jaccard_join")
-    sets = stage(_sets_of(documents, nodes.drop("shared"), words), "jaccard_join")
-
-    centres = members.join(nodes.select("node", "shared"), "node").groupBy("signature")
-    centres = stage(centres.agg(F.max_by("node", F.struct("shared", "node")).alias("a")), "jaccard_join")
-    stars = members.join(centres, "signature").where("a != node")
-    stars = stage(stars.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "jaccard_join")
-    found = stage(connected_components(_verified(stars, sets, percent)), "jaccard_join")
-
-    place = F.coalesce("component", "node").alias("place")
-    placed = members.join(found, "node", "left").select("signature", "node", place)
-    missed = _missed_candidates(placed.join(classes.select("node", "counts"), "node"), threshold)
-    late = _verified(stage(missed.join(stars, ["a", "b"], "left_anti"), "jaccard_join"), sets, percent)
-    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late)
-    found = connected_components(links)
+    shared = signatures.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
+    sharing = signatures.join(stage(shared.drop("last"), "jaccard_join"), "signature")
+    families = connected_components(sharing.select(F.col("node").alias("a"), "b").where("a > b").distinct())
+    families = stage(families.withColumnRenamed("component", "family"), "jaccard_join")
+    sources = families.join(classes.select("node", "doc_id", "text_hash"), "node")
+    sets = stage(_sets_of(documents, sources, words), "jaccard_join")
+    found = connected_components(stage(_links_within(sets.join(families, "node"), percent), "jaccard_join"))
 
     located = classes.select("d1", "d2", "doc_id", "node").join(found, "node", "left")
     located = located.withColumn("component", F.coalesce("component", "node"))
