@@ -28,7 +28,7 @@ GROUPS = 40
 COORDINATES = 128
 BRANCH = 64
 # N-grams of the documents that one task compares with as many others.
-COMPARED_AT_ONCE = 4_000_000
+COMPARED_AT_ONCE = 2_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -256,7 +256,7 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     signatures = classes.select("node", F.explode("signatures").alias("signature"))
     shared = signatures.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    sharing = signatures.join(stage(shared.drop("last"), "jaccard_join"), "signature")
+    sharing = signatures.join(stage(shared.drop("last"), "jaccard_join").hint("merge"), "signature")
     families = connected_components(sharing.select(F.col("node").alias("a"), "b").where("a > b").distinct())
     families = stage(families.withColumnRenamed("component", "family"), "jaccard_join")
     sources = families.join(classes.select("node", "doc_id", "text_hash"), "node")
