@@ -54,10 +54,13 @@ def fit_latent_neighbours(features: np.ndarray, labels: np.ndarray, dimensions:
     """Learn the latent space of ``features`` and keep their vectors as the voters."""
     frequency = (features > 0).mean(0)
     weights = np.log((1 + len(features)) / (1 + frequency * len(features))).astype(np.float32) + 1
-    weighted = features * weights
-    _, vectors = np.linalg.eigh(weighted.T @ weighted)
-    axes = np.ascontiguousarray(vectors[:, -dimensions:], np.float32)
-    return QualityModel(weights, axes, _unit(weighted @ axes), labels.astype(np.float32))
+    # Subspace iteration finds the leading axes without a second matrix of this size.
+    axes = np.random.default_rng(0).standard_normal((features.shape[1], dimensions + 16), np.float32)
+    for _ in range(8):
+        axes, _ = np.linalg.qr(weights[:, None] * (features.T @ (features @ (weights[:, None] * axes))))
+    _, _, turned = np.linalg.svd(features @ (weights[:, None] * axes), full_matrices=False)
+    axes = np.ascontiguousarray(axes @ turned[:dimensions].T, np.float32)
+    return QualityModel(weights, axes, _unit(features @ (weights[:, None] * axes)), labels.astype(np.float32))
 
 
 def vote(model: QualityModel, features: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
