@@ -22,7 +22,6 @@ from opsledger.operators import quarantine
 from opsledger.operators.ranking import top_k
 from opsledger.operators.running import running_sum
 from opsledger.session import new_run_dir
-from opsledger.operators.partitioning import spread
 from opsledger.sources.tables import read_table
 from opsledger.sources.text import read_lines_with_position
 
@@ -32,7 +31,7 @@ REASON_SHORT = "short"
 REASON_BAD_QUANTITY = "bad_quantity"
 REASON_BAD_TOTAL = "bad_total"
 
-_MONEY = (20, 2)
+_MONEY = (38, 2)
 _PRICE = (24, 8)
 
 
@@ -275,7 +274,7 @@ def ingest_sales_lines(lines: DataFrame, output_dir: str) -> tuple[str, str]:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "sales_raw"))
+    return read_table(spark, tables_dir, "sales_raw")
 
 
 def sales_by_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,10 +57,8 @@ def read_topic_stream(
     consumer position lives in the query checkpoint. Otherwise ``path`` is a
     folder (or file) of Parquet record files; ``file_glob`` narrows it.
 
-    ``min_partitions`` spreads each micro-batch over at least that many tasks
-    when the topic has fewer partitions (or files) than the cluster has cores,
-    so payload parsing is not confined to a few tasks: Kafka splits offset
-    ranges itself; the file transport redistributes the rows.
+    ``min_partitions`` asks Kafka to split offset ranges so that each micro-batch has
+    at least that many tasks. The file transport is split by Spark's file settings.
     """
     if bootstrap_servers is not None:
         reader = (
@@ -79,8 +77,7 @@ def read_topic_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.parquet(path)
-    return records.repartition(min_partitions) if min_partitions else records
+    return reader.parquet(path)
 
 
 def read_topic(

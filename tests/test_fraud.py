@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsledger.plans import alerts, fraud
@@ -134,3 +135,15 @@ def test_rejects_per_day_and_reason(spark):
         if c[2] is not None:
             expected[c[2]] = expected.get(c[2], 0) + 1
     assert got == set(expected.items())
+
+
+def test_exact_sum_keeps_infinite_amounts_and_refuses_what_it_cannot_hold(spark):
+    def total(*amounts):
+        rows = spark.createDataFrame([(a,) for a in amounts], "amount double")
+        return rows.agg(fraud.exact_sum(F.col("amount"))).first()[0]
+
+    assert total(0.1, 0.2, None) == 0.3
+    assert total(float("inf"), 20000.0) == float("inf")
+    assert total(None) is None
+    with pytest.raises(Exception, match="too large"):
+        total(1e30, 1.0)
