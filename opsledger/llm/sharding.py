@@ -8,7 +8,6 @@ then differenced with each other, and every document looks up its shard.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
