@@ -193,27 +193,36 @@ def _summaries(documents: DataFrame, words: int, threshold: float) -> DataFrame:
     return _texts(documents).mapInArrow(summarise, f"{schema}, signatures array<bigint>")
 
 
+def _blocks_of(families: DataFrame) -> DataFrame:
+    """``families`` with ``blocks``, the number of parts to cut each ``family`` into, so that memory stays bounded."""
+    blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / COMPARED_AT_ONCE).alias("blocks"))
+    return families.drop("n_shingles").join(stage(blocks, "jaccard_join"), "family")
+
+
 def _sets_of(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node`` and its full ``set``, read again from one document of each node (repeated with its row)."""
+    """``family``, ``blocks``, ``node`` and its full ``set``, read again from one document of each node.
+
+    A document row that is repeated gives a repeated node.
+    """
+    kept = ["family", "blocks", "node"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_spans = SpanHasher()
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(len(kept))):
                 sets = shingle_sets(block, words, hash_spans)
                 column = pa.ListArray.from_arrays(pa.array(sets.bounds.astype(np.int32)), pa.array(sets.hashes.view(np.int64)))
-                nodes = batch.column(0).slice(block.first, len(column))
-                yield pa.RecordBatch.from_arrays([nodes, column], ["node", "set"])
+                places = [batch.column(i).slice(block.first, len(column)) for i in range(len(kept))]
+                yield pa.RecordBatch.from_arrays([*places, column], [*kept, "set"])
 
     texts = _texts(documents).join(nodes.hint("merge"), ["doc_id", "text_hash"])
-    return texts.select("node", "text").mapInArrow(read, "node bigint, set array<bigint>")
+    return texts.select(*kept, "text").mapInArrow(read, "family bigint, blocks bigint, node bigint, set array<bigint>")
 
 
-def _links_within(families: DataFrame, percent: int) -> DataFrame:
+def _links_within(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between the similar ones of ``node`` and ``set`` in each ``family``.
 
-    A large family is cut into blocks, and every pair of blocks is the work of one
-    task, so that memory stays bounded.
+    Every pair of a family's blocks is the work of one task.
     """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
@@ -222,11 +231,9 @@ def _links_within(families: DataFrame, percent: int) -> DataFrame:
         links = np.array(similar_pairs(rows["set"].tolist(), percent), np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": node[links[:, 0]], "b": node[links[:, 1]]})
 
-    blocks = families.groupBy("family").agg(F.ceil(F.sum(F.size("set")) / COMPARED_AT_ONCE).alias("blocks"))
-    dealt = families.join(stage(blocks, "jaccard_join"), "family")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    dealt = dealt.select("family", "node", "set", own.alias("own"), other)
+    dealt = sets.select("family", "node", "set", own.alias("own"), other)
     key = ["family", F.least("own", "other"), F.greatest("own", "other")]
     return dealt.groupBy(*key).applyInPandas(search, "a bigint, b bigint")
 
@@ -247,10 +254,11 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     summaries = stage(_summaries(documents, words, threshold), "jaccard_join")
     classes = summaries.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("source"),
+        F.first("n_shingles").alias("n_shingles"),
         F.first("signatures").alias("signatures"),
     )
     classes = stage(
-        classes.select("d1", "d2", "source.*", "signatures", F.monotonically_increasing_id().alias("node")),
+        classes.select("d1", "d2", "source.*", "n_shingles", "signatures", F.monotonically_increasing_id().alias("node")),
         "jaccard_join",
     )
 
@@ -259,9 +267,9 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sharing = signatures.join(stage(shared.drop("last"), "jaccard_join").hint("merge"), "signature")
     families = connected_components(sharing.select(F.col("node").alias("a"), "b").where("a > b").distinct())
     families = stage(families.withColumnRenamed("component", "family"), "jaccard_join")
-    sources = families.join(classes.select("node", "doc_id", "text_hash"), "node")
-    sets = stage(_sets_of(documents, sources, words), "jaccard_join")
-    found = connected_components(stage(_links_within(sets.join(families, "node"), percent), "jaccard_join"))
+    members = families.join(classes.select("node", "doc_id", "text_hash", "n_shingles"), "node")
+    sets = _sets_of(documents, stage(_blocks_of(members), "jaccard_join"), words)
+    found = connected_components(stage(_links_within(sets, percent), "jaccard_join"))
 
     located = classes.select("d1", "d2", "doc_id", "node").join(found, "node", "left")
     located = located.withColumn("component", F.coalesce("component", "node"))
