@@ -4,7 +4,7 @@ A payload is accepted when it is one JSON object in standard double-quoted
 syntax whose keys are only ``userId``, ``amount`` and ``timestamp`` (exact
 case) and whose values are scalars. A repeated key keeps its last value.
 ``userId`` and ``timestamp`` are kept as text (a number keeps its JSON text);
-``amount`` is a number or a string holding one (``"NaN"`` gives NaN).
+``amount`` is a number or a string holding one in decimal notation (``"NaN"`` gives NaN).
 
 Everything runs as JVM column expressions: ``from_json`` with variant fields
 keeps each value's JSON type, a corrupt-record column catches broken syntax,
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsledger.functions.numbers import DECIMAL_TEXT
+
 # Keys a transaction payload may hold.
 TRANSACTION_KEYS = ("userId", "amount", "timestamp")
 
@@ -43,13 +45,27 @@ def _is_nested(kind: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
-def _as_text(v: Column, kind: Column) -> Column:
-    """A scalar's text: strings unquoted, numbers and booleans as written, null as null."""
-    return F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).when(
-        (kind != "VOID") & ~_is_nested(kind), v.cast("string")
+def _as_text(v: Column, kind: Column, payload: Column, key: str) -> Column:
+    """A scalar's text: strings unquoted, numbers and booleans as written, null as null.
+
+    Parsing rewrites numbers such as ``1.50``, so their text is taken from the
+    payload, after the last mention of the key. Quotes inside strings are escaped,
+    so only the key itself can match. A key written with escapes has no match and
+    leaves the parsed number.
+    """
+    literal = F.regexp_extract(payload, rf'(?s).*"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (
+        F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(kind.isin("VOID", "BOOLEAN") | _is_nested(kind), F.when(kind == "BOOLEAN", v.cast("string")))
+        .when(literal != "", literal)
+        .otherwise(v.cast("string"))
     )
 
 
+def _number_in_text(text: Column) -> Column:
+    return F.when(text.rlike(DECIMAL_TEXT) | (text == "NaN"), text.try_cast("double"))
+
+
 def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     """``df`` with the decoded columns ``user_id, amount, amount_present, timestamp, reason``.
 
@@ -86,7 +102,7 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     ka = F.col("_ka")
     amount_v = F.col("_p.amount")
     amount = (
-        F.when(ka == "STRING", F.try_variant_get(amount_v, "$", "string").try_cast("double"))
+        F.when(ka == "STRING", _number_in_text(F.try_variant_get(amount_v, "$", "string")))
         .when(ka.isin("VOID", "BOOLEAN") | _is_nested(ka), F.lit(None).cast("double"))
         .otherwise(F.try_variant_get(amount_v, "$", "double"))
     )
@@ -97,10 +113,10 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
         "_ka",
         "_kt",
         (F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | ~F.col("_single")).alias("_broken"),
-        _as_text(F.col("_p.userId"), F.col("_ku")).alias("user_id"),
+        _as_text(F.col("_p.userId"), F.col("_ku"), v, "userId").alias("user_id"),
         amount.alias("amount"),
         (F.coalesce(ka, F.lit("VOID")) != "VOID").alias("amount_present"),
-        _as_text(F.col("_p.timestamp"), F.col("_kt")).alias("timestamp"),
+        _as_text(F.col("_p.timestamp"), F.col("_kt"), v, "timestamp").alias("timestamp"),
     )
     allowed = F.array(*[F.lit(k) for k in TRANSACTION_KEYS])
     keys = F.col("_keys")

@@ -14,7 +14,7 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     """
     c = F.col(line) if isinstance(line, str) else line
     escaped = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
-    trimmed = F.regexp_replace(c, f"({escaped})+$", "")
+    trimmed = F.regexp_replace(c, rf"({escaped})+\z", "")
     only_separators = (F.length(c) > 0) & (F.length(trimmed) == 0)
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(trimmed, escaped, -1))
 

@@ -11,6 +11,7 @@ are listed and scanned.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,19 +68,26 @@ def latest_points(points: DataFrame) -> DataFrame:
     return latest_per_key(normalized, POINT_KEY, ["seq"], ["value"])
 
 
+def _last_values(points: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` with the value written last for each field, in a single aggregate."""
+    normalized = points.withColumn("user_id", empty_as_null(F.col("user_id")))
+    last = [F.max_by("value", F.when(F.col("field") == field, F.col("seq"))).alias(field) for field in fields]
+    return normalized.groupBy(*keys).agg(*last)
+
+
+def _alerts_between(points: DataFrame, start, stop) -> DataFrame:
+    return time_range(points.where(F.col("measurement") == MEASUREMENT), _instant(start), _instant(stop))
+
+
 def _stored_alerts(points: DataFrame, start, stop) -> DataFrame:
-    selected = time_range(points.where(F.col("measurement") == MEASUREMENT), _instant(start), _instant(stop))
-    return latest_points(selected)
+    return latest_points(_alerts_between(points, start, stop))
 
 
 def fraud_alerts_read(points: DataFrame, start: dt.datetime | None = EPOCH, stop: dt.datetime | None = None) -> DataFrame:
     """Stored alerts in ``[start, stop)`` (default: the epoch to now) as
     (time, user_id, amount), ordered by user (null first) then time."""
-    latest = _stored_alerts(points, start or EPOCH, stop)
-    amount = F.max(F.when(F.col("field") == AMOUNT_FIELD, F.col("value")))
     return (
-        latest.groupBy("user_id", "time")
-        .agg(amount.alias("amount"))
+        _last_values(_alerts_between(points, start or EPOCH, stop), ["user_id", "time"], [AMOUNT_FIELD])
         .select("time", "user_id", "amount")
         .orderBy(F.col("user_id").asc_nulls_first(), "time")
     )
@@ -101,16 +109,8 @@ def fraud_amount_series(
 
 
 def alert_points_pivot(points: DataFrame, fields=FIELDS) -> DataFrame:
-    """One row per (measurement, user_id, time) with one column per field.
-
-    The field list is given, so no extra job discovers the pivot values.
-    """
-    latest = latest_points(points)
-    return (
-        latest.groupBy("measurement", "user_id", "time")
-        .pivot("field", list(fields))
-        .agg(F.max("value"))
-    )
+    """One row per (measurement, user_id, time) with one column per field, its last written value."""
+    return _last_values(points, ["measurement", "user_id", "time"], fields)
 
 
 def alerts_line_protocol(points: DataFrame) -> DataFrame:
@@ -147,11 +147,14 @@ def alert_points_rewrites(points: DataFrame) -> DataFrame:
 def write_compacted(points: DataFrame, output_dir: str) -> None:
     """Write the compacted store partitioned by measurement and day.
 
+    Days are gathered into few files each, but a day of more than Spark's advisory
+    partition size is split among several writers.
+
     ``output_dir`` must differ from the source store, which stays untouched.
     """
     (
         alert_points_compact(points)
-        .repartition("measurement", "day")
+        .hint("rebalance", F.col("measurement"), F.col("day"))
         .write.mode("errorifexists")
         .partitionBy("measurement", "day")
         .parquet(output_dir)

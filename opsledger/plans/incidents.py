@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from opsledger.functions.dates import day_from_text, utc_date
 from opsledger.operators.ranking import top_k, top_k_per_group
 from opsledger.session import new_run_dir
-from opsledger.sources.csv import read_csv_inferred
+from opsledger.sources.csv import read_csv, read_csv_inferred
 from opsledger.sources.tables import read_table
 
 CONTENT = ("titre", "description", "service", "date")
@@ -181,19 +181,23 @@ def incidents_arrival_lag(incidents: DataFrame, late_after_days: int = LATE_AFTE
     )
 
 
+def _as_report(by_service: DataFrame, top_years: DataFrame) -> DataFrame:
+    services = by_service.select(
+        F.lit("by_service").alias("report"), F.col("service").alias("key"), F.col("incident_count").alias("count")
+    )
+    years = top_years.select(
+        F.lit("top_years").alias("report"), F.col("year").cast("string").alias("key"), F.col("incident_count").alias("count")
+    )
+    return services.unionByName(years)
+
+
 def incident_report(spark: SparkSession, incidents: DataFrame, k: int = 2, view: str = "incidents") -> DataFrame:
     """Both incident reports as (report, key, count).
 
     ``by_service`` is answered in SQL over a named view, ``top_years`` in
     DataFrame form; the year key is decimal text (null for the null year).
     """
-    by_service = incidents_by_service_sql(spark, incidents, view).select(
-        F.lit("by_service").alias("report"), F.col("service").alias("key"), F.col("incident_count").alias("count")
-    )
-    years = incidents_top_years(incidents, k).select(
-        F.lit("top_years").alias("report"), F.col("year").cast("string").alias("key"), F.col("incident_count").alias("count")
-    )
-    return by_service.unionByName(years)
+    return _as_report(incidents_by_service_sql(spark, incidents, view), incidents_top_years(incidents, k))
 
 
 def run_incident_report(
@@ -201,16 +205,21 @@ def run_incident_report(
 ) -> DataFrame:
     """The whole batch incident job over CSV files read with inferred types.
 
-    When ``output_dir`` is given, each ordered report is written there as
-    Parquet (``by_service``, ``by_service_sql``, ``top_years``).
+    ``service`` and ``date`` stay text whatever they look like, so ``007`` and ``7``
+    are two services. When ``output_dir`` is given, each ordered report is written
+    there as Parquet (``by_service``, ``by_service_sql``, ``top_years``), and the
+    result is read from these files.
     """
-    incidents = read_csv_inferred(spark, csv_path, sampling_ratio=sampling_ratio)
+    inferred = read_csv_inferred(spark, csv_path, sampling_ratio=sampling_ratio).schema
+    as_text = [StructField(f.name, StringType()) if f.name in ("service", "date") else f for f in inferred]
+    incidents = read_csv(spark, csv_path, StructType(as_text))
     if output_dir is not None:
         incidents_by_service(incidents).coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/by_service")
         incidents_by_service_sql(spark, incidents).coalesce(1).write.mode("errorifexists").parquet(
             f"{output_dir}/by_service_sql"
         )
         incidents_top_years(incidents).coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/top_years")
+        return _as_report(spark.read.parquet(f"{output_dir}/by_service_sql"), spark.read.parquet(f"{output_dir}/top_years"))
     return incident_report(spark, incidents)
 
 

@@ -24,8 +24,8 @@ TOPIC_SCHEMA = StructType(
     ]
 )
 
-# msg_id = partition * OFFSETS_PER_PARTITION + offset: a record's identity.
-OFFSETS_PER_PARTITION = 10_000_000_000
+# msg_id = partition * OFFSETS_PER_PARTITION + offset: a record's identity, for up to 32,768 partitions.
+OFFSETS_PER_PARTITION = 1 << 48
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:

@@ -25,12 +25,14 @@ from opsledger.plans import alerts as alert_plans
 from opsledger.plans import fraud as fraud_plans
 from opsledger.session import ensure_folder
 from opsledger.sources.topics import TOPIC_SCHEMA, read_topic_stream
+from opsledger.streaming import sinks
 from opsledger.streaming.runner import (
     AVAILABLE_NOW,
     Trigger,
     checkpoint_of,
     run_with_restarts,
     start_file_sink,
+    start_foreach_batch,
 )
 from opsledger.streaming.topics import read_published, start_topic_sink, topic_path
 
@@ -171,7 +173,7 @@ def user_window_alerts(
     """Alerts per user in tumbling event-time windows of the payload timestamp.
 
     The watermark trails the newest event time by ``lateness``; alerts for
-    older windows are dropped, and a window's row is emitted once it closes.
+    older windows are dropped, and a window's row is final once it closes.
     Alerts without a valid timestamp carry no event time and are left out.
     """
     flagged = fraud_plans.transactions_ingest(transactions)
@@ -192,12 +194,19 @@ def run_user_window_alerts(
     min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW, window: str = "1 hour",
     lateness: str = "1 day",
 ) -> DataFrame:
-    """Closed per-user alert windows, appended to a file sink."""
+    """Per-user alert windows, those that may still get alerts included; each batch writes the ones it changed."""
     source = read_topic_stream(
         spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
         min_partitions=min_partitions,
     )
     result = user_window_alerts(source, window, lateness)
     path = posixpath.join(run_dir, "out", "user_windows")
-    run_with_restarts(lambda: [start_file_sink(result, path, checkpoint_of(run_dir, "user_windows"), trigger=trigger)])
-    return spark.read.schema(result.schema).parquet(path)
+    sinks.init_batches(spark, path, result.schema)
+    run_with_restarts(
+        lambda: [
+            start_foreach_batch(
+                result, sinks.upsert_writer(path), checkpoint_of(run_dir, "user_windows"), output_mode="update", trigger=trigger
+            )
+        ]
+    )
+    return sinks.read_upserts(spark, path, ["user_id", "window_start", "window_end"])

@@ -23,7 +23,6 @@ from opsledger.streaming.runner import (
     Trigger,
     run_with_restarts,
     checkpoint_of,
-    start_file_sink,
     start_foreach_batch,
     state_partitions,
 )
@@ -66,8 +65,8 @@ def windowed_by_service_day(stream: DataFrame, lateness: str = "30 days") -> Dat
 
     The watermark trails the newest incident day seen by ``lateness``; rows
     for days older than the watermark are dropped, and a day's count is final
-    (emitted once, append mode) when the watermark passes it. Rows without a
-    usable date carry no event time and are left out.
+    when the watermark passes it. Rows without a usable date carry no event time
+    and are left out.
     """
     day_ts = utc_midnight(batch.incident_day(stream))
     dated = stream.select("service", day_ts.alias("day_ts")).where(F.col("day_ts").isNotNull())
@@ -188,12 +187,17 @@ def run_by_service_day(spark: SparkSession, landing: str, run_dir: str, **kw) ->
 def run_windowed_by_service_day(
     spark: SparkSession, landing: str, run_dir: str, lateness: str = "30 days", **kw
 ) -> DataFrame:
-    """Final daily counts per service under a lateness bound (append mode)."""
+    """Daily counts per service under a lateness bound; each batch writes the days it changed.
+
+    Days that may still get rows are part of the result."""
     stream = incident_stream(spark, landing, kw.get("max_files_per_trigger"))
     path, ckpt = _paths(run_dir, "windowed_by_service_day")
     result = windowed_by_service_day(stream, lateness)
+    sinks.init_batches(spark, path, result.schema)
     _run(
         spark,
-        lambda: start_file_sink(result, path, ckpt, trigger=kw.get("trigger", AVAILABLE_NOW)),
+        lambda: start_foreach_batch(
+            result, sinks.upsert_writer(path), ckpt, output_mode="update", trigger=kw.get("trigger", AVAILABLE_NOW)
+        ),
     )
-    return spark.read.schema(result.schema).parquet(path)
+    return sinks.read_upserts(spark, path, ["service", "day"])

@@ -147,3 +147,24 @@ def test_exact_sum_keeps_infinite_amounts_and_refuses_what_it_cannot_hold(spark)
     assert total(None) is None
     with pytest.raises(Exception, match="too large"):
         total(1e30, 1.0)
+
+
+def test_numbers_keep_their_json_text(spark):
+    users = ["7.0", "1.50", "1e3", "-0", "123456789012345678901234567890123456789012"]
+    # Payloads made up for the test: a user given twice, and one mentioned inside a text.
+    values = [f'{{"userId": {u}, "amount": 1}}' for u in users]
+    values += ['{"userId": 1.0, "amount": 1, "userId" : 2.0}', '{"userId":3.0,"amount":1,"timestamp":"\\"userId\\": 9"}']
+    rows = fraud.decoded_transactions(make_messages(spark, values)).orderBy("msg_id").collect()
+    assert [r["user_id"] for r in rows] == [*users, "2.0", "3.0"]
+
+
+def test_amounts_in_text_are_decimal(spark):
+    texts = ["15000", "1.5e4", "NaN", "15000d", "0x1p14", "nan", "15000\\n"]
+    rows = fraud.decode(make_messages(spark, [f'{{"userId": "u", "amount": "{t}"}}' for t in texts])).orderBy("msg_id")
+    assert [r["reason"] for r in rows.collect()] == [None, None, None, "amount", "amount", "amount", "amount"]
+
+
+def test_outliers_of_a_user_spread_over_many_keys(spark):
+    values = [f'{{"userId": "u", "amount": {a}}}' for a in [10, 11] * 50 + [500]]
+    rows = fraud.fraud_user_amount_outliers(make_messages(spark, values)).collect()
+    assert [(r["msg_id"], r["amount"]) for r in rows] == [(100, 500.0)]

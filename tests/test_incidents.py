@@ -105,3 +105,11 @@ def test_report_from_csv_with_inferred_types(spark, scratch_dir):
                    ("top_years", "2022", 1), ("top_years", "2023", 3)]
     written = spark.read.parquet(os.path.join(scratch_dir, "reports", "by_service")).collect()
     assert [r["service"] for r in written] == ["IT", "", "Network"]
+
+
+def test_services_that_look_like_numbers_stay_apart(spark, scratch_dir):
+    rows = [(1, "t", "d", "007", "2023-01-15"), (2, "t", "d", "7", "2023-01-16")]
+    path = os.path.join(scratch_dir, "landing")
+    make_incidents(spark, rows).coalesce(1).write.options(**INCIDENT_CSV_OPTIONS).csv(path)
+    report = incidents.run_incident_report(spark, path, os.path.join(scratch_dir, "reports"))
+    assert sorted(map(tuple, report.collect())) == [("by_service", "007", 1), ("by_service", "7", 1), ("top_years", "2023", 2)]

@@ -10,12 +10,12 @@ from tests.conftest import make_lines
 HEADER = "date,product,quantity,unit_price,total_amount"
 SAMPLE = [
     HEADER,
-    "2024-01-01,Laptop,2,999.99,1999.98",
-    "2024-01-01,Mouse,5,29.99,149.95",
-    "2024-01-02,Keyboard,3,89.99,269.97",
-    "2024-01-02,Monitor,1,299.99,299.99",
-    "2024-01-03,Laptop,1,999.99,999.99",
-    "2024-01-03,Mouse,2,29.99,59.98",
+    "2024-03-04,Kettle,3,24.51,73.53",
+    "2024-03-05,Lamp,4,12.25,49.00",
+    "2024-03-05,Rug,2,80.13,160.26",
+    "2024-03-05,Kettle,6,24.51,147.06",
+    "2024-03-06,Chair,1,45.75,45.75",
+    "2024-03-06,Lamp,1,12.25,12.25",
 ]
 
 
@@ -26,13 +26,13 @@ def as_dict(df, key, value):
 def test_sample_reports(spark):
     lines = make_lines(spark, SAMPLE)
     assert as_dict(sales.sales_by_product(lines), "product", "total_sales") == {
-        "Laptop": 2999.97, "Monitor": 299.99, "Keyboard": 269.97, "Mouse": 209.93,
+        "Kettle": 220.59, "Rug": 160.26, "Lamp": 61.25, "Chair": 45.75,
     }
     assert as_dict(sales.sales_quantity_by_product(lines), "product", "total_quantity") == {
-        "Mouse": 7, "Laptop": 3, "Keyboard": 3, "Monitor": 1,
+        "Kettle": 9, "Lamp": 5, "Rug": 2, "Chair": 1,
     }
     assert as_dict(sales.sales_by_day(lines), "date", "total_sales") == {
-        "2024-01-01": 2149.93, "2024-01-02": 569.96, "2024-01-03": 1059.97,
+        "2024-03-04": 73.53, "2024-03-05": 356.32, "2024-03-06": 58.0,
     }
 
 
@@ -79,22 +79,22 @@ def test_exact_money_sums(spark):
 
 
 def test_report_lines_format(spark):
-    lines = make_lines(spark, SAMPLE + ["2024-01-04,Mouse,1,0.005,0.01"])
+    lines = make_lines(spark, SAMPLE + ["2024-03-07,Lamp,1,0.005,0.01"])
     got = {(r["report"], r["key"]): r["line"] for r in sales.sales_report_lines(lines).collect()}
-    assert got[("revenue_by_product", "Laptop")] == "Laptop: $2999.97"
-    assert got[("units_by_product", "Mouse")] == "Mouse: 8 units"
-    assert got[("revenue_by_day", "2024-01-03")] == "2024-01-03: $1059.97"
-    assert got[("revenue_by_day", "2024-01-04")] == "2024-01-04: $0.01"
+    assert got[("revenue_by_product", "Kettle")] == "Kettle: $220.59"
+    assert got[("units_by_product", "Lamp")] == "Lamp: 6 units"
+    assert got[("revenue_by_day", "2024-03-05")] == "2024-03-05: $356.32"
+    assert got[("revenue_by_day", "2024-03-07")] == "2024-03-07: $0.01"
     assert len(got) == 4 + 4 + 4
 
 
 def test_top_products_and_running_revenue(spark):
-    lines = make_lines(spark, SAMPLE + ["2024-01-04,Aaa,1,2999.97,2999.97"])
+    lines = make_lines(spark, SAMPLE + ["2024-03-07,Aaa,1,220.59,220.59"])
     top = [(r["rank"], r["product"], r["total_sales"]) for r in sales.sales_top_products(lines).collect()]
-    assert top == [(1, "Aaa", 2999.97), (2, "Laptop", 2999.97)]
+    assert top == [(1, "Aaa", 220.59), (2, "Kettle", 220.59)]
     running = [(r["date"], r["running_sales"]) for r in sales.sales_running_revenue(lines).collect()]
-    assert running == [("2024-01-01", 2149.93), ("2024-01-02", 2719.89), ("2024-01-03", 3779.86),
-                       ("2024-01-04", 6779.83)]
+    assert running == [("2024-03-04", 73.53), ("2024-03-05", 429.85), ("2024-03-06", 487.85),
+                       ("2024-03-07", 708.44)]
 
 
 def test_amount_mismatch(spark):
@@ -119,7 +119,7 @@ def test_whole_job_over_text_files(spark, scratch_dir):
     assert report.count() == 11
     written = spark.read.text(os.path.join(out, "reports")).where(F.col("report") == "revenue_by_product")
     assert sorted(r["value"] for r in written.collect()) == [
-        "Keyboard: $269.97", "Laptop: $2999.97", "Monitor: $299.99", "Mouse: $209.93",
+        "Chair: $45.75", "Kettle: $220.59", "Lamp: $61.25", "Rug: $160.26",
     ]
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
     assert [(r["line_no"], r["reason"]) for r in rejects] == [(5, "short")]

@@ -149,3 +149,25 @@ def test_failed_batch_is_replayed_after_restart(spark, scratch_dir):
     run_with_restarts(lambda: [start_foreach_batch(stream.select("msg_id", "value"), flaky, checkpoint_of(scratch_dir, "q"))])
     rows = spark.read.parquet(out).collect()
     assert sorted((r["msg_id"], r["batch_id"]) for r in rows) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_windows_are_complete_and_late_rows_dropped(spark, scratch_dir):
+    landing, run_dir = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "run")
+    drop_wave(spark, landing, [(1, "IT", "2024-05-01"), (2, "IT", "2024-05-01"), (3, "Net", "2024-05-20")], 0)
+    live_incidents.run_windowed_by_service_day(spark, landing, run_dir)
+    # Within the bound of 30 days, at the newest day, and far behind it.
+    drop_wave(spark, landing, [(4, "IT", "2024-05-01"), (5, "Net", "2024-05-21"), (6, "IT", "2023-01-01")], 1)
+    got = live_incidents.run_windowed_by_service_day(spark, landing, run_dir).collect()
+    assert sorted((r["service"], str(r["day"]), r["count"]) for r in got) == [
+        ("IT", "2024-05-01", 3), ("Net", "2024-05-20", 1), ("Net", "2024-05-21", 1),
+    ]
+
+
+def test_user_windows_hold_every_timed_alert(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "tx")
+    values = [
+        json.dumps({"userId": f"u{i % 3}", "amount": 20000 + i, "timestamp": f"2024-01-01T{i:02d}:30:00Z"}) for i in range(24)
+    ]
+    write_topic_file(spark, source, values, 0)
+    got = live_fraud.run_user_window_alerts(spark, source, os.path.join(scratch_dir, "run")).collect()
+    assert len(got) == 24 and sum(r["alerts"] for r in got) == 24
