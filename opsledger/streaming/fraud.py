@@ -11,6 +11,10 @@ output exactly-once, so a rerun over the same input adds nothing.
 An alert record keeps the coordinates (ts, partition, offset) of the
 transaction it came from; the store keeps them beside each point and the
 reader lets the last write win per (user, millisecond) in that order.
+
+The ``run_*`` functions read the record files under ``source_path``, or a Kafka topic
+if given ``bootstrap_servers`` and ``topic``; further keyword arguments are the other
+options of ``opsledger.sources.topics.read_topic_stream``.
 """
 
 from __future__ import annotations
@@ -107,38 +111,28 @@ def read_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
 
 
 def run_detect(
-    spark: SparkSession, source_path: str, run_dir: str, *, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW,
+    spark: SparkSession, source_path: str | None, run_dir: str, *, trigger: Trigger = AVAILABLE_NOW, **source_options,
 ) -> DataFrame:
     """Stage one alone; returns the published alerts."""
-    source = read_topic_stream(
-        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
-        min_partitions=min_partitions,
-    )
+    source = read_topic_stream(spark, path=source_path, **source_options)
     run_with_restarts(lambda: start_detect(spark, source, run_dir, trigger=trigger))
     return read_alerts(spark, run_dir)
 
 
 def run_store(
-    spark: SparkSession, source_path: str, run_dir: str, now: dt.datetime | None = None, *,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW,
+    spark: SparkSession, source_path: str | None, run_dir: str, now: dt.datetime | None = None, *,
+    trigger: Trigger = AVAILABLE_NOW, **source_options,
 ) -> DataFrame:
     """Store every decodable message of a topic as a point; returns the current points."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    source = read_topic_stream(
-        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
-        min_partitions=min_partitions,
-    )
+    source = read_topic_stream(spark, path=source_path, **source_options)
     run_with_restarts(lambda: [start_store(spark, source, run_dir, now, trigger=trigger)])
     return read_store(spark, run_dir)
 
 
 def run_detect_and_store(
-    spark: SparkSession, source_path: str, run_dir: str, now: dt.datetime | None = None, *,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW,
+    spark: SparkSession, source_path: str | None, run_dir: str, now: dt.datetime | None = None, *,
+    trigger: Trigger = AVAILABLE_NOW, **source_options,
 ) -> DataFrame:
     """Both stages, chained through the alert topic; returns the stored points.
 
@@ -147,10 +141,7 @@ def run_detect_and_store(
     side by side.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
-    source = read_topic_stream(
-        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
-        min_partitions=min_partitions,
-    )
+    source = read_topic_stream(spark, path=source_path, **source_options)
     alert_topic = topic_path(run_dir, ALERT_TOPIC)
     ensure_folder(spark, alert_topic)
     alerts = read_topic_stream(spark, path=alert_topic)
@@ -189,16 +180,11 @@ def user_window_alerts(
 
 
 def run_user_window_alerts(
-    spark: SparkSession, source_path: str, run_dir: str, *, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW, window: str = "1 hour",
-    lateness: str = "1 day",
+    spark: SparkSession, source_path: str | None, run_dir: str, *, trigger: Trigger = AVAILABLE_NOW,
+    window: str = "1 hour", lateness: str = "1 day", **source_options,
 ) -> DataFrame:
     """Per-user alert windows, those that may still get alerts included; each batch writes the ones it changed."""
-    source = read_topic_stream(
-        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
-        min_partitions=min_partitions,
-    )
+    source = read_topic_stream(spark, path=source_path, **source_options)
     result = user_window_alerts(source, window, lateness)
     path = posixpath.join(run_dir, "out", "user_windows")
     sinks.init_batches(spark, path, result.schema)

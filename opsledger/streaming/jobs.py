@@ -20,10 +20,6 @@ def _glob(table: str) -> str:
     return f"{table}.parquet"
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def collapse_whitespace(value: Column) -> Column:
     """Example one-to-one transform: trim and collapse runs of white space."""
     return F.regexp_replace(F.trim(value), r"\s+", " ")
@@ -32,21 +28,21 @@ def collapse_whitespace(value: Column) -> Column:
 def stream_uppercase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_uppercase")
     return topics.run_uppercase(
-        spark, tables_dir, run_dir, file_glob=_glob("text_messages"), min_partitions=_cores(spark),
+        spark, tables_dir, run_dir, file_glob=_glob("text_messages"),
     )
 
 
 def stream_message_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_message_transform")
     return topics.run_message_transform(
-        spark, tables_dir, run_dir, collapse_whitespace, file_glob=_glob("text_messages"), min_partitions=_cores(spark)
+        spark, tables_dir, run_dir, collapse_whitespace, file_glob=_glob("text_messages")
     )
 
 
 def stream_hot_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_hot_weather")
     return topics.run_hot_weather(
-        spark, tables_dir, run_dir, file_glob=_glob("weather_messages"), min_partitions=_cores(spark),
+        spark, tables_dir, run_dir, file_glob=_glob("weather_messages"),
     )
 
 
@@ -67,7 +63,7 @@ def stream_weather_hourly_max_job(spark: SparkSession, tables_dir: str) -> DataF
 def stream_fraud_detect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_fraud_detect")
     return fraud.run_detect(
-        spark, tables_dir, run_dir, file_glob=_glob("transaction_messages"), min_partitions=_cores(spark),
+        spark, tables_dir, run_dir, file_glob=_glob("transaction_messages"),
     )
 
 
@@ -75,7 +71,7 @@ def stream_fraud_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_fraud_store")
     now = dt.datetime.now(dt.timezone.utc)
     return fraud.run_store(
-        spark, tables_dir, run_dir, now, file_glob=_glob("transaction_messages"), min_partitions=_cores(spark),
+        spark, tables_dir, run_dir, now, file_glob=_glob("transaction_messages"),
     )
 
 
@@ -83,12 +79,12 @@ def fraud_detect_and_store_job(spark: SparkSession, tables_dir: str) -> DataFram
     run_dir = new_run_dir(spark, "fraud_detect_and_store")
     now = dt.datetime.now(dt.timezone.utc)
     return fraud.run_detect_and_store(
-        spark, tables_dir, run_dir, now, file_glob=_glob("transaction_messages"), min_partitions=_cores(spark),
+        spark, tables_dir, run_dir, now, file_glob=_glob("transaction_messages"),
     )
 
 
 def stream_fraud_user_window_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_fraud_user_window_alerts")
     return fraud.run_user_window_alerts(
-        spark, tables_dir, run_dir, file_glob=_glob("transaction_messages"), min_partitions=_cores(spark),
+        spark, tables_dir, run_dir, file_glob=_glob("transaction_messages"),
     )

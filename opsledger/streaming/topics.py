@@ -5,6 +5,10 @@ Each job reads a topic as a stream, applies the batch transform from
 the output is a Parquet file sink whose metadata log makes it exactly-once;
 with Kafka it is the Kafka sink (at-least-once). A second query on the same
 source writes the quarantine where a job sets records aside.
+
+The ``run_*`` functions read the record files under ``source_path``, or a Kafka topic
+if given ``bootstrap_servers`` and ``topic``. These and further keyword arguments are
+the options of ``opsledger.sources.topics.read_topic_stream``.
 """
 
 from __future__ import annotations
@@ -65,52 +69,40 @@ def read_published(spark: SparkSession, run_dir: str, name: str, schema) -> Data
     return spark.read.schema(schema).parquet(topic_path(run_dir, name))
 
 
-def _source(
-    spark: SparkSession, source_path: str, file_glob: str | None, max_files: int | None, min_partitions: int | None
-) -> DataFrame:
-    return read_topic_stream(
-        spark, path=source_path, file_glob=file_glob, max_files_per_trigger=max_files, min_partitions=min_partitions
-    )
-
-
 def run_message_transform(
     spark: SparkSession,
-    source_path: str,
+    source_path: str | None,
     run_dir: str,
     fn: Callable[[Column], Column],
     *,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    **source_options,
 ) -> DataFrame:
     """Publish ``fn(value)`` for every message of a topic; returns what was published."""
-    out = message_plans.transform_messages(_source(spark, source_path, file_glob, max_files_per_trigger, min_partitions), fn)
+    out = message_plans.transform_messages(read_topic_stream(spark, path=source_path, **source_options), fn)
     run_with_restarts(lambda: [start_topic_sink(out, run_dir, "output", trigger=trigger)])
     return read_published(spark, run_dir, "output", out.schema)
 
 
-def run_uppercase(spark: SparkSession, source_path: str, run_dir: str, **kw) -> DataFrame:
+def run_uppercase(spark: SparkSession, source_path: str | None, run_dir: str, **kw) -> DataFrame:
     """Every text message upper-cased with the full Unicode mapping."""
     return run_message_transform(spark, source_path, run_dir, message_plans.upper_full, **kw)
 
 
 def run_hot_weather(
     spark: SparkSession,
-    source_path: str,
+    source_path: str | None,
     run_dir: str,
     *,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    **source_options,
 ) -> DataFrame:
     """Hot readings in Fahrenheit to the output topic, rejects to a quarantine.
 
     Two queries share the source, each with its own checkpoint; returns the
     published readings.
     """
-    source = _source(spark, source_path, file_glob, max_files_per_trigger, min_partitions)
+    source = read_topic_stream(spark, path=source_path, **source_options)
     hot = weather_plans.hot_weather(source)
     rejects = weather_plans.weather_rejects(source)
     run_with_restarts(
@@ -124,20 +116,18 @@ def run_hot_weather(
 
 def run_station_averages(
     spark: SparkSession,
-    source_path: str,
+    source_path: str | None,
     run_dir: str,
     *,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    **source_options,
 ) -> DataFrame:
     """Running per-station averages; each batch publishes the stations it changed.
 
     The upsert log under ``<run_dir>/topics/station_averages`` is the output
     topic; the current averages are each station's newest row in it.
     """
-    source = _source(spark, source_path, file_glob, max_files_per_trigger, min_partitions)
+    source = read_topic_stream(spark, path=source_path, **source_options)
     averages = weather_plans.station_averages(source)
     path = topic_path(run_dir, "station_averages")
     sinks.init_batches(spark, path, averages.schema)
@@ -154,13 +144,11 @@ def run_station_averages(
 
 def run_weather_hourly_max(
     spark: SparkSession,
-    source_path: str,
+    source_path: str | None,
     run_dir: str,
     *,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    **source_options,
 ) -> DataFrame:
     """Per-station hourly readings, maximum and mean, no reading dropped as late.
 
@@ -169,7 +157,7 @@ def run_weather_hourly_max(
     its own partial aggregates (count, maximum, sum) and the current result
     merges them; the stream itself holds no state.
     """
-    source = _source(spark, source_path, file_glob, max_files_per_trigger, min_partitions)
+    source = read_topic_stream(spark, path=source_path, **source_options)
     finite = weather_plans.finite_readings(source, columns=["station", "ts", "celsius"])
     path = posixpath.join(run_dir, "out", "hourly_partials")
     sinks.init_batches(spark, path, weather_plans.hourly_partials(finite).schema)

@@ -171,3 +171,21 @@ def test_user_windows_hold_every_timed_alert(spark, scratch_dir):
     write_topic_file(spark, source, values, 0)
     got = live_fraud.run_user_window_alerts(spark, source, os.path.join(scratch_dir, "run")).collect()
     assert len(got) == 24 and sum(r["alerts"] for r in got) == 24
+
+
+@pytest.mark.parametrize("module,run", [
+    (topics, topics.run_uppercase), (topics, topics.run_hot_weather), (topics, topics.run_station_averages),
+    (topics, topics.run_weather_hourly_max), (live_fraud, live_fraud.run_detect), (live_fraud, live_fraud.run_store),
+    (live_fraud, live_fraud.run_detect_and_store), (live_fraud, live_fraud.run_user_window_alerts),
+])
+def test_jobs_pass_kafka_options_to_the_source(spark, scratch_dir, monkeypatch, module, run):
+    class Opened(Exception):
+        pass
+
+    def stand_in(_, **options):
+        assert options == {"path": None, "bootstrap_servers": "broker:9092", "topic": "in", "min_partitions": 64}
+        raise Opened
+
+    monkeypatch.setattr(module, "read_topic_stream", stand_in)
+    with pytest.raises(Opened):
+        run(spark, None, scratch_dir, bootstrap_servers="broker:9092", topic="in", min_partitions=64)
