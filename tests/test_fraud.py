@@ -168,3 +168,9 @@ def test_outliers_of_a_user_spread_over_many_keys(spark):
     values = [f'{{"userId": "u", "amount": {a}}}' for a in [10, 11] * 50 + [500]]
     rows = fraud.fraud_user_amount_outliers(make_messages(spark, values)).collect()
     assert [(r["msg_id"], r["amount"]) for r in rows] == [(100, 500.0)]
+
+
+def test_estimated_users_are_close(spark):
+    values = [f'{{"userId": "u{i % 3000}", "amount": 20000}}' for i in range(6000)]
+    (row,) = fraud.fraud_daily_users_approx(make_messages(spark, values)).collect()
+    assert row["alerts"] == 6000 and abs(row["users"] - 3000) <= 0.15 * 3000

@@ -134,3 +134,9 @@ def test_ingest_writes_typed_table_and_rejects(spark, scratch_dir):
     assert odd["unit_price"] is None and odd["total_amount"] == 2.5
     rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects")).collect()
     assert [(r["line_no"], r["reason"]) for r in rejects] == [(8, "bad_quantity")]
+
+
+def test_estimated_products_are_close(spark):
+    lines = make_lines(spark, [f"2024-03-04,P{i % 2000},1,1.00,1.00" for i in range(4000)])
+    (row,) = sales.sales_products_per_day_approx(lines).collect()
+    assert abs(row["products"] - 2000) <= 0.15 * 2000
