@@ -6,6 +6,10 @@
 3. Within a family, a tree holds the numbers of n-grams per group as points. The sum of
    the smaller numbers bounds the overlap from above, for single documents as for whole
    branches, and the pairs that survive are verified on the full sets.
+
+A large family is dealt to several tasks, twice and at random, so that its similar
+members find together at a cost in proportion to their number. Only members that are
+still apart from most of their family are then compared with all of it.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.llm.components import connected_components
@@ -27,8 +31,8 @@ from opsledger.llm.text_blocks import SpanHasher, TextBlock, mix, space_separate
 GROUPS = 40
 COORDINATES = 128
 BRANCH = 64
-# N-grams of the documents that one task compares with as many others.
-COMPARED_AT_ONCE = 2_000_000
+# N-grams of the documents that one task compares with each other, about.
+COMPARED_AT_ONCE = 500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -115,16 +119,22 @@ def group_counts(sets: Sets) -> np.ndarray:
     return np.bincount(cells, minlength=len(sizes) * COORDINATES).reshape(-1, COORDINATES).astype(np.int32)
 
 
-def close_points(points: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_points(
+    points: np.ndarray, threshold: float, place: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows whose counts allow a similarity of ``threshold``, closest first within each part.
 
-    Points of similar size share a branch, which has the largest count of each
+    Rows with the same ``place`` are connected already and left out as pairs; the
+    caller may connect more of them along the way.
+
+    Points of similar size, and those of the largest place, share branches. A branch has the largest count of each
     coordinate as its corner. The sum of the smaller coordinates of two corners
     bounds the overlap of all pairs below them.
     """
     share = threshold / (1 + threshold)
     sizes = points.sum(1)
-    order = np.lexsort((points.argmax(1), sizes))
+    places, members = np.unique(place, return_counts=True)
+    order = np.lexsort((points.argmax(1), sizes, place == places[members.argmax()]))
     branches = [order[i : i + BRANCH] for i in range(0, len(order), BRANCH)]
     corners = np.array([points[branch].max(0) for branch in branches])
     least = np.array([sizes[branch].min() for branch in branches])
@@ -132,19 +142,25 @@ def close_points(points: np.ndarray, threshold: float) -> Iterator[tuple[np.ndar
         overlaps = np.minimum(corners[number], corners[number:]).sum(1)
         for other in np.flatnonzero(overlaps >= share * (least[number] + least[number:]) - 1e-6) + number:
             their = branches[other]
+            if (place[own] == place[own[0]]).all() and (place[their] == place[own[0]]).all():
+                continue
             overlap = np.minimum(points[own][:, None], points[their]).sum(2)
-            i, j = np.nonzero(overlap >= share * (sizes[own][:, None] + sizes[their]) - 1e-6)
+            possible = overlap >= share * (sizes[own][:, None] + sizes[their]) - 1e-6
+            i, j = np.nonzero(possible & (place[own][:, None] != place[their]))
             if other == number:
                 i, j = i[i < j], j[i < j]
             nearest = np.argsort(-overlap[i, j] / (sizes[own[i]] + sizes[their[j]]), kind="stable")
             yield own[i[nearest]], their[j[nearest]]
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets: enough of them to connect all that any links connect."""
+def similar_pairs(sets: list[np.ndarray], percent: int, place: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets: enough of them to connect all that any links connect.
+
+    Sets with the same number in ``place`` are connected already.
+    """
     points = group_counts(Sets(np.concatenate(sets).view(np.uint64), np.cumsum([0, *map(len, sets)])))
-    place, links = np.arange(len(sets)), []
-    for first, second in close_points(points, percent / 100):
+    place, links = place.copy(), []
+    for first, second in close_points(points, percent / 100, place):
         while len(first):
             apart = place[first] != place[second]
             first, second = first[apart], second[apart]
@@ -193,18 +209,55 @@ def _summaries(documents: DataFrame, words: int, threshold: float) -> DataFrame:
     return _texts(documents).mapInArrow(summarise, f"{schema}, signatures array<bigint>")
 
 
-def _blocks_of(families: DataFrame) -> DataFrame:
-    """``families`` with ``blocks``, the number of parts to cut each ``family`` into, so that memory stays bounded."""
-    blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / COMPARED_AT_ONCE).alias("blocks"))
-    return families.drop("n_shingles").join(stage(blocks, "jaccard_join"), "family")
+def _part(parts: str, deal: int = 0) -> Column:
+    """Which of ``parts`` parts of its family a node is dealt to; each ``deal`` is independent of the others."""
+    return F.pmod(F.xxhash64("node", F.lit(deal)), F.col(parts))
+
+
+def _parts_of(members: DataFrame) -> DataFrame:
+    """``members`` with ``parts``, the number of tasks that each ``family`` needs for its n-grams."""
+    parts = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / COMPARED_AT_ONCE).alias("parts"))
+    return members.join(stage(parts, "jaccard_join"), "family")
+
+
+def _dealt_twice(members: DataFrame) -> DataFrame:
+    """``tasks`` of each node: one in each of two random divisions of its family, or the only one."""
+    twice = F.array(_part("parts"), F.col("parts") + _part("parts", 1))
+    only = F.array(F.lit(0).cast("bigint"))
+    return members.select("*", F.col("node").alias("component"), F.when(F.col("parts") > 1, twice).otherwise(only).alias("tasks"))
+
+
+def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The divided families whose nodes are not all connected, with ``tasks`` in which the missing pairs meet.
+
+    The largest component of a family need not be compared with itself, so each
+    of the other nodes meets every node of the family, and no more pairs meet.
+    """
+    divided = members.where("parts > 1").join(found, "node", "left")
+    divided = divided.withColumn("component", F.coalesce("component", "node"))
+    sizes = divided.groupBy("family", "component").agg(F.sum("n_shingles").alias("size"))
+    rest = sizes.groupBy("family").agg(
+        F.max_by("component", "size").alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / COMPARED_AT_ONCE).alias("rest_parts"),
+    )
+    placed = divided.join(stage(rest.where("rest_parts > 0"), "jaccard_join"), "family")
+
+    def numbers(parts: str) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1)
+
+    as_any = F.transform(numbers("rest_parts"), lambda part: part * F.col("parts") + _part("parts"))
+    as_rest = F.transform(numbers("parts"), lambda part: _part("rest_parts", 2) * F.col("parts") + part)
+    tasks = F.when(F.col("component") == F.col("largest"), as_any).otherwise(F.array_union(as_any, as_rest))
+    return placed.withColumn("tasks", tasks)
 
 
-def _sets_of(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``family``, ``blocks``, ``node`` and its full ``set``, read again from one document of each node.
+def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between similar nodes that share a ``family`` and one of its ``tasks``.
 
-    A document row that is repeated gives a repeated node.
+    The full sets are read again from one document of each node. Nodes of one
+    ``component`` are connected already and get no more links.
     """
-    kept = ["family", "blocks", "node"]
+    kept = ["family", "node", "component", "tasks"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_spans = SpanHasher()
@@ -215,27 +268,19 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                 places = [batch.column(i).slice(block.first, len(column)) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*places, column], [*kept, "set"])
 
-    texts = _texts(documents).join(nodes.hint("merge"), ["doc_id", "text_hash"])
-    return texts.select(*kept, "text").mapInArrow(read, "family bigint, blocks bigint, node bigint, set array<bigint>")
-
-
-def _links_within(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the similar ones of ``node`` and ``set`` in each ``family``.
-
-    Every pair of a family's blocks is the work of one task.
-    """
-
     def search(rows: pd.DataFrame) -> pd.DataFrame:
+        # A document row that is repeated gives a repeated node.
         rows = rows.drop_duplicates("node").sort_values("node")
         node = rows["node"].to_numpy()
-        links = np.array(similar_pairs(rows["set"].tolist(), percent), np.int64).reshape(-1, 2)
+        links = similar_pairs(rows["set"].tolist(), percent, rows["component"].to_numpy())
+        links = np.array(links, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": node[links[:, 0]], "b": node[links[:, 1]]})
 
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    dealt = sets.select("family", "node", "set", own.alias("own"), other)
-    key = ["family", F.least("own", "other"), F.greatest("own", "other")]
-    return dealt.groupBy(*key).applyInPandas(search, "a bigint, b bigint")
+    texts = _texts(documents).join(nodes.select("doc_id", "text_hash", *kept).hint("merge"), ["doc_id", "text_hash"])
+    schema = "family bigint, node bigint, component bigint, tasks array<bigint>, set array<bigint>"
+    sets = texts.select(*kept, "text").mapInArrow(read, schema)
+    dealt = sets.select("family", "node", "component", "set", F.explode("tasks").alias("task"))
+    return dealt.groupBy("family", "task").applyInPandas(search, "a bigint, b bigint")
 
 
 def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -268,8 +313,13 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     families = connected_components(sharing.select(F.col("node").alias("a"), "b").where("a > b").distinct())
     families = stage(families.withColumnRenamed("component", "family"), "jaccard_join")
     members = families.join(classes.select("node", "doc_id", "text_hash", "n_shingles"), "node")
-    sets = _sets_of(documents, stage(_blocks_of(members), "jaccard_join"), words)
-    found = connected_components(stage(_links_within(sets, percent), "jaccard_join"))
+    members = stage(_parts_of(members), "jaccard_join")
+    links = stage(_links(documents, _dealt_twice(members), words, percent), "jaccard_join")
+    found = connected_components(links)
+    apart = stage(_still_apart(members, found), "jaccard_join")
+    if not apart.isEmpty():
+        more = stage(_links(documents, apart, words, percent), "jaccard_join")
+        found = connected_components(links.union(more))
 
     located = classes.select("d1", "d2", "doc_id", "node").join(found, "node", "left")
     located = located.withColumn("component", F.coalesce("component", "node"))

@@ -13,11 +13,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from opsledger.llm import language, quality
+from opsledger.llm import jaccard_join, language, quality
 from opsledger.llm.components import connected_components
 from opsledger.llm.decontamination import edit_distance_within, find_leaks
 from opsledger.llm.exact_dedup import DigestIndex
-from opsledger.llm.jaccard_join import link_similar
+from opsledger.llm.jaccard_join import link_similar, similar_pairs
 from opsledger.llm.line_templates import drop_recurring_lines
 from opsledger.llm.packing import pack
 from opsledger.llm.sharding import balanced_shards, difference
@@ -134,7 +134,9 @@ def test_a_damaged_archive_is_refused():
         list(read_archive(io.BytesIO(b"\0" * 20)))
 
 
-def test_similar_documents_match_brute_force(spark, odd, empty):
+@pytest.mark.parametrize("compared_at_once", [500_000, 400])
+def test_similar_documents_match_brute_force(spark, odd, empty, monkeypatch, compared_at_once):
+    monkeypatch.setattr(jaccard_join, "COMPARED_AT_ONCE", compared_at_once)
     texts = [sentence(i // 6, 40 + i // 6 * 7).split() for i in range(60)]
     for i, words in enumerate(texts):
         words[-(i % 6) :] = ["changed"] * (i % 6)
@@ -156,6 +158,23 @@ def test_similar_documents_match_brute_force(spark, odd, empty):
     assert link_similar(odd).count() == len(ODD) and link_similar(empty).count() == 0
 
 
+def test_large_families_are_joined_across_tasks(spark, monkeypatch):
+    base = sentence(1, 120).split()
+    # Each text is close to the next one only, but for some that are close to none.
+    rows = [(i, " ".join(base[3 * i % 60 :] + [f"end{j}" for j in range(3 * i % 60)])) for i in range(20)]
+    rows += [(100 + i, " ".join(base[:60] + [f"own{i}-{j}" for j in range(60)])) for i in range(10)]
+    whole = {tuple(r) for r in link_similar(spark.createDataFrame(rows, SCHEMA), words=4, percent=80).collect()}
+    monkeypatch.setattr(jaccard_join, "COMPARED_AT_ONCE", 300)
+    divided = {tuple(r) for r in link_similar(spark.createDataFrame(rows, SCHEMA), words=4, percent=80).collect()}
+    assert divided == whole and {r[2] for r in whole} == {0, *range(100, 110)}
+
+
+def test_connected_sets_are_not_compared_again():
+    sets = [np.arange(start, start + 100) for start in (0, 1, 2, 500, 501)]
+    assert len(similar_pairs(sets, 80, np.arange(5))) == 3
+    assert similar_pairs(sets, 80, np.array([7, 7, 7, 2, 2])) == []
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
