@@ -169,10 +169,9 @@ def test_large_families_are_joined_across_tasks(spark, monkeypatch):
     assert divided == whole and {r[2] for r in whole} == {0, *range(100, 110)}
 
 
-def test_connected_sets_are_not_compared_again():
-    sets = [np.arange(start, start + 100) for start in (0, 1, 2, 500, 501)]
-    assert len(similar_pairs(sets, 80, np.arange(5))) == 3
-    assert similar_pairs(sets, 80, np.array([7, 7, 7, 2, 2])) == []
+def test_similar_sets_get_as_many_links_as_connect_them():
+    sets = [np.arange(start, start + 100) for start in (0, 1, 2, 500, 501)] + [np.arange(3, 103)] * 200
+    assert len(similar_pairs(sets, 80)) == len(sets) - 2
 
 
 def test_components_of_a_long_path_and_a_star(spark):
