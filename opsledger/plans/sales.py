@@ -23,7 +23,7 @@ from opsledger.operators.ranking import top_k
 from opsledger.operators.running import running_sum
 from opsledger.session import new_run_dir
 from opsledger.sources.tables import read_table
-from opsledger.sources.text import read_lines_with_position
+from opsledger.sources.text import read_lines, read_lines_with_position
 
 HEADER_PREFIX = "date"
 MIN_FIELDS = 5
@@ -43,7 +43,7 @@ def drop_headers(lines: DataFrame) -> DataFrame:
 def _typed(lines: DataFrame) -> DataFrame:
     """Lines with typed fields and a ``reason`` (null when valid); the split
     is computed once and the fields are read from it."""
-    position = ["line_id", "source_file", "line_no", "value"]
+    position = [c for c in ("line_id", "source_file", "line_no", "value") if c in lines.columns]
     split = lines.select(*position, split_fields(F.col("value")).alias("_parts"))
     parts = F.col("_parts")
     typed = split.select(
@@ -66,7 +66,7 @@ def _typed(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Header-free lines with typed fields and a ``reason`` (null when valid).
 
-    Input columns: ``line_id, source_file, line_no, value``.
+    Input columns: ``value`` and, where they are known, ``line_id, source_file, line_no``.
     """
     return _typed(drop_headers(lines))
 
@@ -252,11 +252,12 @@ def run_sales_report(spark: SparkSession, input_path: str, output_dir: str) -> D
 
     Reads the files as text lines, drops header lines, writes malformed lines
     to ``output_dir/rejects`` and the three reports as text under
-    ``output_dir/reports``. Returns the report lines.
+    ``output_dir/reports``. Returns the report lines. Only the malformed lines
+    need their line numbers; the reports read large files in parts.
     """
-    lines = read_lines_with_position(spark, input_path)
-    sales_line_rejects(lines).write.mode("errorifexists").parquet(posixpath.join(output_dir, "rejects"))
-    report = sales_report_lines(lines)
+    rejects = sales_line_rejects(read_lines_with_position(spark, input_path))
+    rejects.write.mode("errorifexists").parquet(posixpath.join(output_dir, "rejects"))
+    report = sales_report_lines(read_lines(spark, input_path))
     write_report_lines(report, posixpath.join(output_dir, "reports"))
     return report
 

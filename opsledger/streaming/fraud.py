@@ -71,8 +71,8 @@ def store_path(run_dir: str) -> str:
     return posixpath.join(run_dir, "store")
 
 
-# Writers per (measurement, day) in one micro-batch: the current day receives
-# nearly every point of a live batch, so it is split rather than sent to one task.
+# Writers per (measurement, day) in one micro-batch, unless a caller gives another number: the
+# current day receives nearly every point of a live batch, so it is split rather than sent to one task.
 WRITERS_PER_DAY = 4
 
 
@@ -84,15 +84,17 @@ def start_store(
     *,
     trigger: Trigger = AVAILABLE_NOW,
     name: str = "store",
+    writers_per_day: int = WRITERS_PER_DAY,
 ):
     """Start a store query: payloads to points, partitioned by measurement and day.
 
     Points are routed by (measurement, day, salt) before the sink, so each day
-    is written by at most ``WRITERS_PER_DAY`` tasks: few files per day, and no
-    single task writing a whole batch of the current day.
+    is written by at most ``writers_per_day`` tasks: few files per day, and no
+    single task writing a whole batch of the current day. Raise it with the rate
+    of the topic.
     """
     points = alert_plans.to_points(messages, now)
-    salt = F.pmod(F.xxhash64("user_id", "time"), F.lit(WRITERS_PER_DAY))
+    salt = F.pmod(F.xxhash64("user_id", "time"), F.lit(writers_per_day))
     points = points.repartition("measurement", "day", salt)
     return start_file_sink(
         points, store_path(run_dir), checkpoint_of(run_dir, name), partition_by=("measurement", "day"), trigger=trigger
@@ -121,18 +123,18 @@ def run_detect(
 
 def run_store(
     spark: SparkSession, source_path: str | None, run_dir: str, now: dt.datetime | None = None, *,
-    trigger: Trigger = AVAILABLE_NOW, **source_options,
+    trigger: Trigger = AVAILABLE_NOW, writers_per_day: int = WRITERS_PER_DAY, **source_options,
 ) -> DataFrame:
     """Store every decodable message of a topic as a point; returns the current points."""
     now = now or dt.datetime.now(dt.timezone.utc)
     source = read_topic_stream(spark, path=source_path, **source_options)
-    run_with_restarts(lambda: [start_store(spark, source, run_dir, now, trigger=trigger)])
+    run_with_restarts(lambda: [start_store(spark, source, run_dir, now, trigger=trigger, writers_per_day=writers_per_day)])
     return read_store(spark, run_dir)
 
 
 def run_detect_and_store(
     spark: SparkSession, source_path: str | None, run_dir: str, now: dt.datetime | None = None, *,
-    trigger: Trigger = AVAILABLE_NOW, **source_options,
+    trigger: Trigger = AVAILABLE_NOW, writers_per_day: int = WRITERS_PER_DAY, **source_options,
 ) -> DataFrame:
     """Both stages, chained through the alert topic; returns the stored points.
 
@@ -145,16 +147,17 @@ def run_detect_and_store(
     alert_topic = topic_path(run_dir, ALERT_TOPIC)
     ensure_folder(spark, alert_topic)
     alerts = read_topic_stream(spark, path=alert_topic)
+
+    def store():
+        return start_store(
+            spark, alerts, run_dir, now, trigger=trigger, name="store_alerts", writers_per_day=writers_per_day
+        )
+
     if trigger.available_now:
         run_with_restarts(lambda: start_detect(spark, source, run_dir, trigger=trigger))
-        run_with_restarts(lambda: [start_store(spark, alerts, run_dir, now, trigger=trigger, name="store_alerts")])
+        run_with_restarts(lambda: [store()])
     else:
-        run_with_restarts(
-            lambda: [
-                *start_detect(spark, source, run_dir, trigger=trigger),
-                start_store(spark, alerts, run_dir, now, trigger=trigger, name="store_alerts"),
-            ]
-        )
+        run_with_restarts(lambda: [*start_detect(spark, source, run_dir, trigger=trigger), store()])
     return read_store(spark, run_dir)
 
 
