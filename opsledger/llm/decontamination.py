@@ -80,7 +80,11 @@ def prepare_items(ids: list[int], texts: list[str | None], similarity: float, mi
 
 
 def anchored_windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> np.ndarray:
-    """Distinct rows of (text, item, first word): where items would lie, given a run of words they share."""
+    """Distinct rows of (text, item, first word, skipped): where items would lie, given a run of words they share.
+
+    Where an item would begin before its text does, the window begins with the text,
+    and ``skipped`` words of the item have no counterpart.
+    """
     found = []
     for length, (hashes, item, position) in items.anchors.items():
         runs = _runs(words, length)
@@ -91,9 +95,10 @@ def anchored_windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> np.
         start = np.repeat(hit, count)
         text = np.searchsorted(bounds, start, "right") - 1
         within = start + length <= bounds[text + 1]
-        start = np.maximum(start - position[entry], bounds[text])
-        found.append(np.column_stack([text, item[entry], start])[within])
-    return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
+        skipped = np.maximum(bounds[text] - start + position[entry], 0)
+        start = start - position[entry] + skipped
+        found.append(np.column_stack([text, item[entry], start, skipped])[within])
+    return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 4), np.int64)
 
 
 def cgk_embed(rows: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
@@ -114,17 +119,20 @@ def cgk_embed(rows: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
 def similar_after_embedding(windows: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each row, whether window and item agree in all positions of any random sample.
 
-    ``lengths`` are those of the items. Samples come from the first that many steps,
-    which no walk spends behind the end.
+    ``lengths`` are those of the items. A walk takes about two steps a word: half of the
+    samples come from the first half of the item, where walks have parted least, the
+    others from all of it. Places behind an end agree with nothing.
     """
     alike = np.zeros(len(windows), bool)
     every = np.arange(len(windows))[:, None]
     draws = np.random.default_rng(0)
     for walk in range(WALKS):
-        same = cgk_embed(windows, lengths, walk) == cgk_embed(items, lengths, walk)
+        embedded = cgk_embed(items, lengths, walk)
+        same = (cgk_embed(windows, lengths, walk) == embedded) & (embedded != 0)
         for _ in range(SAMPLES):
-            positions = (draws.random(SAMPLED_POSITIONS) * lengths[:, None]).astype(np.int64)
-            alike |= same[every, positions].all(1)
+            for steps in (lengths, 2 * lengths):
+                positions = (draws.random(SAMPLED_POSITIONS) * steps[:, None]).astype(np.int64)
+                alike |= same[every, positions].all(1)
     return alike
 
 
@@ -181,13 +189,13 @@ def _search(documents: DataFrame, items: Items, schema: str) -> DataFrame:
                 windows = anchored_windows(words, bounds, items)
                 if not len(windows):
                     continue
-                text, item, start = windows.T
-                length = ends[item + 1] - ends[item]
+                text, item, start, skipped = windows.T
+                length = ends[item + 1] - ends[item] - skipped
                 width = int(length.max())
                 rows = _gather(words, start, np.minimum(start + length, bounds[text + 1]), width)
-                alike = similar_after_embedding(rows, _gather(flat, ends[item], ends[item + 1], width), length)
+                alike = similar_after_embedding(rows, _gather(flat, ends[item] + skipped, ends[item + 1], width), length)
                 best: dict[tuple[int, int], int] = {}
-                for row, number, first in windows[alike].tolist():
+                for row, number, first in np.unique(windows[alike, :3], axis=0).tolist():
                     edits, size = items.edits[number], len(items.words[number])
                     part = words[max(bounds[row], first - edits) : min(bounds[row + 1], first + size + edits)]
                     distance = edit_distance_within(items.words[number], part)

@@ -192,6 +192,29 @@ def test_leaks_are_found_after_edits(spark, odd, empty):
     assert edit_distance_within(np.array([1, 2, 3]), np.array([9, 1, 3, 9])) == 1
 
 
+@pytest.mark.parametrize("length", [15, 38, 56, 100])
+def test_leaks_are_found_wherever_the_edits_are(spark, length):
+    edits, half = length // 5, length // 2
+    items = [[f"w{number}x{i}" for i in range(length)] for number in range(20)]
+    rows = []
+    for number, words in enumerate(items):
+        changed = np.random.default_rng(number).choice(half, edits, replace=False)
+        crowded = ["changed" if i in changed else word for i, word in enumerate(words)]
+        evenly = ["changed" if i % 5 == 4 else word for i, word in enumerate(words)]
+        around = [f"other{i}" for i in range(30)]
+        rows += [
+            (number, words[edits:] + around),
+            (100 + number, around + words[:-edits]),
+            (200 + number, around + crowded + around),
+            (300 + number, around + evenly + around),
+            (400 + number, words[edits + 1 :] + around),
+        ]
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], SCHEMA)
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    found = {tuple(r) for r in find_leaks(documents, benchmark).collect()}
+    assert found == {(kind + number, number, edits) for kind in (0, 100, 200, 300) for number in range(20)}
+
+
 def test_shards_are_balanced_and_keep_equal_texts_together(spark, odd, empty):
     rows = [(i, sentence(i % 150, 5 + i % 90)) for i in range(300)] + ODD
     found = balanced_shards(spark.createDataFrame(rows, SCHEMA), shards=4, slices=3).toPandas()
