@@ -25,6 +25,13 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _MARK = np.zeros(256, bool)
 _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+# Rarer white space, its UTF-8 bytes as one number, and the bytes that it ends with.
+_RARE_SPACES = [
+    int.from_bytes(chr(c).encode())
+    for c in (0x0B, 0x0C, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+]
+_RARE_END = np.zeros(256, bool)
+_RARE_END[[c & 0xFF for c in _RARE_SPACES]] = True
 
 _ENCODED_AT_ONCE = 4096
 
@@ -37,6 +44,16 @@ class TokenBlock(NamedTuple):
     bounds: np.ndarray
 
 
+def _behind_rare_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Those of ``places`` that follow a character of ``_RARE_SPACES``."""
+    places = places[_RARE_END[data[places - 1]]]
+    number, found = np.zeros(len(places), np.int64), np.zeros(len(places), bool)
+    for length in (1, 2, 3):
+        number |= data[np.maximum(places - length, 0)].astype(np.int64) << 8 * (length - 1)
+        found |= np.isin(number, _RARE_SPACES)
+    return places[found]
+
+
 class WordCachingEncoder:
     """Encodes string columns to token ids, remembering the ids of each word.
 
@@ -76,27 +93,32 @@ class WordCachingEncoder:
         space = _SPACE[data]
         begins = np.zeros(len(data) + 1, bool)
         begins[1:-1] = (space[1:] & ~space[:-1]) | (_MARK[data[1:]] & _LETTER[data[:-1]])
+        begins[_behind_rare_space(data, np.flatnonzero(begins))] = False
         begins[block.bounds] = True
         begins[-1] = False
         return np.flatnonzero(begins)
 
     def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words that begin with white space, encoded as one text, and the number of ids of each."""
+        """Ids of words that begin but do not end with white space, encoded as one text, and the number of ids of each."""
         encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
         begins = np.cumsum([0, *map(len, words)])[1:]
         owner = np.searchsorted(begins, [first for first, _ in encoding.offsets], "right")
         return np.array(encoding.ids, np.uint32), np.bincount(owner, minlength=len(words))
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        raw, spaced = data.tobytes(), _SPACE[data[starts]]
-        order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
-        words = [raw[a:b].decode() for a, b in zip(starts[order].tolist(), ends[order].tolist(), strict=True)]
+        raw = data.tobytes()
+        words = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        # White space at the end of a word would run together with that of the next.
+        apart = _SPACE[data[starts]] & ~np.array([word[-1].isspace() for word in words])
+        order = np.concatenate([np.flatnonzero(apart), np.flatnonzero(~apart)])
+        words = [words[i] for i in order.tolist()]
+        joined = int(apart.sum())
         ids, counts = [self._ids], []
-        for first in range(0, int(spaced.sum()), _ENCODED_AT_ONCE):
-            found = self._joined(words[first : min(first + _ENCODED_AT_ONCE, int(spaced.sum()))])
+        for first in range(0, joined, _ENCODED_AT_ONCE):
+            found = self._joined(words[first : min(first + _ENCODED_AT_ONCE, joined)])
             ids.append(found[0])
             counts.append(found[1])
-        for found in self._encode(words[int(spaced.sum()) :]):
+        for found in self._encode(words[joined:]):
             ids.append(np.array(found, np.uint32))
             counts.append([len(found)])
         count = np.empty(len(order), np.int64)

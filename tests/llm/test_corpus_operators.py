@@ -95,6 +95,19 @@ def test_packing_covers_every_id_once_without_gaps(odd, empty):
     assert pack(empty, file, 0).count() == 0
 
 
+def test_packed_ids_are_those_of_the_plain_tokenizer_whatever_the_white_space(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(file)
+    plain.encode_special_tokens = True
+    spaces = [" ", "  ", "\n", "\n\n", "\n\n\n", "\t", " \n", "\r\n", "\xa0", "\u3000"]
+    draws = np.random.default_rng(0)
+    rows = [(i, "".join(draws.choice(WORDS) + draws.choice(spaces) for _ in range(1 + i % 9))) for i in range(500)]
+    rows += [(500, "\n"), (501, "\n\n\n"), (502, "  \xa0 \xa0\r\n\u2028\t")]
+    pieces = pack(spark.createDataFrame(rows, SCHEMA).coalesce(1), file, end_id=0).collect()
+    wanted = {i: zlib.crc32(np.array([*plain.encode(text, add_special_tokens=False).ids, 0], "<u4")) for i, text in rows}
+    assert {r.doc_id: r.ids_crc32 for r in pieces} == wanted
+
+
 def test_lines_with_a_recurring_template_go(spark, odd, empty):
     # Made-up log lines; the second and third differ from the first in one field.
     rows = [
