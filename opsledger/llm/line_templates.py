@@ -3,7 +3,8 @@
 Lines are parsed like log messages, by a tree of fixed depth: the number of words
 chooses a branch, the leading words choose the node, and a node's templates are
 its lines with the variable fields left open. Words with a digit always count as
-variable; besides, one stretch of the remaining words may vary.
+variable; besides, one stretch of the remaining words may vary. Where hardly any
+constant words are left, as in tables of numbers, a line recurs only as it stands.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from opsledger.llm.staging import stage
 MIN_WORDS = 5
 LEADING_WORDS = 3
 STRETCHES = 4
+CONSTANT_WORDS = 3
+_VARIABLE = "<*>"
 _LAST = (1 << 63) - 1
 
 
@@ -23,33 +26,45 @@ def line_templates(line: Column, leading: int = LEADING_WORDS, stretches: int =
     """Hashes of the templates that ``line`` is an instance of, one per stretch of words left open.
 
     Two lines share a template if they have equally many words, the same leading
-    words, and differ in the words of a single stretch at most.
+    words, and differ in the words of a single stretch at most. A template needs
+    ``CONSTANT_WORDS`` constant words and no more variable ones than constant ones
+    outside the open stretch; in place of any other stands the hash of the line's own words.
     """
-    words = F.split(F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"[^ ]*\d[^ ]*", "<*>"), " ")
 
-    def parse(words: Column) -> Column:
+    def parse(own: Column, words: Column) -> Column:
         count = F.size(words)
         rest = F.greatest(count - leading, F.lit(0))
         node = F.xxhash64(count, F.slice(words, 1, leading))
+        variable = count - F.size(F.array_remove(words, _VARIABLE))
 
         def stretch(number: int) -> Column:
             first, end = ((rest * n / stretches).cast("int") for n in (number, number + 1))
-            return F.xxhash64(F.slice(words, first + leading + 1, end - first))
+            return F.slice(words, first + leading + 1, end - first)
 
-        hashes = F.array(*(stretch(n) for n in range(stretches)))
+        def telling(number: int, variable: Column) -> Column:
+            constant = F.size(F.array_remove(words, _VARIABLE)) - F.size(F.array_remove(stretch(number), _VARIABLE))
+            kept = count - F.size(stretch(number))
+            return (variable == 0) | ((constant >= CONSTANT_WORDS) & (2 * constant >= kept))
+
+        def template(number: int, hashes: Column, variable: Column) -> Column:
+            fixed = F.xxhash64(node, F.lit(number), *(hashes[m] for m in range(stretches) if m != number))
+            return F.when(telling(number, variable), fixed).otherwise(F.xxhash64(F.lit("own words"), own))
+
+        hashes = F.array(*(F.xxhash64(stretch(n)) for n in range(stretches)), variable.cast("bigint"))
         return F.transform(
-            F.array(hashes),
-            lambda h: F.array(
-                *(F.xxhash64(node, F.lit(n), *(h[m] for m in range(stretches) if m != n)) for n in range(stretches))
-            ),
+            F.array(hashes), lambda h: F.array(*(template(n, h, h[stretches]) for n in range(stretches)))
         )[0]
 
-    # The array of one element makes the words a named value, which is then computed once.
-    return F.transform(F.array(words), parse)[0]
+    # Arrays of one element make their content a named value, which is then computed once.
+    def parse_line(own: Column) -> Column:
+        words = F.split(F.regexp_replace(own, r"[^ ]*\d[^ ]*", _VARIABLE), " ")
+        return F.transform(F.array(words), lambda words: parse(own, words))[0]
+
+    return F.transform(F.array(F.trim(F.regexp_replace(line, r"\s+", " "))), parse_line)[0]
 
 
 def drop_recurring_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Remove from every document the lines whose template an earlier document holds already.
+    """Remove from every document the lines whose template, or own words, an earlier document holds already.
 
     Earlier means a smaller ``doc_id``; rows without one come last. Lines of fewer
     than ``min_words`` words always stay, and so do repetitions within one document.

@@ -124,6 +124,18 @@ def test_lines_with_a_recurring_template_go(spark, odd, empty):
     assert drop_recurring_lines(empty).count() == 0
 
 
+def test_different_tables_of_numbers_stay(spark):
+    # Made-up tables and log lines.
+    rows = [
+        (1, "1 20 300 4.5 6\n2 21 301 4.6 7\nNorth 10 11 12 13 14\n2024-01-01 10:00 INFO request 17 took 20 ms"),
+        (2, "8 90 700 1.5 3\n9 91 701 1.6 4\nNorth 20 21 22 23 24\n2024-01-02 11:30 INFO request 18 took 35 ms"),
+        (3, "8 90  700 1.5 3\n5 55 555 5.5 5"),
+    ]
+    found = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i: r.dropped_lines for i, r in found.items()} == {1: [], 2: [3], 3: [0]}
+    assert found[3].text == "5 55 555 5.5 5"
+
+
 def test_archives_return_every_payload(spark, scratch_dir):
     page = "<p>" + sentence(1, 400) + "</p>"
     rows = [(1, "http://a", page), (2, None, page), (3, "http://c", "tiny"), (4, "http://d", "tiny"), (5, "http://e", None), (None, "x", "é" * 600)]
