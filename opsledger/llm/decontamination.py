@@ -31,6 +31,14 @@ ITEMS_AT_ONCE = 20_000
 _WORD = np.ones(256, bool)
 _WORD[:0x80] = [chr(c).isalnum() for c in range(0x80)]
 
+# The first two UTF-8 bytes of characters in scripts without spaces between words:
+# Thai and Lao, Burmese, Khmer, kana and Chinese.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in (
+    (0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)
+):
+    _UNSPACED[_first : _last + 1] = True
+
 
 class Items(NamedTuple):
     """Benchmark items as word hashes, and the runs of words that anchor them."""
@@ -42,8 +50,17 @@ class Items(NamedTuple):
 
 
 def _words(block: TextBlock, hash_spans: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends, text = spans(block, _WORD[block.data])
-    return hash_spans(block.data, starts, ends), np.searchsorted(text, np.arange(len(block.bounds)))
+    """Hashes of the words, and where those of each text begin. In scripts without spaces each character is a word."""
+    data, inside = block.data, _WORD[block.data]
+    starts, ends, _ = spans(block, inside)
+    lead = np.flatnonzero(data[:-1] >= 0xE0)
+    lead = lead[_UNSPACED[data[lead].astype(np.int64) << 8 | data[lead + 1]]]
+    if len(lead):
+        cuts = np.union1d(lead, lead + 3 + (data[lead] >= 0xF0))
+        cuts = np.setdiff1d(cuts[cuts < len(data)], starts, assume_unique=True)
+        cuts = cuts[inside[cuts]]
+        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+    return hash_spans(data, starts, ends), np.searchsorted(starts, block.bounds)
 
 
 def _runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -56,16 +73,16 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def prepare_items(ids: list[int], texts: list[str | None], similarity: float, min_words: int) -> Items:
-    """Items of at least ``min_words`` words; of equal ids or texts each is kept."""
+    """Items of any words; of equal ids or texts each is kept. Those of fewer than ``min_words`` words allow no edits."""
     words, kept, hash_spans = [], [], SpanHasher()
     for block in text_blocks(pc.utf8_lower(pa.array(texts, pa.string()))):
         hashes, bounds = _words(block, hash_spans)
         for row in range(len(bounds) - 1):
             item = hashes[bounds[row] : bounds[row + 1]]
-            if len(item) >= min_words and ids[block.first + row] is not None:
+            if len(item) and ids[block.first + row] is not None:
                 words.append(item)
                 kept.append(ids[block.first + row])
-    edits = [int(len(w) * (1 - similarity) + 1e-9) for w in words]
+    edits = [int(len(w) * (1 - similarity) + 1e-9) if len(w) >= min_words else 0 for w in words]
     # k edits leave one of k + 1 equal parts of the item untouched.
     lengths = [len(w) // (k + 1) for w, k in zip(words, edits, strict=True)]
     anchors = {}
@@ -159,9 +176,10 @@ def find_leaks(
     """Documents that hold a benchmark item: ``doc_id``, ``item_id`` and ``edits``, the fewest word edits between them.
 
     Case and punctuation do not count. An item of n words matches with up to
-    ``(1 - similarity) * n`` edits, anywhere in the whole text. Items of fewer than
-    ``min_words`` words say too little to be looked for. Rows with a null text match
-    nothing. Items are looked up in blocks of bounded size, each in one pass over the documents.
+    ``(1 - similarity) * n`` edits, anywhere in the whole text; one of fewer than
+    ``min_words`` words only without edits. In scripts without spaces each character
+    counts as a word. Rows with a null text match nothing. Items are looked up in
+    blocks of bounded size, each in one pass over the documents.
     """
     rows = benchmark.select(F.col("item_id").cast("bigint"), "text").toLocalIterator()
     schema = "doc_id bigint, item_id bigint, edits bigint"
@@ -182,11 +200,17 @@ def _search(documents: DataFrame, items: Items, schema: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, hash_spans = Items(*shared.value), SpanHasher()
         flat, ends = np.concatenate(items.words), np.cumsum([0, *map(len, items.words)])
+        unedited = np.array(items.edits) == 0
         for batch in batches:
             leaks = []
             for block in text_blocks(pc.utf8_lower(batch.column(1))):
                 words, bounds = _words(block, hash_spans)
                 windows = anchored_windows(words, bounds, items)
+                # Without edits the shared run is the whole item.
+                whole = unedited[windows[:, 1]]
+                copies = np.unique(windows[whole, :2], axis=0).tolist()
+                leaks += [(block.first + row, items.ids[number], 0) for row, number in copies]
+                windows = windows[~whole]
                 if not len(windows):
                     continue
                 text, item, start, skipped = windows.T

@@ -240,6 +240,18 @@ def test_leaks_are_found_wherever_the_edits_are(spark, length):
     assert found == {(kind + number, number, edits) for kind in (0, 100, 200, 300) for number in range(20)}
 
 
+def test_short_items_and_scripts_without_spaces_leak_too(spark):
+    chinese = "水在标准大气压下的沸点是多少摄氏度"
+    items = [(1, "Who wrote Hamlet?"), (2, chinese), (3, "最高的山"), (4, "...")]
+    rows = [
+        (1, "asked: who wrote hamlet"), (2, "who never wrote hamlet"), (3, "问题" + chinese + "答案"),
+        (4, chinese.replace("标准", "普通")), (5, "世界最高的山 is high"), (6, "世界最高大的山"), (7, "最高"), (8, "的山"),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(rows, SCHEMA).coalesce(1), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 0), (3, 2, 0), (4, 2, 2), (5, 3, 0)]
+
+
 def test_shards_are_balanced_and_keep_equal_texts_together(spark, odd, empty):
     rows = [(i, sentence(i % 150, 5 + i % 90)) for i in range(300)] + ODD
     found = balanced_shards(spark.createDataFrame(rows, SCHEMA), shards=4, slices=3).toPandas()
