@@ -91,6 +91,23 @@ def write_token_files(
     return stage(ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, schema), "token_files")
 
 
+def read_sequence(source: pa.NativeFile, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the mask of sequence ``number`` of an open file of sequences, counted from 0.
+
+    Of a memory-mapped file (``pyarrow.memory_map``) the ids are a view into the file;
+    the mask is unpacked from bits.
+    """
+    if number < 0:
+        raise IndexError(f"no sequence {number}")
+    reader = pa.ipc.open_file(source)
+    # All batches but the last are full.
+    batch, row = divmod(number, BATCH_SEQUENCES)
+    if batch >= reader.num_record_batches or row >= len(sequences := reader.get_batch(batch)):
+        raise IndexError(f"no sequence {number}")
+    ids, mask = (sequences.column(name)[row].values for name in ("ids", "mask"))
+    return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+
+
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """One row per document, computed from the ids in the files that ``write_token_files`` reported.
 

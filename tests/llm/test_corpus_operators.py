@@ -10,6 +10,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,7 +22,7 @@ from opsledger.llm.jaccard_join import link_similar, similar_pairs
 from opsledger.llm.line_templates import drop_recurring_lines
 from opsledger.llm.packing import pack
 from opsledger.llm.sharding import balanced_shards, difference
-from opsledger.llm.token_files import read_token_files, write_token_files
+from opsledger.llm.token_files import read_sequence, read_token_files, write_token_files
 from opsledger.llm.warc import find_revisits, read_archive, read_archives, write_archive, write_archives
 
 WORDS = "alpha beta gamma delta eps zeta eta theta iota kappa lam mu nu xi omi pi rho sigma tau phi chi psi".split()
@@ -80,6 +81,25 @@ def test_token_files_hold_the_ids_of_the_plain_tokenizer(odd, empty, scratch_dir
     assert read_token_files(write_token_files(empty, scratch_dir, file, 1), scratch_dir).count() == 0
 
 
+def test_single_sequences_are_read_without_copying(spark, scratch_dir):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = sentence(5, 9000)
+    ids = [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 1]
+    [written] = write_token_files(spark.createDataFrame([(1, text)], SCHEMA), scratch_dir, file, 1, sequence_length=16).collect()
+    last, rest = divmod(len(ids) - 1, 16)
+    assert last > 512 and rest < 15
+    with pa.memory_map(written.ids_file) as source:
+        before = pa.total_allocated_bytes()
+        for number in (0, 511, 512, last):
+            found, mask = read_sequence(source, number)
+            wanted = ids[16 * number : 16 * number + 16]
+            assert found[mask].tolist() == wanted and mask.tolist() == [i < len(wanted) for i in range(16)]
+            assert not found.flags.owndata
+        assert pa.total_allocated_bytes() - before < 10_000
+        with pytest.raises(IndexError):
+            read_sequence(source, last + 1)
+
+
 def test_packing_covers_every_id_once_without_gaps(odd, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
