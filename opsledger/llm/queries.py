@@ -15,6 +15,7 @@ from opsledger.llm.exact_dedup import DigestIndex
 from opsledger.llm.jaccard_join import link_similar
 from opsledger.llm.line_templates import drop_recurring_lines
 from opsledger.llm.packing import pack
+from opsledger.llm.passages import remove_repeated_passages
 from opsledger.llm.sharding import balanced_shards
 from opsledger.llm.token_files import read_token_files, write_token_files
 from opsledger.llm.warc import read_archives, write_archives
@@ -93,3 +94,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, edited or not."""
     return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words and more that an earlier document holds."""
+    cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, part: total + part["end"] - part["first"])
+    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
