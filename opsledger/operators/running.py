@@ -14,7 +14,10 @@ boundaries than the offsets were computed from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.session import checkpoint_root
@@ -43,3 +46,48 @@ def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str, ran
     offsets = totals.select("_range", F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_offset"))
     joined = local.join(F.broadcast(offsets), "_range")
     return joined.withColumn(out_col, F.col("_local") + F.col("_offset")).drop("_range", "_local", "_offset")
+
+
+_COMBINED = {"sum": (F.sum, lambda a, b: a + b), "max": (F.max, F.greatest)}
+
+
+def running_value(
+    df: DataFrame,
+    value: Column,
+    out_col: str,
+    order: Sequence[Column],
+    groups: Sequence[str] = (),
+    how: str = "sum",
+    before: bool = False,
+) -> DataFrame:
+    """Add ``out_col``: the ``sum`` or ``max`` of ``value`` over this row and the rows of its group ahead of it.
+
+    ``order`` should leave no ties. With ``before`` the row itself is left out, and the first row
+    of a group gets null. Groups are equal if all ``groups`` columns are, nulls included. A group of any
+    size spreads over ranges. Only the group at the start of a range can have begun in an earlier one,
+    so what is carried over is one row for each range at most.
+    """
+    aggregate, combine = _COMBINED[how]
+    checkpoint_root(df.sparkSession)
+    keys = [F.col(g) for g in groups]
+    ranged = df.withColumn("_value", value).repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    within = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1 if before else Window.currentRow
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range", *keys).agg(aggregate("_value").alias("_total"))
+    names = [f"_group_{i}" for i in range(len(groups))]
+    carried = totals.select(
+        F.col("_range").alias("_own_range"),
+        *(key.alias(name) for key, name in zip(keys, names, strict=True)),
+        aggregate("_total").over(earlier).alias("_carried"),
+    ).where("_carried is not null")
+    same = [F.col(group).eqNullSafe(F.col(name)) for group, name in zip(groups, names, strict=True)]
+    joined = ranged.withColumn("_local", aggregate("_value").over(within)).join(
+        F.broadcast(carried), reduce(lambda a, b: a & b, same, F.col("_range") == F.col("_own_range")), "left"
+    )
+    local, carried_over = F.col("_local"), F.col("_carried")
+    return joined.withColumn(out_col, F.coalesce(combine(local, carried_over), local, carried_over)).drop(
+        "_range", "_own_range", "_value", "_local", "_carried", *names
+    )

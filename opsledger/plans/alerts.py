@@ -31,7 +31,8 @@ from opsledger.functions.json_records import decode_transactions
 from opsledger.functions.line_protocol import point_line
 from opsledger.operators import quarantine
 from opsledger.operators.latest import empty_as_null, latest_per_key
-from opsledger.plans.fraud import exact_sum
+from opsledger.operators.totals import exact_totals
+from opsledger.plans.fraud import detect_alerts
 from opsledger.session import new_run_dir
 from opsledger.sources.tables import read_table
 
@@ -167,28 +168,24 @@ def _amount_points(points: DataFrame, start, stop) -> DataFrame:
 
 def fraud_alerts_per_user(points: DataFrame, start: dt.datetime | None = EPOCH, stop: dt.datetime | None = None) -> DataFrame:
     """Per user (null is one user): alerts, exact total, largest amount, first and last time."""
-    return _amount_points(points, start, stop).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        exact_sum(F.col("value")).alias("total_amount"),
-        F.max("value").alias("max_amount"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-    )
+    others = {
+        "alerts": (F.count(F.lit(1)), F.sum),
+        "max_amount": (F.max("value"), F.max),
+        "first_time": (F.min("time"), F.min),
+        "last_time": (F.max("time"), F.max),
+    }
+    totals = exact_totals(_amount_points(points, start, stop), ["user_id"], "value", "total_amount", others)
+    return totals.select("user_id", "alerts", "total_amount", "max_amount", "first_time", "last_time")
 
 
 def fraud_alert_hourly_buckets(
     points: DataFrame, start: dt.datetime | None = EPOCH, stop: dt.datetime | None = None
 ) -> DataFrame:
     """Per UTC hour: alerts, exact total and largest amount."""
-    return (
-        _amount_points(points, start, stop)
-        .groupBy(utc_hour(F.col("time")).alias("hour"))
-        .agg(
-            F.count(F.lit(1)).alias("alerts"),
-            exact_sum(F.col("value")).alias("total_amount"),
-            F.max("value").alias("max_amount"),
-        )
-    )
+    others = {"alerts": (F.count(F.lit(1)), F.sum), "max_amount": (F.max("value"), F.max)}
+    hour = utc_hour(F.col("time")).alias("hour")
+    totals = exact_totals(_amount_points(points, start, stop), [hour], "value", "total_amount", others)
+    return totals.select("hour", "alerts", "total_amount", "max_amount")
 
 
 # Storing alerts: transaction (or alert) payloads to points.
@@ -247,6 +244,48 @@ def latest_stored(points: DataFrame) -> DataFrame:
     return latest.select("measurement", "user_id", "amount", "time")
 
 
+MISSING, UNEXPECTED, DIFFERS = "missing", "unexpected", "differs"
+
+
+def fraud_store_reconcile(messages: DataFrame, points: DataFrame) -> DataFrame:
+    """Where the alert store and the alerts that the transaction topic should have left there disagree.
+
+    Alerts without a timestamp are left out, as the time of their points can't be known.
+    One row per (user_id, time), a null user equal to a null: ``status`` is ``missing`` for a
+    lost point, ``unexpected`` for one that no alert explains and ``differs`` for another amount.
+
+    Both sides are reduced to their last write per point in one aggregate, so they
+    need no join, and a user with very many alerts is one group per millisecond.
+    """
+    alerts = detect_alerts(messages).where(F.col("timestamp").isNotNull())
+    expected = alerts.select(
+        empty_as_null(F.col("user_id")).alias("user_id"),
+        truncate_millis(parse_iso_instant(F.col("timestamp"))).alias("time"),
+        F.struct(*ARRIVAL_ORDER).alias("sent"),
+        F.col("amount").alias("expected"),
+        F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("double").alias("stored"),
+    ).where("time is not null")
+    stored = points.where((F.col("measurement") == MEASUREMENT) & (F.col("field") == AMOUNT_FIELD)).select(
+        empty_as_null(F.col("user_id")).alias("user_id"),
+        "time",
+        F.lit(None).cast("struct<ts: timestamp, kafka_partition: int, kafka_offset: bigint>").alias("sent"),
+        F.lit(None).cast("double").alias("expected"),
+        "seq",
+        F.col("value").alias("stored"),
+    )
+    both = expected.unionByName(stored).groupBy("user_id", "time").agg(
+        F.max_by("expected", "sent").alias("expected_amount"), F.max_by("stored", "seq").alias("stored_amount")
+    )
+    status = (
+        F.when(F.col("stored_amount").isNull(), MISSING)
+        .when(F.col("expected_amount").isNull(), UNEXPECTED)
+        .when(F.col("expected_amount") != F.col("stored_amount"), DIFFERS)
+    )
+    found = both.select("user_id", "time", status.alias("status"), "expected_amount", "stored_amount")
+    return found.where("status is not null")
+
+
 # Jobs over the stored table.
 
 
@@ -258,6 +297,10 @@ def fraud_alerts_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud_alerts_read(_points(spark, tables_dir))
 
 
+def fraud_store_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud_store_reconcile(read_table(spark, tables_dir, "transaction_messages"), _points(spark, tables_dir))
+
+
 def fraud_amount_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud_amount_series(_points(spark, tables_dir))
 

@@ -13,10 +13,16 @@ skew handling splits a doctor holding an outsized share of visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hmac
+import secrets
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsledger.operators.ranking import top_k_per_group
+from opsledger.session import new_run_dir
 from opsledger.sources.jdbc import read_jdbc_table
 from opsledger.sources.tables import read_table
 
@@ -232,6 +238,61 @@ def run_hospital_from_database(
     return hospital_report(spark)
 
 
+def patient_return_rate(consultations: DataFrame, medecins: DataFrame, days: int = 30) -> DataFrame:
+    """Per specialty, how many visits the same patient follows with another one within ``days`` days.
+
+    A visit is one patient in one specialty on one date. It is compared with the patient's
+    next visit alone, as later ones can't be nearer.
+    """
+    joined = _with_doctor(consultations, medecins).where("patient_id is not null")
+    visits = joined.select("specialite", "patient_id", "date").distinct()
+    next_date = F.lead("date").over(Window.partitionBy("patient_id", "specialite").orderBy("date"))
+    returned = F.when(F.date_diff(next_date, "date") <= days, 1)
+    counts = visits.withColumn("returned", returned).groupBy("specialite").agg(
+        F.count(F.lit(1)).alias("visits"), F.count("returned").alias("returns")
+    )
+    return counts.withColumn("return_rate", F.col("returns") / F.col("visits"))
+
+
+def keyed_codes(secret: bytes) -> Callable[[Column], Column]:
+    """A column function that gives each id a code which can't be worked out without ``secret``.
+
+    The secret travels inside the function that tasks run. As a literal it would
+    show in query plans and event logs.
+    """
+
+    @F.pandas_udf("string")
+    def code(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda i: hmac.new(secret, str(i).encode(), "sha256").hexdigest())
+
+    return code
+
+
+def research_extract(
+    consultations: DataFrame, medecins: DataFrame, patients: DataFrame, secret: bytes, k: int = 5
+) -> DataFrame:
+    """Visits without names or ids, of patients who share their age and city with ``k`` or more.
+
+    A group is a decade of birth and a city as written, nulls equal. Only listed patients with a
+    visit count, and all visits of smaller groups are left out. ``patient_code`` is the same in all
+    rows of a patient; without the ``secret`` nobody can tell whose it is.
+    """
+    if not secret:
+        raise ValueError("codes need a secret")
+    decade = (F.floor(F.year("birth_date") / 10) * 10).cast("int").alias("birth_decade")
+    seen = patients.select(F.col("id").alias("patient_id"), decade, "city").join(
+        consultations.select("patient_id").distinct(), "patient_id", "left_semi"
+    )
+    large = seen.groupBy("birth_decade", "city").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+    large = large.select(F.col("birth_decade").alias("decade"), F.col("city").alias("town"))
+    same = F.col("birth_decade").eqNullSafe(F.col("decade")) & F.col("city").eqNullSafe(F.col("town"))
+    released = seen.join(large, same, "left_semi").withColumn("patient_code", keyed_codes(secret)(F.col("patient_id")))
+    doctors = medecins.select(F.col("id").alias("medecin_id"), "specialite")
+    return consultations.join(released, "patient_id").join(doctors, "medecin_id", "left").select(
+        "patient_code", F.trunc("date", "month").alias("month"), "specialite", "birth_decade", "city"
+    )
+
+
 # Jobs over stored tables.
 
 
@@ -283,6 +344,24 @@ def consultations_per_specialty_job(spark: SparkSession, tables_dir: str) -> Dat
     return consultations_per_specialty(_consultations(spark, tables_dir), _medecins(spark, tables_dir))
 
 
+def patient_return_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patient_return_rate(_consultations(spark, tables_dir), _medecins(spark, tables_dir))
+
+
+def hospital_research_extract_job(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Write the research extract as a table and return it as written.
+
+    Without a ``secret`` a new one is drawn and forgotten, so the codes of two extracts can't be linked.
+    """
+    patients = read_table(spark, tables_dir, "patients")
+    extract = research_extract(
+        _consultations(spark, tables_dir), _medecins(spark, tables_dir), patients, secret or secrets.token_bytes(32)
+    )
+    out = new_run_dir(spark, "hospital_research_extract")
+    extract.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(extract.schema).parquet(out)
+
+
 def patient_visit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patient_visit_counts(_consultations(spark, tables_dir))
 

@@ -72,3 +72,15 @@ UNION ALL
 SELECT 'patients_per_doctor', m.name, COUNT(DISTINCT c.patient_id)
 FROM consultations c JOIN medecins m ON c.medecin_id = m.id GROUP BY m.name
 """
+
+RETURNS_WITHIN_30_DAYS_SQL = """
+WITH visits AS (
+    SELECT DISTINCT specialite, patient_id, date
+    FROM consultations JOIN medecins ON medecin_id = medecins.id WHERE patient_id IS NOT NULL
+), followed AS (
+    SELECT *, lead(date) OVER (PARTITION BY specialite, patient_id ORDER BY date) - date AS days FROM visits
+)
+SELECT specialite, COUNT(*) AS visits, COUNT(*) FILTER (WHERE days <= 30) AS returns,
+       COUNT(*) FILTER (WHERE days <= 30) / COUNT(*) AS return_rate
+FROM followed GROUP BY specialite
+"""

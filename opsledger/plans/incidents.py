@@ -10,7 +10,7 @@ unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
@@ -125,6 +125,25 @@ def incidents_distinct(incidents: DataFrame) -> DataFrame:
     )
 
 
+def incident_outages(incidents: DataFrame, max_gap: int = 1) -> DataFrame:
+    """Reports of the same trouble merged into outages.
+
+    Reports of one service and title (as written, nulls equal) belong to one outage if their days are
+    at most ``max_gap`` days apart, or linked through others that are. Re-sent copies count once and
+    reports without a usable day are left out. Reports are counted per day first, so however many
+    there are of one title, only its days are put in order.
+    """
+    day = incident_day(incidents).alias("day")
+    reports = incidents.select("id", *CONTENT, day).where("day is not null").distinct()
+    days = reports.groupBy("service", "titre", "day").agg(F.count(F.lit(1)).alias("reports"))
+    order = Window.partitionBy("service", "titre").orderBy("day")
+    begins = F.coalesce(F.date_diff("day", F.lag("day").over(order)) > max_gap, F.lit(True)).cast("int")
+    numbered = days.withColumn("begins", begins).withColumn("outage", F.sum("begins").over(order))
+    return numbered.groupBy("service", "titre", "outage").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("reports").alias("reports")
+    ).drop("outage")
+
+
 def incidents_reused_ids(incidents: DataFrame) -> DataFrame:
     """Ids carried by rows with more than one distinct content."""
     versions = incidents.groupBy("id", *CONTENT).agg(F.count(F.lit(1)).alias("n"))
@@ -257,6 +276,10 @@ def incidents_typed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(write_typed_incidents(_incidents(spark, tables_dir), new_run_dir(spark, "incidents_typed")))
 
 
+def incident_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incident_outages(_incidents(spark, tables_dir))
+
+
 def incidents_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents_distinct(_incidents(spark, tables_dir))
 

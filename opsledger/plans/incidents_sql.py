@@ -105,3 +105,17 @@ SELECT lower(trim(service)) AS service_key, COUNT(*) AS spellings, SUM(n)::BIGIN
 FROM (SELECT service, COUNT(*) AS n FROM incident_reports GROUP BY service)
 GROUP BY 1
 """
+
+OUTAGES_SQL = _DAY + """
+, reports AS (
+    SELECT DISTINCT id, titre, description, service, date, day FROM dated WHERE day IS NOT NULL
+), marked AS (
+    SELECT *, CASE WHEN day - lag(day) OVER w <= 1 THEN 0 ELSE 1 END AS begins FROM reports
+    WINDOW w AS (PARTITION BY service, titre ORDER BY day, id, description, date)
+), numbered AS (
+    SELECT *, SUM(begins) OVER (PARTITION BY service, titre ORDER BY day, id, description, date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS outage FROM marked
+)
+SELECT service, titre, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS reports
+FROM numbered GROUP BY service, titre, outage
+"""

@@ -1,8 +1,10 @@
-"""Generic message-topic work: one-to-one transforms and redelivery removal."""
+"""Generic message-topic work: one-to-one transforms, redelivery removal and the search for lost records."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import posixpath
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from opsledger.functions.text import upper_full
 from opsledger.operators.quarantine import keep_where
+from opsledger.operators.running import running_value
+from opsledger.session import new_run_dir
 from opsledger.sources.tables import read_table
 
 # A record is identified by its partition and offset; a redelivered copy shares both.
@@ -49,22 +53,97 @@ def uppercase_messages(messages: DataFrame) -> DataFrame:
 
 
 def dedup_redelivered(messages: DataFrame) -> DataFrame:
-    """One row per record identity (partition, offset).
+    """One row per record identity (partition and offset, and the topic where records of several are together).
 
     A redelivered record is an exact copy of the original, so removing equal
     rows removes the copies. ``distinct`` runs as a hash aggregate that drops
     copies map-side before the shuffle (a first-value aggregate over the text
     columns would instead sort every row).
     """
-    return messages.select(*RECORD_COLUMNS).distinct()
+    return messages.select(*(c for c in ("topic", *RECORD_COLUMNS) if c in messages.columns)).distinct()
 
 
-def messages_dedup_redelivered_job(spark: SparkSession, tables_dir: str, topic_table: str = "text_messages") -> DataFrame:
-    return dedup_redelivered(read_table(spark, tables_dir, topic_table))
+def united_topics(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """The records of several topics, with the name of each record's ``topic``."""
+    named = [records.select(F.lit(name).alias("topic"), *RECORD_COLUMNS) for name, records in topics.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
-# Reference SQL (DuckDB dialect) over a ``text_messages`` view, used by tests.
-REDELIVERY_FREE_MESSAGES_SQL = """
-SELECT msg_id, kafka_partition, kafka_offset, ts, key, value FROM text_messages
-QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY msg_id) = 1
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """Unbroken runs of offsets that are missing between the records of a topic's partition.
+
+    ``records`` has one row per ``topic``, ``kafka_partition`` and ``kafka_offset``. Each offset
+    is compared with the one before it, across the ranges in which a partition's records are read.
+    """
+    before = running_value(
+        records, F.col("kafka_offset"), "before", [F.col("kafka_offset")], ["topic", "kafka_partition"], how="max", before=True
+    )
+    return before.where("kafka_offset > before + 1").select(
+        "topic",
+        "kafka_partition",
+        (F.col("before") + 1).alias("first_missing"),
+        (F.col("kafka_offset") - 1).alias("last_missing"),
+    )
+
+
+def delivery_audit(messages: DataFrame, gaps_dir: str) -> DataFrame:
+    """Lost and redelivered records per topic and partition.
+
+    Writes every gap to ``gaps_dir``, so that the lost records can be fetched again. Losses before
+    the first or after the last offset present can't be seen.
+    """
+    place = ["topic", "kafka_partition"]
+    records = messages.groupBy(*place, "kafka_offset").agg(F.count(F.lit(1)).alias("deliveries"))
+    offset_gaps(records.drop("deliveries")).write.mode("errorifexists").parquet(gaps_dir)
+    gaps = messages.sparkSession.read.parquet(gaps_dir).groupBy(*place).agg(F.count(F.lit(1)).alias("gaps"))
+    found = records.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("deliveries") - 1).alias("copies"),
+        F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+    )
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
+    return found.join(gaps, place, "left").select(
+        *found.columns, missing.alias("missing"), F.coalesce("gaps", F.lit(0).cast("bigint")).alias("gaps")
+    )
+
+
+# Jobs over the stored topic tables.
+
+TOPIC_TABLES = ("text_messages", "weather_messages", "transaction_messages")
+
+
+def _topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return united_topics({name: read_table(spark, tables_dir, name) for name in TOPIC_TABLES})
+
+
+def messages_dedup_redelivered_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedup_redelivered(_topics(spark, tables_dir))
+
+
+def message_delivery_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery_audit(_topics(spark, tables_dir), posixpath.join(new_run_dir(spark, "message_delivery_audit"), "gaps"))
+
+
+# Reference SQL (DuckDB dialect) over views of the topic tables, used by tests.
+_TOPICS = " UNION ALL ".join(
+    f"SELECT '{name}' AS topic, msg_id, kafka_partition, kafka_offset, ts, key, value FROM {name}" for name in TOPIC_TABLES
+)
+
+REDELIVERY_FREE_MESSAGES_SQL = f"""
+SELECT * FROM ({_TOPICS})
+QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY msg_id) = 1
+"""
+
+DELIVERY_AUDIT_SQL = f"""
+WITH records AS (
+    SELECT topic, kafka_partition, kafka_offset, COUNT(*) AS deliveries FROM ({_TOPICS}) GROUP BY 1, 2, 3
+), followed AS (
+    SELECT *, lag(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS previous FROM records
+)
+SELECT topic, kafka_partition, COUNT(*) AS records, CAST(SUM(deliveries - 1) AS BIGINT) AS copies,
+       MIN(kafka_offset) AS first_offset, MAX(kafka_offset) AS last_offset,
+       CAST(COALESCE(SUM(kafka_offset - previous - 1), 0) AS BIGINT) AS missing,
+       COUNT(*) FILTER (WHERE kafka_offset - previous > 1) AS gaps
+FROM followed GROUP BY topic, kafka_partition
 """

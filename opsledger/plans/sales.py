@@ -20,7 +20,7 @@ from opsledger.functions.lines import field, split_fields
 from opsledger.functions.numbers import parse_decimal, parse_int
 from opsledger.operators import quarantine
 from opsledger.operators.ranking import top_k
-from opsledger.operators.running import running_sum
+from opsledger.operators.running import running_sum, running_value
 from opsledger.session import new_run_dir
 from opsledger.sources.tables import read_table
 from opsledger.sources.text import read_lines, read_lines_with_position
@@ -32,7 +32,8 @@ REASON_BAD_QUANTITY = "bad_quantity"
 REASON_BAD_TOTAL = "bad_total"
 
 _MONEY = (38, 2)
-_PRICE = (24, 8)
+# Twelve decimals: times a quantity of ten digits, a price still fits into 38 digits.
+_PRICE = (27, 12)
 
 
 def drop_headers(lines: DataFrame) -> DataFrame:
@@ -131,6 +132,30 @@ def sales_by_product(lines: DataFrame) -> DataFrame:
     return revenue_by(lines, "product").select("product", F.col("total_sales").cast("double").alias("total_sales"))
 
 
+def sales_abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Products in classes A, B and C by the share of revenue that better-selling ones hold.
+
+    Products are ordered by revenue, then by name. One is in class A if those before it hold less
+    than ``a_percent`` percent of all revenue, else in B if less than ``b_percent``, else in C. Shares are
+    compared as decimals. Products without revenue, or with a negative one, are in C and count for nothing.
+    """
+    revenue = revenue_by(lines, "product")
+    positive = revenue.where("total_sales > 0")
+    so_far = running_value(
+        positive, F.col("total_sales"), "so_far", [F.col("total_sales").desc(), F.col("product").asc()]
+    )
+    whole = F.col("whole")
+    before = (F.col("so_far") - F.col("total_sales")) * 100
+    letter = F.when(before < whole * a_percent, "A").when(before < whole * b_percent, "B").otherwise("C")
+    classed = so_far.crossJoin(F.broadcast(positive.agg(F.sum("total_sales").alias("whole")))).select(
+        "product", "total_sales", (F.col("so_far").cast("double") / whole.cast("double")).alias("cumulative_share"), letter.alias("class")
+    )
+    rest = revenue.where("total_sales <= 0").select(
+        "product", "total_sales", F.lit(None).cast("double").alias("cumulative_share"), F.lit("C").alias("class")
+    )
+    return classed.unionByName(rest).withColumn("total_sales", F.col("total_sales").cast("double"))
+
+
 def sales_quantity_by_product(lines: DataFrame) -> DataFrame:
     """Units per product text, summed as 64-bit integers."""
     return (
@@ -286,6 +311,10 @@ def sales_quantity_by_product_job(spark: SparkSession, tables_dir: str) -> DataF
     return sales_quantity_by_product(_raw(spark, tables_dir))
 
 
+def sales_abc_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_abc_classes(_raw(spark, tables_dir))
+
+
 def sales_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_by_day(_raw(spark, tables_dir))
 

@@ -17,7 +17,7 @@ WITH cut AS (
         CASE WHEN regexp_full_match(f[3], '\s*[+-]?[0-9]+\s*')
              THEN TRY_CAST(regexp_replace(f[3], '^\s+|\s+$', '', 'g') AS HUGEINT) END AS q,
         CASE WHEN regexp_full_match(f[4], '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-             THEN TRY_CAST(regexp_replace(f[4], '^\s+|\s+$', '', 'g') AS DECIMAL(24,8)) END AS price,
+             THEN TRY_CAST(regexp_replace(f[4], '^\s+|\s+$', '', 'g') AS DECIMAL(27,12)) END AS price,
         CASE WHEN regexp_full_match(f[5], '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
              THEN TRY_CAST(regexp_replace(f[5], '^\s+|\s+$', '', 'g') AS DECIMAL(20,2)) END AS total
     FROM fields
@@ -105,3 +105,19 @@ FROM (SELECT source_file, reason FROM parsed
       SELECT source_file, 'header' FROM sales_raw WHERE starts_with(value, 'date'))
 GROUP BY source_file
 """
+
+ABC_CLASSES_SQL = _PARSED + """
+, revenue AS (
+    SELECT product, CAST(SUM(total) AS DECIMAL(34,2)) AS total_sales FROM valid GROUP BY product
+), shares AS (
+    SELECT *, CAST(SUM(total_sales) OVER (ORDER BY total_sales DESC, product) AS DECIMAL(34,2)) AS so_far,
+           CAST(SUM(total_sales) OVER () AS DECIMAL(34,2)) AS whole
+    FROM revenue WHERE total_sales > 0
+)
+SELECT product, CAST(total_sales AS DOUBLE) AS total_sales, CAST(so_far AS DOUBLE) / CAST(whole AS DOUBLE) AS cumulative_share,
+       CASE WHEN (so_far - total_sales) * 100 < whole * 80 THEN 'A'
+            WHEN (so_far - total_sales) * 100 < whole * 95 THEN 'B' ELSE 'C' END AS class
+FROM shares
+UNION ALL
+SELECT product, CAST(total_sales AS DOUBLE), NULL, 'C' FROM revenue WHERE total_sales <= 0
+"""

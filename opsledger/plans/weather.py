@@ -17,6 +17,7 @@ from opsledger.functions.formatting import one_decimal
 from opsledger.functions.lines import field, split_fields
 from opsledger.functions.numbers import is_finite, parse_measurement
 from opsledger.operators import quarantine
+from opsledger.operators.running import running_value
 from opsledger.sources.tables import read_table
 
 HOT_ABOVE_CELSIUS = 30.0
@@ -31,14 +32,11 @@ def parse_readings(messages: DataFrame) -> DataFrame:
 
     The split is computed once and the fields are read from it.
     """
-    split = messages.where(F.col("value").isNotNull()).select(
-        "msg_id", "ts", "value", split_fields(F.col("value")).alias("_parts")
-    )
+    origin = [c for c in ("msg_id", "ts", "value", "kafka_partition", "kafka_offset") if c in messages.columns]
+    split = messages.where(F.col("value").isNotNull()).select(*origin, split_fields(F.col("value")).alias("_parts"))
     parts = F.col("_parts")
     typed = split.select(
-        "msg_id",
-        "ts",
-        "value",
+        *origin,
         F.size(parts).alias("n_fields"),
         field(parts, 0).alias("station"),
         parse_measurement(field(parts, 1)).alias("celsius"),
@@ -94,6 +92,30 @@ def weather_hot_counts(messages: DataFrame, threshold: float = HOT_ABOVE_CELSIUS
     )
 
 
+def hot_spells(messages: DataFrame, threshold: float = HOT_ABOVE_CELSIUS) -> DataFrame:
+    """Unbroken runs of hot readings per station, numbered from 1 in order of time.
+
+    Readings are ordered by broker time, then partition and offset, redelivered copies count
+    once, and only an accepted reading that isn't hot ends a spell. Hot readings between the same
+    two others have the same number of others before them, which tells the spells apart; so a
+    station's readings are spread over ranges of time and no task needs all of them.
+    """
+    columns = ["station", "ts", "kafka_partition", "kafka_offset", "celsius"]
+    ordered = readings(messages, columns).distinct()
+    hot = is_hot(F.col("celsius"), threshold)
+    others = running_value(
+        ordered, F.when(hot, 0).otherwise(1), "others", [F.col(c) for c in columns[1:4]], ["station"]
+    )
+    spells = others.where(hot).groupBy("station", "others").agg(
+        F.min("ts").alias("start_time"),
+        F.max("ts").alias("end_time"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max(F.when(is_finite(F.col("celsius")), F.col("celsius"))).alias("max_celsius"),
+    )
+    numbered = running_value(spells, F.lit(1), "spell", [F.col("others")], ["station"])
+    return numbered.select("station", "spell", "start_time", "end_time", "readings", "max_celsius")
+
+
 def finite_readings(messages: DataFrame, with_humidity: bool = False, columns=READING_COLUMNS) -> DataFrame:
     cond = is_finite(F.col("celsius"))
     if with_humidity:
@@ -195,5 +217,9 @@ def weather_celsius_quantiles_approx_job(spark: SparkSession, tables_dir: str) -
     return celsius_quantiles_approx(_messages(spark, tables_dir))
 
 
+def weather_hot_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_spells(_messages(spark, tables_dir))
+
+
 def weather_station_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_daily(_messages(spark, tables_dir))

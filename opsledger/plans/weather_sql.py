@@ -63,3 +63,16 @@ SELECT station, CAST(timezone('UTC', ts) AS DATE) AS day, COUNT(*) AS readings,
        MIN(celsius) AS min_celsius, MAX(celsius) AS max_celsius, AVG(celsius) AS avg_celsius
 FROM readings WHERE isfinite(celsius) GROUP BY 1, 2
 """
+
+HOT_SPELLS_SQL = _PARSED + """
+, placed AS (
+    SELECT DISTINCT station, ts, celsius, kafka_partition, kafka_offset, celsius > 30 OR isnan(celsius) AS hot
+    FROM readings JOIN (SELECT DISTINCT msg_id, kafka_partition, kafka_offset FROM weather_messages) USING (msg_id)
+), numbered AS (
+    SELECT *, COUNT(*) FILTER (WHERE NOT hot) OVER (PARTITION BY station ORDER BY ts, kafka_partition, kafka_offset) AS others
+    FROM placed
+)
+SELECT station, row_number() OVER (PARTITION BY station ORDER BY others) AS spell, MIN(ts) AS start_time, MAX(ts) AS end_time,
+       COUNT(*) AS readings, MAX(celsius) FILTER (WHERE isfinite(celsius)) AS max_celsius
+FROM numbered WHERE hot GROUP BY station, others
+"""

@@ -75,6 +75,21 @@ def stream_fraud_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The times that stand in for missing timestamps in the two runs of the job below.
+RERUN_CLOCKS = tuple(dt.datetime(2024, 7, day, tzinfo=dt.timezone.utc) for day in (1, 2))
+
+
+def stream_fraud_store_rerun_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the same stream twice under one checkpoint; the second run finds nothing new and adds no points.
+
+    Its clock is a day later, which would show in the points of records without a timestamp.
+    """
+    run_dir = new_run_dir(spark, "stream_fraud_store_rerun")
+    for now in RERUN_CLOCKS:
+        store = fraud.run_store(spark, tables_dir, run_dir, now, file_glob=_glob("transaction_messages"))
+    return store
+
+
 def fraud_detect_and_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "fraud_detect_and_store")
     now = dt.datetime.now(dt.timezone.utc)

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import statistics
 
-import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from opsledger.plans import alerts, fraud
@@ -120,11 +120,41 @@ def test_outliers_match_brute_force(spark):
     assert got == expected == {40}
 
 
+def bursts_of(spark, minutes):
+    """Bursts of made-up users, given the minutes of their transactions."""
+    start = dt.datetime(2024, 1, 1, 9, 50)
+    values = [
+        variant(userId=user, amount=1, timestamp=(start + dt.timedelta(minutes=m)).isoformat() + "Z")
+        for user, times in minutes.items() for m in times
+    ]
+    found = fraud.fraud_burst_detect(make_messages(spark, values)).collect()
+    as_minutes = lambda t: (t - start).total_seconds() / 60
+    return sorted((r.user_id, as_minutes(r.burst_start), as_minutes(r.burst_end), r.transactions, r.total_amount) for r in found)
+
+
 def test_burst_detection(spark):
-    burst = [variant(userId="fast", timestamp=f"2024-01-01T10:0{i}:00Z") for i in range(6)]
-    calm = [variant(userId="slow", timestamp=f"2024-01-0{i + 1}T10:00:00Z") for i in range(6)]
-    flagged = {r["user_id"] for r in fraud.fraud_burst_detect(make_messages(spark, burst + calm)).collect()}
-    assert flagged == {"fast"}
+    minutes = {
+        "fast": range(6), "slow": range(0, 6000, 1000), "border": [4, 6, 8, 9, 11], "edge": [0, 0, 0, 0, 10], "late": [0, 0, 0, 0, 10.1],
+        "twice": [1, 2, 3, 4, 5, 20, 58, 59, 60, 61, 62],
+    }
+    assert bursts_of(spark, minutes) == [
+        ("border", 4, 11, 5, 5.0), ("edge", 0, 10, 5, 5.0), ("fast", 0, 5, 6, 6.0), ("twice", 1, 5, 5, 5.0), ("twice", 58, 62, 5, 5.0),
+    ]
+
+
+def test_bursts_match_brute_force(spark):
+    random = np.random.default_rng(5)
+    times = {f"u{i}": sorted((random.integers(0, 4000, 300) / 4).tolist()) for i in range(6)}
+    wanted = []
+    for user, at in times.items():
+        member = [any(j + 4 < len(at) and at[j + 4] - at[j] <= 10 for j in range(max(0, i - 4), i + 1)) for i in range(len(at))]
+        burst = []
+        for time in [t for t, m in zip(at, member, strict=True) if m] + [float("inf")]:
+            if burst and time - burst[-1] > 10:
+                wanted.append((user, burst[0], burst[-1], len(burst), float(len(burst))))
+                burst = []
+            burst.append(time)
+    assert len(wanted) > 10 and bursts_of(spark, times) == sorted(wanted)
 
 
 def test_rejects_per_day_and_reason(spark):
@@ -137,16 +167,20 @@ def test_rejects_per_day_and_reason(spark):
     assert got == set(expected.items())
 
 
-def test_exact_sum_keeps_infinite_amounts_and_refuses_what_it_cannot_hold(spark):
-    def total(*amounts):
-        rows = spark.createDataFrame([(a,) for a in amounts], "amount double")
-        return rows.agg(fraud.exact_sum(F.col("amount"))).first()[0]
+def test_reports_survive_huge_and_infinite_amounts(spark):
+    values = ['{"userId": "a", "amount": 1e30}', '{"userId": "a", "amount": 20000}', '{"userId": "b", "amount": 1e400}']
+    top = {r["user_id"]: r["total_amount"] for r in fraud.fraud_top_users(make_messages(spark, values)).collect()}
+    assert top == {"a": 1e30, "b": float("inf")}
+
 
-    assert total(0.1, 0.2, None) == 0.3
-    assert total(float("inf"), 20000.0) == float("inf")
-    assert total(None) is None
-    with pytest.raises(Exception, match="too large"):
-        total(1e30, 1.0)
+def test_infinite_alerts_read_back_as_infinite(spark):
+    # Payloads made up for the test; the second user's name looks like an amount.
+    values = ['{"userId": "a", "amount": 1e400}', '{"userId": "\\"amount\\":\\"Infinity\\"", "amount": 1e400}']
+    alerts_topic = fraud.detect_alerts(make_messages(spark, values)).select(
+        "msg_id", "kafka_partition", "kafka_offset", "ts", fraud.alert_payload().alias("value")
+    )
+    points = alerts.to_points(alerts_topic, NOW).collect()
+    assert {(p.user_id, p.amount) for p in points} == {("a", float("inf")), ('"amount":"Infinity"', float("inf"))}
 
 
 def test_numbers_keep_their_json_text(spark):
@@ -174,3 +208,26 @@ def test_estimated_users_are_close(spark):
     values = [f'{{"userId": "u{i % 3000}", "amount": 20000}}' for i in range(6000)]
     (row,) = fraud.fraud_daily_users_approx(make_messages(spark, values)).collect()
     assert row["alerts"] == 6000 and abs(row["users"] - 3000) <= 0.15 * 3000
+
+
+def test_store_is_reconciled_with_the_topic(spark):
+    at = [dt.datetime(2024, 1, 1, 10, 0, s, tzinfo=dt.timezone.utc) for s in range(7)]
+    iso = [t.strftime("%Y-%m-%dT%H:%M:%SZ") for t in at]
+    values = [
+        variant(userId="agrees", timestamp=iso[0], amount=11000), variant(userId="agrees", timestamp=iso[0], amount=12000),
+        variant(userId="lost", timestamp=iso[1], amount=13000), variant(userId="", timestamp=iso[2], amount=14000),
+        variant(userId="differs", timestamp=iso[3], amount=15000), variant(userId="no time", timestamp=None),
+        variant(userId="small", timestamp=iso[4], amount=5), variant(userId="bad time", timestamp="yesterday"),
+    ]
+    messages = make_messages(spark, values)
+    kept, other = "suspicious_transactions", "card_declines"
+    rows = [
+        (1, kept, "agrees", "amount", 1.0, at[0]), (9, kept, "agrees", "amount", 12000.0, at[0]), (3, kept, None, "amount", 14000.0, at[2]),
+        (4, kept, "differs", "amount", 15001.0, at[3]), (5, kept, "", "amount", 7.0, at[5]), (6, other, "lost", "amount", 13000.0, at[1]),
+        (7, kept, "lost", "risk_score", 13000.0, at[1]),
+    ]
+    points = spark.createDataFrame(rows, "seq bigint, measurement string, user_id string, field string, value double, time timestamp")
+    found = alerts.fraud_store_reconcile(messages.unionByName(messages), points).collect()
+    assert sorted((r.status, r.user_id, r.time.second, r.expected_amount, r.stored_amount) for r in found) == [
+        ("differs", "differs", 3, 15000.0, 15001.0), ("missing", "lost", 1, 13000.0, None), ("unexpected", None, 5, None, 7.0),
+    ]

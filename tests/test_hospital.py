@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from opsledger.plans import hospital
+from tests.conftest import explain_text
 
 DAY_ONE, DAY_TWO = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -66,3 +69,38 @@ def test_daily_top_and_visits(spark):
     monthly = [(r["medecin_id"], r["consultations"], r["patients"])
                for r in hospital.consultations_per_doctor_month(c).orderBy("medecin_id").collect()]
     assert monthly == [(1, 3, 2), (2, 1, 1), (3, 1, 0), (9, 1, 1)]
+
+
+def research_tables(spark):
+    """Made-up patients: six of one group, four of another, five without birth date or city, and one never seen."""
+    day = dt.date(2024, 5, 17)
+    patients = [(i, dt.date(1980 + i, 1, 1), "Lyon") for i in range(6)] + [(i, dt.date(1995, 1, 1), "Lyon") for i in range(10, 14)]
+    patients += [(i, None, None) for i in range(20, 25)] + [(14, dt.date(1995, 1, 1), "Lyon")]
+    visits = [(i, day, 1 if i % 2 else None, pid) for i, (pid, *_) in enumerate(patients[:-1])]
+    visits += [(50, day, 7, 0), (51, day, 1, 0), (52, day, 1, 0), (53, day, 1, 999), (54, day, 1, None)]
+    return (
+        spark.createDataFrame(visits, "consultation_id bigint, date date, medecin_id bigint, patient_id bigint"),
+        spark.createDataFrame([(1, "Dr A", "Cardiologie")], "id bigint, name string, specialite string"),
+        spark.createDataFrame(patients, "id bigint, birth_date date, city string"),
+    )
+
+
+def test_research_extract_hides_small_groups_and_ids(spark):
+    tables = research_tables(spark)
+    found = hospital.research_extract(*tables, secret=b"made up for this test").collect()
+    groups = {}
+    for row in found:
+        groups.setdefault((row.birth_decade, row.city), []).append(row)
+    assert {key: (len(rows), len({r.patient_code for r in rows})) for key, rows in groups.items()} == {
+        (1980, "Lyon"): (9, 6), (None, None): (5, 5),
+    }
+    assert {r.month for r in found} == {dt.date(2024, 5, 1)} and {r.specialite for r in found} == {"Cardiologie", None}
+    again = hospital.research_extract(*tables, secret=b"another").collect()
+    assert not {r.patient_code for r in found} & {r.patient_code for r in again}
+    with pytest.raises(ValueError, match="secret"):
+        hospital.research_extract(*tables, secret=b"")
+
+
+def test_the_secret_shows_in_no_plan(spark):
+    plan = explain_text(hospital.research_extract(*research_tables(spark), secret=b"made up for this test"))
+    assert "made up" not in plan and b"made up for this test".hex() not in plan

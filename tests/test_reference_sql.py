@@ -58,6 +58,11 @@ PAIRS = [
     (hospital.doctor_daily_top_job, hospital_sql.TOP_THREE_DOCTORS_PER_DAY_SQL),
     (hospital.consultations_per_specialty_job, hospital_sql.LOAD_PER_SPECIALTY_SQL),
     (hospital.patient_visit_counts_job, hospital_sql.VISITS_PER_PATIENT_SQL),
+    (sales.sales_abc_classes_job, sales_sql.ABC_CLASSES_SQL),
+    (incidents.incident_outages_job, incidents_sql.OUTAGES_SQL),
+    (hospital.patient_return_rate_job, hospital_sql.RETURNS_WITHIN_30_DAYS_SQL),
+    (weather.weather_hot_spells_job, weather_sql.HOT_SPELLS_SQL),
+    (messages.message_delivery_audit_job, messages.DELIVERY_AUDIT_SQL),
     (messages.messages_dedup_redelivered_job, messages.REDELIVERY_FREE_MESSAGES_SQL),
     (weather.weather_rejects_job, weather_sql.WEATHER_REJECTS_SQL),
     (weather.weather_hot_counts_job, weather_sql.HOT_COUNTS_PER_STATION_SQL),

@@ -189,3 +189,15 @@ def test_jobs_pass_kafka_options_to_the_source(spark, scratch_dir, monkeypatch,
     monkeypatch.setattr(module, "read_topic_stream", stand_in)
     with pytest.raises(Opened):
         run(spark, None, scratch_dir, bootstrap_servers="broker:9092", topic="in", min_partitions=64)
+
+
+def test_a_second_run_of_the_store_writes_no_point(spark, tables_small, scratch_dir):
+    options = {"file_glob": "transaction_messages.parquet"}
+    clocks = [dt.datetime(2024, 7, day, tzinfo=dt.timezone.utc) for day in (1, 2)]
+    first = live_fraud.run_store(spark, tables_small, scratch_dir, clocks[0], **options)
+    points, written = sorted(map(tuple, first.collect()), key=str), spark.read.parquet(live_fraud.store_path(scratch_dir)).count()
+    second = live_fraud.run_store(spark, tables_small, scratch_dir, clocks[1], **options)
+    assert sorted(map(tuple, second.collect()), key=str) == points
+    assert spark.read.parquet(live_fraud.store_path(scratch_dir)).count() == written
+    times = {row.time for row in second.collect()}
+    assert dt.datetime(2024, 7, 1) in times and dt.datetime(2024, 7, 2) not in times
