@@ -1,10 +1,12 @@
-"""Dropping lines whose template recurs across documents.
+"""Dropping lines that recur across documents, as they stand or as instances of a template.
 
 Lines are parsed like log messages, by a tree of fixed depth: the number of words
 chooses a branch, the leading words choose the node, and a node's templates are
 its lines with the variable fields left open. Words with a digit always count as
-variable; besides, one stretch of the remaining words may vary. Where hardly any
-constant words are left, as in tables of numbers, a line recurs only as it stands.
+variable; besides, one stretch of the remaining words may vary.
+
+Any two documents may happen to phrase a short sentence alike. So lines that differ count as
+recurring only if very many documents hold their template, and if most of its words are constant.
 """
 
 from __future__ import annotations
@@ -16,58 +18,57 @@ from opsledger.llm.staging import stage
 
 MIN_WORDS = 5
 LEADING_WORDS = 3
-STRETCHES = 4
-CONSTANT_WORDS = 3
+STRETCHES = 3
+CONSTANT_WORDS = 8
+# Documents that must hold a template before lines that differ count as its instances.
+MIN_DOCUMENTS = 50
 _VARIABLE = "<*>"
 _LAST = (1 << 63) - 1
 
 
 def line_templates(line: Column, leading: int = LEADING_WORDS, stretches: int = STRETCHES) -> Column:
-    """Hashes of the templates that ``line`` is an instance of, one per stretch of words left open.
+    """Hashes of the line's own words (an even number) and of the templates it is an instance of (odd ones).
 
     Two lines share a template if they have equally many words, the same leading
     words, and differ in the words of a single stretch at most. A template needs
-    ``CONSTANT_WORDS`` constant words and no more variable ones than constant ones
-    outside the open stretch; in place of any other stands the hash of the line's own words.
+    ``CONSTANT_WORDS`` constant words, at least three in four of those outside the open stretch.
     """
 
-    def parse(own: Column, words: Column) -> Column:
+    def parse(words: Column) -> Column:
         count = F.size(words)
         rest = F.greatest(count - leading, F.lit(0))
         node = F.xxhash64(count, F.slice(words, 1, leading))
-        variable = count - F.size(F.array_remove(words, _VARIABLE))
+        constant = F.size(F.array_remove(words, _VARIABLE))
 
         def stretch(number: int) -> Column:
             first, end = ((rest * n / stretches).cast("int") for n in (number, number + 1))
             return F.slice(words, first + leading + 1, end - first)
 
-        def telling(number: int, variable: Column) -> Column:
-            constant = F.size(F.array_remove(words, _VARIABLE)) - F.size(F.array_remove(stretch(number), _VARIABLE))
-            kept = count - F.size(stretch(number))
-            return (variable == 0) | ((constant >= CONSTANT_WORDS) & (2 * constant >= kept))
-
-        def template(number: int, hashes: Column, variable: Column) -> Column:
+        def template(number: int, hashes: Column) -> Column:
+            left = hashes[stretches] - F.size(F.array_remove(stretch(number), _VARIABLE))
             fixed = F.xxhash64(node, F.lit(number), *(hashes[m] for m in range(stretches) if m != number))
-            return F.when(telling(number, variable), fixed).otherwise(F.xxhash64(F.lit("own words"), own))
+            return F.when((left >= CONSTANT_WORDS) & (4 * left >= 3 * (count - F.size(stretch(number)))), fixed.bitwiseOR(F.lit(1)))
 
-        hashes = F.array(*(F.xxhash64(stretch(n)) for n in range(stretches)), variable.cast("bigint"))
-        return F.transform(
-            F.array(hashes), lambda h: F.array(*(template(n, h, h[stretches]) for n in range(stretches)))
-        )[0]
+        hashes = F.array(*(F.xxhash64(stretch(n)) for n in range(stretches)), constant.cast("bigint"))
+        return F.transform(F.array(hashes), lambda h: F.array(*(template(n, h) for n in range(stretches))))[0]
 
     # Arrays of one element make their content a named value, which is then computed once.
     def parse_line(own: Column) -> Column:
         words = F.split(F.regexp_replace(own, r"[^ ]*\d[^ ]*", _VARIABLE), " ")
-        return F.transform(F.array(words), lambda words: parse(own, words))[0]
+        templates = F.transform(F.array(words), parse)[0]
+        return F.array_compact(F.array_append(templates, F.xxhash64(own).bitwiseAND(F.lit(-2))))
 
     return F.transform(F.array(F.trim(F.regexp_replace(line, r"\s+", " "))), parse_line)[0]
 
 
-def drop_recurring_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Remove from every document the lines whose template, or own words, an earlier document holds already.
+def drop_recurring_lines(
+    documents: DataFrame, min_words: int = MIN_WORDS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
+    """Remove from every document the lines that an earlier document holds, and later instances of common templates.
 
-    Earlier means a smaller ``doc_id``; rows without one come last. Lines of fewer
-    than ``min_words`` words always stay, and so do repetitions within one document.
+    A line goes if an earlier document has the same words in a line, or another instance of a template
+    that at least ``min_documents`` documents hold. Earlier means a smaller ``doc_id``; rows without
+    one come last. Lines of fewer than ``min_words`` words always stay, and so do repetitions within one document.
     Returns all columns of ``documents`` with the new ``text`` (null stays null), and
     ``dropped_lines``, the 0-based numbers of the lines removed.
     """
@@ -76,14 +77,23 @@ def drop_recurring_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
         name += "_"
     keyed = documents.withColumn(name, F.xxhash64("doc_id", "text"))
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST))
-    lines = keyed.select(name, place.alias("place"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    long_enough = F.length(F.regexp_replace(F.trim("line"), r"\S+\s*", "x")) >= min_words
-    templates = stage(
-        lines.where(long_enough).select(name, "place", "line_no", F.explode(line_templates(F.col("line"))).alias("template")),
-        "line_templates",
+
+    def parse(line: Column, number: Column) -> Column:
+        long_enough = F.length(F.regexp_replace(F.trim(line), r"\S+\s*", "x")) >= min_words
+        return F.struct(number.alias("line_no"), F.when(long_enough, line_templates(line)).alias("templates"))
+
+    lines = F.filter(F.transform(F.split("text", "\n"), parse), lambda line: line["templates"].isNotNull())
+    parsed = stage(keyed.select(name, place.alias("place"), lines.alias("lines")), "line_templates")
+    # Each document counts once for a template, however many of its lines are instances.
+    own = parsed.select("place", F.explode(F.array_distinct(F.flatten("lines.templates"))).alias("template"))
+    spread = own.groupBy("template").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("documents")
+    )
+    enough = (F.col("template") % 2 == 0) | (F.col("documents") >= min_documents)
+    recurring = stage(spread.where(enough & (F.col("first") < F.col("last"))).select("template", "first"), "line_templates")
+    templates = parsed.select(name, "place", F.explode("lines").alias("line")).select(
+        name, "place", "line.line_no", F.explode("line.templates").alias("template")
     )
-    firsts = templates.groupBy("template").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    recurring = stage(firsts.where("first < last").select("template", "first"), "line_templates")
     dropped = templates.join(recurring, "template").where("place > first").groupBy(name).agg(
         F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
     )

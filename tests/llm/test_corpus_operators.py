@@ -128,32 +128,44 @@ def test_packed_ids_are_those_of_the_plain_tokenizer_whatever_the_white_space(sp
     assert {r.doc_id: r.ids_crc32 for r in pieces} == wanted
 
 
-def test_lines_with_a_recurring_template_go(spark, odd, empty):
-    # Made-up log lines; the second and third differ from the first in one field.
+def test_lines_that_an_earlier_document_holds_go(spark, odd, empty):
     rows = [
-        (1, "user a1 logged in from host north today\nshort line\nonly here and nowhere else at all"),
-        (2, "user a2 logged in from host north today\nshort line"),
-        (3, "user a3 logged in from host north now\nuser a3 logged out of host north today"),
+        (1, "the very same words in a line\nshort line\nonly here and nowhere else at all"),
+        (2, "the very  same words in a line \nshort line"),
+        (3, "the very same words in this line\nthe very same words in this line"),
     ]
     found = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found[1].text == rows[0][1] and found[1].dropped_lines == []
     assert found[2].text == "short line" and found[2].dropped_lines == [0]
-    assert found[3].dropped_lines == [0]
+    assert found[3].text == rows[2][1]
     kept = drop_recurring_lines(odd)
     assert kept.count() == len(ODD) and kept.where("doc_id = 1 and text is null").count() == 1
     assert drop_recurring_lines(empty).count() == 0
 
 
-def test_different_tables_of_numbers_stay(spark):
-    # Made-up tables and log lines.
-    rows = [
-        (1, "1 20 300 4.5 6\n2 21 301 4.6 7\nNorth 10 11 12 13 14\n2024-01-01 10:00 INFO request 17 took 20 ms"),
-        (2, "8 90 700 1.5 3\n9 91 701 1.6 4\nNorth 20 21 22 23 24\n2024-01-02 11:30 INFO request 18 took 35 ms"),
-        (3, "8 90  700 1.5 3\n5 55 555 5.5 5"),
+def test_sentences_that_resemble_others_stay(spark):
+    # Clean sentences, tables and steps made up for the test. Each resembles those of other documents.
+    ends = ["beach", "shop", "cinema", "dentist"]
+    texts = [
+        f"I went to the {ends[i % 4]}\nThe capital of this country is {WORDS[i % 22]}\n"
+        f"Step {i} add {i * 7} g of sugar to the bowl\n{i} 20 {i}00 4.5 6\nNorth {i} 11 12 {i} 14 15 16 17 18 19 20"
+        for i in range(200)
     ]
-    found = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert {i: r.dropped_lines for i, r in found.items()} == {1: [], 2: [3], 3: [0]}
-    assert found[3].text == "5 55 555 5.5 5"
+    found = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    for row in found:
+        earlier = {line for text in texts[: row.doc_id] for line in text.split("\n")}
+        assert row.text.split("\n") == [line for line in texts[row.doc_id].split("\n") if line not in earlier]
+
+
+def test_log_lines_of_very_many_documents_go(spark):
+    # Made-up log lines: a number, a time and two words in a row vary. The last document repeats one template often.
+    logs = [f"2024-01-01 10:{i % 60} the server {i} has closed the connection to client {WORDS[i % 22]} after it was idle" for i in range(60)]
+    many = [f"on day {i} the clerk wrote a short note about the harbour and its boats" for i in range(80)]
+    rows = [(i, f"{log}\n{sentence(i, 30)}") for i, log in enumerate(logs)] + [(90, "\n".join(many)), (91, many[5].replace("5", "500"))]
+    found = {r.doc_id: r.dropped_lines for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: [], **{i: [0] for i in range(1, 60)}, 90: [], 91: []}
+    stricter = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA), min_documents=61)
+    assert stricter.where("size(dropped_lines) > 0").count() == 0
 
 
 def test_archives_return_every_payload(spark, scratch_dir):
