@@ -23,15 +23,20 @@ CONSTANT_WORDS = 8
 # Documents that must hold a template before lines that differ count as its instances.
 MIN_DOCUMENTS = 50
 _VARIABLE = "<*>"
+# Matched from the start of a word only and without going back, as this runs over all text.
+_WITH_DIGIT = r"(?<![^ ])[^ \d]*+\d[^ ]*+"
 _LAST = (1 << 63) - 1
 
 
-def line_templates(line: Column, leading: int = LEADING_WORDS, stretches: int = STRETCHES) -> Column:
+def line_templates(
+    line: Column, min_words: int = MIN_WORDS, leading: int = LEADING_WORDS, stretches: int = STRETCHES
+) -> Column:
     """Hashes of the line's own words (an even number) and of the templates it is an instance of (odd ones).
 
     Two lines share a template if they have equally many words, the same leading
     words, and differ in the words of a single stretch at most. A template needs
-    ``CONSTANT_WORDS`` constant words, at least three in four of those outside the open stretch.
+    ``CONSTANT_WORDS`` constant words, at least two in three of those outside the open stretch.
+    A line of fewer than ``min_words`` words has null.
     """
 
     def parse(words: Column) -> Column:
@@ -47,16 +52,18 @@ def line_templates(line: Column, leading: int = LEADING_WORDS, stretches: int =
         def template(number: int, hashes: Column) -> Column:
             left = hashes[stretches] - F.size(F.array_remove(stretch(number), _VARIABLE))
             fixed = F.xxhash64(node, F.lit(number), *(hashes[m] for m in range(stretches) if m != number))
-            return F.when((left >= CONSTANT_WORDS) & (4 * left >= 3 * (count - F.size(stretch(number)))), fixed.bitwiseOR(F.lit(1)))
+            return F.when((left >= CONSTANT_WORDS) & (3 * left >= 2 * (count - F.size(stretch(number)))), fixed.bitwiseOR(F.lit(1)))
 
         hashes = F.array(*(F.xxhash64(stretch(n)) for n in range(stretches)), constant.cast("bigint"))
         return F.transform(F.array(hashes), lambda h: F.array(*(template(n, h) for n in range(stretches))))[0]
 
     # Arrays of one element make their content a named value, which is then computed once.
     def parse_line(own: Column) -> Column:
-        words = F.split(F.regexp_replace(own, r"[^ ]*\d[^ ]*", _VARIABLE), " ")
+        words = F.split(F.regexp_replace(own, _WITH_DIGIT, _VARIABLE), " ")
         templates = F.transform(F.array(words), parse)[0]
-        return F.array_compact(F.array_append(templates, F.xxhash64(own).bitwiseAND(F.lit(-2))))
+        found = F.array_compact(F.array_append(templates, F.xxhash64(own).bitwiseAND(F.lit(-2))))
+        spaces = F.length(own) - F.length(F.translate(own, " ", ""))
+        return F.when((spaces >= min_words - 1) & (own != ""), found)
 
     return F.transform(F.array(F.trim(F.regexp_replace(line, r"\s+", " "))), parse_line)[0]
 
@@ -79,8 +86,7 @@ def drop_recurring_lines(
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST))
 
     def parse(line: Column, number: Column) -> Column:
-        long_enough = F.length(F.regexp_replace(F.trim(line), r"\S+\s*", "x")) >= min_words
-        return F.struct(number.alias("line_no"), F.when(long_enough, line_templates(line)).alias("templates"))
+        return F.struct(number.alias("line_no"), line_templates(line, min_words).alias("templates"))
 
     lines = F.filter(F.transform(F.split("text", "\n"), parse), lambda line: line["templates"].isNotNull())
     parsed = stage(keyed.select(name, place.alias("place"), lines.alias("lines")), "line_templates")
