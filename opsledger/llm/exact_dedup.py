@@ -46,7 +46,8 @@ class DigestIndex:
 
         Texts are equal when they are identical; null counts as empty. A text that
         the index holds already is dropped. Of equal new texts the one with the
-        largest ``doc_id`` stays (rows that repeat this id too stay together).
+        largest ``doc_id`` stays (rows that repeat this id too stay together). Documents that
+        are admitted again, as after a job that failed later on, get the same answer again.
 
         Returns one row per document: ``doc_id``, ``keep_id`` (the document that
         stays in its place), ``group_size`` (equal texts among these documents),
@@ -66,9 +67,7 @@ class DigestIndex:
         # Most texts are new and single; only the others need an answer from elsewhere.
         shared = groups.where("group_size > 1").join(known.select(DIGEST), DIGEST, "left_anti")
         answers = stage(
-            known.withColumn("known", F.lit(True)).unionByName(
-                shared.select(DIGEST, F.col("newest_id").alias("keep_id"), "group_size", F.lit(False).alias("known"))
-            ),
+            known.unionByName(shared.select(DIGEST, F.col("newest_id").alias("keep_id"), "group_size")),
             "exact_dedup",
         )
         keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
@@ -76,6 +75,6 @@ class DigestIndex:
             "doc_id",
             keep_id.alias("keep_id"),
             F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"),
-            (~F.coalesce("known", F.lit(False)) & keep_id.eqNullSafe(F.col("doc_id"))).alias("kept"),
+            keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
             DIGEST,
         )

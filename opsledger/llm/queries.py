@@ -34,10 +34,18 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which document stays for each text, by a new digest index that takes in all documents."""
+    """Which document stays for each text, by a new digest index that takes in the newer half of the documents first."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = DigestIndex(spark, f"digests_{uuid.uuid4().hex}", new_run_dir(spark, "digest_index"), buckets)
-    return index.admit(read_table(spark, tables_dir, "documents"))
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    middle = documents.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0]
+    newer = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    admitted = index.admit(documents.where(newer)).unionByName(index.admit(documents.where(~newer)))
+    # Each half has counted its own copies of a text.
+    halves = admitted.select("text_sha256", "group_size", (F.col("doc_id") > F.lit(middle)).alias("half")).distinct()
+    sizes = halves.groupBy("text_sha256").agg(F.sum("group_size").alias("all"), F.count("*").alias("n")).where("n > 1")
+    found = admitted.join(sizes.drop("n"), "text_sha256", "left")
+    return found.select("doc_id", "keep_id", F.coalesce("all", "group_size").alias("group_size"), "kept", "text_sha256")
 
 
 def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

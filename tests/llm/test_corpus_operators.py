@@ -64,6 +64,7 @@ def test_exact_dedup_keeps_the_newest_and_remembers_texts(spark, odd, empty, scr
     assert hashlib.sha256(b"").hexdigest() in {r.text_sha256 for r in rows}
     later = index.admit(spark.createDataFrame([(50, ""), (51, "new text")], SCHEMA)).collect()
     assert {(r.doc_id, r.keep_id, r.kept) for r in later} == {(50, 2, False), (51, 51, True)}
+    assert by_text(index.admit(odd).collect()) == by_text(rows)
 
 
 def test_token_files_hold_the_ids_of_the_plain_tokenizer(odd, empty, scratch_dir):
