@@ -23,7 +23,8 @@ CONSTANT_WORDS = 8
 # Documents that must hold a template before lines that differ count as its instances.
 MIN_DOCUMENTS = 50
 _VARIABLE = "<*>"
-# Matched from the start of a word only and without going back, as this runs over all text.
+# These run over all text: one passes over single spaces, the other never goes back.
+_UNEVEN_SPACE = r" \s+|[^\S ]\s*"
 _WITH_DIGIT = r"(?<![^ ])[^ \d]*+\d[^ ]*+"
 _LAST = (1 << 63) - 1
 
@@ -65,7 +66,7 @@ def line_templates(
         spaces = F.length(own) - F.length(F.translate(own, " ", ""))
         return F.when((spaces >= min_words - 1) & (own != ""), found)
 
-    return F.transform(F.array(F.trim(F.regexp_replace(line, r"\s+", " "))), parse_line)[0]
+    return F.transform(F.array(F.trim(F.regexp_replace(line, _UNEVEN_SPACE, " "))), parse_line)[0]
 
 
 def drop_recurring_lines(
