@@ -22,6 +22,8 @@ from opsledger.llm.text_blocks import SpanHasher, TextBlock, mix, spans, text_bl
 
 SIMILARITY = 0.8
 MIN_WORDS = 8
+# Windows that are embedded and compared together, which bounds memory.
+WINDOWS_AT_ONCE = 20_000
 WALKS = 8
 SAMPLES = 8
 SAMPLED_POSITIONS = 2
@@ -96,26 +98,28 @@ def prepare_items(ids: list[int], texts: list[str | None], similarity: float, mi
     return Items(kept, words, edits, anchors)
 
 
-def anchored_windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> np.ndarray:
-    """Distinct rows of (text, item, first word, skipped): where items would lie, given a run of words they share.
+def anchored_windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> Iterator[np.ndarray]:
+    """Rows of (text, item, first word, skipped): where items would lie, given a run of words they share.
 
     Where an item would begin before its text does, the window begins with the text,
-    and ``skipped`` words of the item have no counterpart.
+    and ``skipped`` words of the item have no counterpart. The rows of a piece are distinct. A run
+    that very many items share gives many pieces of about ``WINDOWS_AT_ONCE`` rows.
     """
-    found = []
     for length, (hashes, item, position) in items.anchors.items():
         runs = _runs(words, length)
         first = np.searchsorted(hashes, runs)
-        hit = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == runs)
-        count = np.searchsorted(hashes, runs[hit], "right") - first[hit]
-        entry = np.repeat(first[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        start = np.repeat(hit, count)
-        text = np.searchsorted(bounds, start, "right") - 1
-        within = start + length <= bounds[text + 1]
-        skipped = np.maximum(bounds[text] - start + position[entry], 0)
-        start = start - position[entry] + skipped
-        found.append(np.column_stack([text, item[entry], start, skipped])[within])
-    return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 4), np.int64)
+        hits = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == runs)
+        counts = np.searchsorted(hashes, runs[hits], "right") - first[hits]
+        pieces = np.cumsum(counts) // WINDOWS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(pieces)) + 1
+        for hit, count in zip(np.split(hits, cuts), np.split(counts, cuts), strict=True):
+            entry = np.repeat(first[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            start = np.repeat(hit, count)
+            text = np.searchsorted(bounds, start, "right") - 1
+            within = start + length <= bounds[text + 1]
+            skipped = np.maximum(bounds[text] - start + position[entry], 0)
+            start = start - position[entry] + skipped
+            yield np.unique(np.column_stack([text, item[entry], start, skipped])[within], axis=0)
 
 
 def cgk_embed(rows: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
@@ -205,28 +209,26 @@ def _search(documents: DataFrame, items: Items, schema: str) -> DataFrame:
             leaks = []
             for block in text_blocks(pc.utf8_lower(batch.column(1))):
                 words, bounds = _words(block, hash_spans)
-                windows = anchored_windows(words, bounds, items)
-                # Without edits the shared run is the whole item.
-                whole = unedited[windows[:, 1]]
-                copies = np.unique(windows[whole, :2], axis=0).tolist()
-                leaks += [(block.first + row, items.ids[number], 0) for row, number in copies]
-                windows = windows[~whole]
-                if not len(windows):
-                    continue
-                text, item, start, skipped = windows.T
-                length = ends[item + 1] - ends[item] - skipped
-                width = int(length.max())
-                rows = _gather(words, start, np.minimum(start + length, bounds[text + 1]), width)
-                alike = similar_after_embedding(rows, _gather(flat, ends[item] + skipped, ends[item + 1], width), length)
                 best: dict[tuple[int, int], int] = {}
-                for row, number, first in np.unique(windows[alike, :3], axis=0).tolist():
-                    edits, size = items.edits[number], len(items.words[number])
-                    part = words[max(bounds[row], first - edits) : min(bounds[row + 1], first + size + edits)]
-                    distance = edit_distance_within(items.words[number], part)
-                    if distance <= edits:
-                        key = (block.first + row, number)
-                        best[key] = min(distance, best.get(key, distance))
-                leaks += [(row, items.ids[number], distance) for (row, number), distance in best.items()]
+                for windows in anchored_windows(words, bounds, items):
+                    # Without edits the shared run is the whole item.
+                    whole = unedited[windows[:, 1]]
+                    best |= {(row, number): 0 for row, number in windows[whole, :2].tolist()}
+                    windows = windows[~whole]
+                    if not len(windows):
+                        continue
+                    text, item, start, skipped = windows.T
+                    length = ends[item + 1] - ends[item] - skipped
+                    width = int(length.max())
+                    rows = _gather(words, start, np.minimum(start + length, bounds[text + 1]), width)
+                    alike = similar_after_embedding(rows, _gather(flat, ends[item] + skipped, ends[item + 1], width), length)
+                    for row, number, first in np.unique(windows[alike, :3], axis=0).tolist():
+                        edits, size = items.edits[number], len(items.words[number])
+                        part = words[max(bounds[row], first - edits) : min(bounds[row + 1], first + size + edits)]
+                        distance = edit_distance_within(items.words[number], part)
+                        if distance <= edits:
+                            best[row, number] = min(distance, best.get((row, number), distance))
+                leaks += [(block.first + row, items.ids[number], distance) for (row, number), distance in best.items()]
             columns = list(zip(*leaks, strict=True)) or [(), (), ()]
             doc_ids = batch.column(0).take(pa.array(columns[0], pa.int64()))
             yield pa.RecordBatch.from_arrays(
