@@ -23,6 +23,10 @@ from opsledger.session import new_run_dir
 from opsledger.sources.tables import read_table
 
 
+# Tasks that the copies of one text are dealt to.
+COPY_PARTS = 32
+
+
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names, which all machines must have."""
     return posixpath.join(os.environ["TOKENIZER_DIR"], name)
@@ -44,7 +48,10 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Each half has counted its own copies of a text.
     halves = admitted.select("text_sha256", "group_size", (F.col("doc_id") > F.lit(middle)).alias("half")).distinct()
     sizes = halves.groupBy("text_sha256").agg(F.sum("group_size").alias("all"), F.count("*").alias("n")).where("n > 1")
-    found = admitted.join(sizes.drop("n"), "text_sha256", "left")
+    # A text that very many documents hold is dealt to several tasks by its copies' ids.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part")
+    dealt = admitted.withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)), F.lit(0)).cast("int"))
+    found = dealt.join(sizes.select("text_sha256", "all", parts), ["text_sha256", "part"], "left")
     return found.select("doc_id", "keep_id", F.coalesce("all", "group_size").alias("group_size"), "kept", "text_sha256")
 
 
