@@ -3,7 +3,10 @@
 1. Documents with equal sets become one node.
 2. The n-grams of each set are hashed into random groups. Two similar sets have some
    groups in common, so documents that share any group form a family.
-3. Within a family, a tree holds the numbers of n-grams per group as points. The sum of
+3. A passage that many documents share gives them groups in common too. Families that
+   are too large for one task are therefore parted by the rarest n-grams of their members,
+   of which similar sets always have one in common.
+4. Within a family, a tree holds the numbers of n-grams per group as points. The sum of
    the smaller numbers bounds the overlap from above, for single documents as for whole
    branches, and the pairs that survive are verified on the full sets.
 """
@@ -16,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.llm.components import connected_components
@@ -28,7 +31,7 @@ GROUPS = 40
 COORDINATES = 128
 BRANCH = 64
 # N-grams of the documents that one task compares with as many others.
-COMPARED_AT_ONCE = 2_000_000
+COMPARED_AT_ONCE = 500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -201,18 +204,38 @@ def _summaries(documents: DataFrame, words: int, threshold: float) -> DataFrame:
     return _texts(documents).mapInArrow(summarise, f"{schema}, signatures array<bigint>")
 
 
-def _blocks_of(families: DataFrame) -> DataFrame:
-    """``families`` with ``blocks``, the number of parts to cut each ``family`` into, so that memory stays bounded."""
-    blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / COMPARED_AT_ONCE).alias("blocks"))
-    return families.drop("n_shingles").join(stage(blocks, "jaccard_join"), "family")
+def _sharing_any(keys: DataFrame) -> DataFrame:
+    """``node`` and ``family`` of the nodes that a chain of common values of ``key`` connects with others."""
+    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
+    sharing = keys.join(stage(shared.drop("last"), "jaccard_join").hint("merge"), "key")
+    families = connected_components(sharing.select(F.col("node").alias("a"), "b").where("a > b").distinct())
+    return stage(families.withColumnRenamed("component", "family"), "jaccard_join")
+
+
+def _rarest_shared(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``key``: so many of the rarest n-grams of each set that two similar sets share at least one.
+
+    A similar set holds ``percent`` percent of a set's n-grams. So it can't do without
+    all of the rarest ones, once these are more than the rest. N-grams of one set
+    only come first in this order, and as nothing shares them they are not returned.
+    """
+    needed = F.ceil(F.size("set") * F.lit(percent) / 100 - 1e-6)
+    grams = sets.select("node", needed.alias("needed"), F.explode("set").alias("key"))
+    holders = grams.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = grams.join(stage(holders, "jaccard_join").hint("merge"), "key")
+    own = Window.partitionBy("node")
+    placed = shared.select(
+        "node", "key", "needed", F.row_number().over(own.orderBy("holders", "key")).alias("place"), F.count("*").over(own).alias("n")
+    )
+    return stage(placed.where("place <= n - needed + 1").select("node", "key"), "jaccard_join")
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``family``, ``blocks``, ``node`` and its full ``set``, read again from one document of each node.
+    """``family``, ``large``, ``node`` and its full ``set``, read again from one document of each node.
 
     A document row that is repeated gives a repeated node.
     """
-    kept = ["family", "blocks", "node"]
+    kept = ["family", "large", "node"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_spans = SpanHasher()
@@ -224,7 +247,18 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*places, column], [*kept, "set"])
 
     texts = _texts(documents).join(nodes.hint("merge"), ["doc_id", "text_hash"])
-    return texts.select(*kept, "text").mapInArrow(read, "family bigint, blocks bigint, node bigint, set array<bigint>")
+    return texts.select(*kept, "text").mapInArrow(read, "family bigint, large boolean, node bigint, set array<bigint>")
+
+
+def _families_of_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` with large families parted, and ``blocks``, the number of pieces to cut each family into."""
+    large = sets.where("large").select("node", "set")
+    parted = _sharing_any(_rarest_shared(large, percent))
+    sizes = stage(large.select("node", F.size("set").alias("n")).join(parted, "node"), "jaccard_join")
+    blocks = sizes.groupBy("family").agg(F.ceil(F.sum("n") / COMPARED_AT_ONCE).alias("blocks"))
+    places = stage(parted.join(blocks, "family"), "jaccard_join")
+    small = sets.where("not large").select("family", F.lit(1).cast("bigint").alias("blocks"), "node", "set")
+    return small.unionByName(large.join(places, "node"))
 
 
 def _links_within(sets: DataFrame, percent: int) -> DataFrame:
@@ -270,13 +304,11 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
         "jaccard_join",
     )
 
-    signatures = classes.select("node", F.explode("signatures").alias("signature"))
-    shared = signatures.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    sharing = signatures.join(stage(shared.drop("last"), "jaccard_join").hint("merge"), "signature")
-    families = connected_components(sharing.select(F.col("node").alias("a"), "b").where("a > b").distinct())
-    families = stage(families.withColumnRenamed("component", "family"), "jaccard_join")
-    members = families.join(classes.select("node", "doc_id", "text_hash", "n_shingles"), "node")
-    sets = _sets_of(documents, stage(_blocks_of(members), "jaccard_join"), words)
+    families = _sharing_any(classes.select("node", F.explode("signatures").alias("key")))
+    members = stage(families.join(classes.select("node", "doc_id", "text_hash", "n_shingles"), "node"), "jaccard_join")
+    large = members.groupBy("family").agg((F.sum("n_shingles") > COMPARED_AT_ONCE).alias("large"))
+    members = stage(members.drop("n_shingles").join(stage(large, "jaccard_join"), "family"), "jaccard_join")
+    sets = _families_of_sets(stage(_sets_of(documents, members, words), "jaccard_join"), percent)
     found = connected_components(stage(_links_within(sets, percent), "jaccard_join"))
 
     located = classes.select("d1", "d2", "doc_id", "node").join(found, "node", "left")
