@@ -48,8 +48,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(checkpoint_root(spark), "opsledger", job, uuid.uuid4().hex)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    system, hadoop_path = _file_system(spark, path)
+    system.mkdirs(hadoop_path)
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path`` whose writing job has finished."""
+    system, hadoop_path = _file_system(spark, path)
+    if not system.exists(hadoop_path):
+        return []
+    names = [status.getPath().getName() for status in system.listStatus(hadoop_path) if status.isDirectory()]
+    return [name for name in names if system.exists(_file_system(spark, posixpath.join(path, name, "_SUCCESS"))[1])]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    system, hadoop_path = _file_system(spark, path)
+    system.delete(hadoop_path, True)

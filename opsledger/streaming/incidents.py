@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.dates import utc_date, utc_midnight
@@ -201,3 +201,41 @@ def run_windowed_by_service_day(
         ),
     )
     return sinks.read_upserts(spark, path, ["service", "day"])
+
+
+def arrivals_by_day(rows: DataFrame) -> DataFrame:
+    """Rows per service and UTC day of arrival."""
+    return rows.groupBy(utc_date(F.col("arrived_at")).alias("day"), "service").agg(F.count(F.lit(1)).alias("count"))
+
+
+def merged_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Counts of the same service and day added up."""
+    return arrivals.groupBy("day", "service").agg(F.sum("count").alias("count"))
+
+
+def standing_by_day(arrivals: DataFrame) -> DataFrame:
+    """Each service's count of all rows up to the end of each day on which any row arrived.
+
+    A service begins on the day of its first row, and keeps its count on days without one.
+    """
+    own = Window.partitionBy("service").orderBy("day")
+    steps = arrivals.select(
+        "service", "day", F.sum("count").over(own).alias("count"), F.lead("day").over(own).alias("next")
+    )
+    # One entry per calendar day, however many rows there are.
+    days = arrivals.agg(F.collect_set("day").alias("days"))
+    standing = F.filter("days", lambda day: (day >= F.col("day")) & (F.col("next").isNull() | (day < F.col("next"))))
+    return steps.crossJoin(F.broadcast(days)).select(F.explode(standing).alias("day"), "service", "count")
+
+
+def run_report_history(spark: SparkSession, landing: str, run_dir: str, fold_every: int = 20, **kw) -> DataFrame:
+    """How the running incidents per service stood at the end of each day of arrival.
+
+    The stream stores only the arrivals per service and day, folded every
+    ``fold_every`` batches, so neither its state nor its output grows with the number of batches.
+    """
+    stream = incident_stream(spark, landing, kw.get("max_files_per_trigger"))
+    path, ckpt = _paths(run_dir, "report_history")
+    write = sinks.folding_writer(path, arrivals_by_day, merged_arrivals, fold_every)
+    _run(spark, lambda: start_foreach_batch(stream, write, ckpt, trigger=kw.get("trigger", AVAILABLE_NOW)))
+    return standing_by_day(sinks.read_folded(spark, path, arrivals_by_day(stream).schema, merged_arrivals))

@@ -12,9 +12,11 @@ replacing what the failed attempt left, so the result is exactly-once:
   what a downstream consumer reads as the topic of updated rows.
 * **partials** (stateless): each batch writes mergeable partial aggregates of
   its own rows; the current result merges them, so the stream keeps no state.
+* **folded partials**: as before, but every few batches one writes the merged
+  partials of all batches so far, and folders that no reader needs go.
 
-Folders keep every batch; reading the current result touches only the newest
-snapshot, or merges the log.
+But for the last shape, folders keep every batch; reading the current result
+touches only the newest snapshot, or merges the log.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsledger.operators.latest import latest_per_key
+from opsledger.session import complete_folders, remove_own_folder
 
 BATCH_COL = "batch_id"
 
@@ -103,3 +106,53 @@ def partials_writer(path: str, partial: Callable[[DataFrame], DataFrame]) -> Cal
         partial(batch).write.mode("overwrite").parquet(_batch_path(path, batch_id))
 
     return write
+
+
+_FOLD, _BATCH = "upto", "batch"
+
+
+def _current_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Batch ids and names of the newest complete fold, if any, and of the complete batches after it."""
+    found = [(int(number), kind) for kind, _, number in (name.partition("=") for name in complete_folders(spark, path))]
+    fold = max((number for number, kind in found if kind == _FOLD), default=-1)
+    return sorted((n, f"{kind}={n}") for n, kind in found if n > fold or (n == fold and kind == _FOLD))
+
+
+def folding_writer(
+    path: str, partial: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame], every: int = 20
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``partial(batch)``, and at each ``every``-th folder a merge of all so far.
+
+    ``merge`` combines partials into partials of the same columns. A folder counts
+    from when its job has finished, so readers see whole batches only. A repeated
+    batch finds its folder and changes nothing. A fold leaves the folders that it
+    replaces for readers that have begun, and for a repetition of its own batch;
+    the next fold removes them. Only folders of this very writer are removed: a
+    restarted stream leaves at most ``2 * every`` unused ones of the run before.
+    """
+    written: list[tuple[int, str]] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = _current_folders(spark, path)
+        if current and current[-1][0] >= batch_id:
+            return
+        rows, kind = partial(batch), _BATCH
+        if len(current) >= every:
+            earlier = spark.read.schema(rows.schema).parquet(*(posixpath.join(path, name) for _, name in current))
+            rows, kind = merge(rows.unionByName(earlier)), _FOLD
+        name = f"{kind}={batch_id}"
+        rows.write.mode("overwrite").parquet(posixpath.join(path, name))
+        if kind == _FOLD:
+            for old in [entry for entry in written if entry < current[0]]:
+                remove_own_folder(spark, posixpath.join(path, old[1]))
+                written.remove(old)
+        written.append((batch_id, name))
+
+    return write
+
+
+def read_folded(spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The merged partials of all complete batches that ``folding_writer`` wrote to ``path``."""
+    current = [posixpath.join(path, name) for _, name in _current_folders(spark, path)]
+    return merge(spark.read.schema(schema).parquet(*current) if current else spark.createDataFrame([], schema))

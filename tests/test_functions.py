@@ -6,8 +6,10 @@ import datetime as dt
 import json
 import math
 import os
+import random
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -92,6 +94,26 @@ def test_lines_keep_file_positions(spark, scratch_dir):
     assert len({r["line_id"] for r in rows}) == len(rows)
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 64, 10_000])
+def test_line_numbers_do_not_depend_on_the_pieces(spark, scratch_dir, piece_bytes):
+    draws = random.Random(piece_bytes)
+    text = "".join(draws.choice(["a", "b ", "é", "\u2028", '"', "\n", "\r", "\r\n"]) for _ in range(400))
+    with open(os.path.join(scratch_dir, "large.csv"), "w", newline="", encoding="utf-8") as f:
+        f.write(text)
+    settings = {"spark.sql.files.maxPartitionBytes": piece_bytes, "spark.sql.files.openCostInBytes": 0}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = read_lines_with_position(spark, scratch_dir)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    wanted = re.split("\r\n|\r|\n", text)
+    wanted = wanted if wanted[-1] else wanted[:-1]
+    assert sorted((r["line_no"], r["value"]) for r in rows.collect()) == list(enumerate(wanted, 1))
+
+
 def test_topic_records_read_as_a_table(spark, tables_small):
     records = read_topic(spark, path=os.path.join(tables_small, "text_messages.parquet"))
     assert records.schema == TOPIC_SCHEMA

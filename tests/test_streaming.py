@@ -13,7 +13,7 @@ from opsledger.plans import alerts, incidents, weather
 from opsledger.sources.csv import INCIDENT_CSV_OPTIONS, INCIDENT_SCHEMA
 from opsledger.streaming import fraud as live_fraud
 from opsledger.streaming import incidents as live_incidents
-from opsledger.streaming import topics
+from opsledger.streaming import sinks, topics
 from opsledger.streaming.runner import await_all, checkpoint_of, start_foreach_batch
 from tests.conftest import make_messages
 
@@ -59,6 +59,43 @@ def test_live_reports_equal_batch(spark, scratch_dir):
     assert per_day.agg(F.sum("count")).first()[0] == 36
 
 
+def test_report_history_is_folded_and_survives_repeated_batches(spark, scratch_dir):
+    landing, run_dir = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "run")
+    wanted, totals = set(), {}
+    for wave in range(11):
+        services = [["IT", None], ["IT"], ["", "Net", "IT"]][wave % 3]
+        drop_wave(spark, landing, [(wave * 10 + i, service, "x") for i, service in enumerate(services)], wave * 24)
+        for service in services:
+            totals[service] = totals.get(service, 0) + 1
+        wanted |= {(START.date() + dt.timedelta(days=wave), *entry) for entry in totals.items()}
+        if wave in (7, 10):
+            found = live_incidents.run_report_history(spark, landing, run_dir, fold_every=3, max_files_per_trigger=1)
+            assert {tuple(r) for r in found.collect()} == wanted and found.count() == len(wanted)
+    assert len(os.listdir(os.path.join(run_dir, "out", "report_history"))) <= 10
+
+
+def test_a_reader_of_folded_batches_sees_finished_folders_only(spark, scratch_dir):
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def total():
+        return [tuple(r) for r in sinks.read_folded(spark, scratch_dir, one.schema, merge).collect()]
+
+    one = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    assert total() == []
+    write = sinks.folding_writer(scratch_dir, lambda batch: batch, merge, every=2)
+    for batch_id in range(7):
+        write(one, batch_id)
+        write(one, batch_id)
+        assert total() == [("a", batch_id + 1)]
+        assert len(os.listdir(scratch_dir)) <= 5
+    # What a failed attempt leaves has no end mark yet. The repeated batch replaces it.
+    one.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(os.path.join(scratch_dir, "batch=7"))
+    assert total() == [("a", 7)]
+    write(one, 7)
+    assert total() == [("a", 8)]
+
+
 def test_failure_of_one_query_stops_the_other(spark, scratch_dir):
     source = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
 
