@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from opsledger.llm.columns import numbered, quoted
 from opsledger.llm.ngrams import ngram_presence
 from opsledger.llm.text_blocks import text_blocks
 
@@ -24,6 +26,7 @@ UNDETERMINED = "und"
 LENGTHS = (1, 2, 3)
 BITS = 13
 SAMPLE_PER_LANGUAGE = 400
+SAMPLE = 10_000
 LANDMARKS = 512
 RIDGE = 1e-2
 HAS_LETTER = r"\p{L}"
@@ -52,8 +55,8 @@ def fit_kernel_ridge(present: np.ndarray, languages: list[str], landmarks: int =
     return LanguageModel(names, (chosen.T @ (root @ weights)).astype(np.float32))
 
 
-def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of about ``per_language`` documents of each language.
+def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, sample: int = SAMPLE) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of about ``per_language`` documents of each language, ``sample`` in all.
 
     Rows without a language or without any letter are left out. The driver gets
     bit vectors of fixed size, so its memory is bounded whatever the texts' lengths.
@@ -62,6 +65,7 @@ def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Lang
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
+    per_language = min(per_language, sample / len(counts))
     rates = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(1e6 * per_language / n) + 1)))
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.element_at(rates, F.col("lang")))
 
@@ -81,12 +85,15 @@ def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Lang
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``lang_pred`` and ``score`` (0 to 1) for every whole text; other columns but ``text`` are kept.
 
+    Columns that have these names already, in upper or lower case, are replaced.
+
     Texts that are null or hold no letter, and all texts if nothing was learned,
     are ``und`` with score 0.
     """
-    others = [c for c in documents.columns if c not in ("text", "lang_pred", "score")]
+    kept = [field for field in documents.schema if field.name.lower() not in ("text", "lang_pred", "score")]
+    others = [field.name for field in kept]
     letters = F.coalesce(F.col("text").rlike(HAS_LETTER), F.lit(False))
-    prepared = documents.select(*others, F.when(letters, F.col("text")).alias("text"))
+    prepared = documents.select(*map(quoted, others), F.when(letters, F.col("text")).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,5 +110,5 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*others, "lang_pred", "score"])
 
-    schema = ", ".join([*(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in others), "lang_pred string"])
-    return prepared.mapInArrow(score, f"{schema}, score double")
+    schema = StructType(kept).add("lang_pred", "string").add("score", "double")
+    return numbered(prepared).mapInArrow(score, schema)

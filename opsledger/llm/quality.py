@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from opsledger.llm.columns import numbered, quoted
 from opsledger.llm.ngrams import ngram_counts
 from opsledger.llm.text_blocks import SpanHasher, TextBlock, space_separated_words, text_blocks
 
@@ -110,11 +112,14 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
 def score(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     """``documents`` with ``score``, from 0 to 1, higher for better texts.
 
-    A null text counts as empty. Without a model every score is 0.5.
+    A null text counts as empty. Without a model every score is 0.5. A column that is
+    called score already, in upper or lower case, is replaced.
     """
+    fields = [field for field in documents.schema if field.name.lower() != "score"]
+    kept = [field.name for field in fields]
+    documents = documents.select(*map(quoted, kept))
     if model is None:
         return documents.withColumn("score", F.lit(0.5))
-    kept = [c for c in documents.columns if c != "score"]
 
     def vote_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_spans = SpanHasher()
@@ -124,5 +129,4 @@ def score(documents: DataFrame, model: QualityModel | None) -> DataFrame:
             scores = np.concatenate(scores) if scores else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*kept, "score"])
 
-    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept)
-    return documents.select(*kept).mapInArrow(vote_all, f"{schema}, score double")
+    return numbered(documents).mapInArrow(vote_all, StructType(fields).add("score", "double"))

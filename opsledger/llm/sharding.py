@@ -1,8 +1,8 @@
 """Dealing documents to shards of nearly equal size by Karmarkar-Karp differencing.
 
 Equal texts form a group that is never divided. Each task differences the groups
-of one slice of the digests into a partial partition, a few totals per slice are
-then differenced with each other, and every document looks up its shard.
+of one slice of the digests into partial partitions. These are differenced with each
+other, in several rounds if there are very many, and every document looks up its shard.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from opsledger.llm.staging import stage
 
 ROW_OVERHEAD = 8
-# Partial partitions that the driver combines, or one per slice if there are more slices.
-COMBINED_LAST = 4096
+# Documents for each task that differences groups or numbers the rows of a shard.
+ROWS_PER_SLICE = 20_000
+# Partial partitions that one task, and in the end the driver, combines.
+COMBINED_AT_ONCE = 4096
 
 
 def difference(parts: list[np.ndarray], leave: int = 1) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -64,6 +66,35 @@ def _single(size: int, shards: int) -> np.ndarray:
     return totals
 
 
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("partial", "part").agg(F.sum("size").alias("size"))
+
+
+def _combine(totals: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """Where each ``part`` of each ``partial`` goes when all of them are combined into one."""
+    keys, row = np.unique(totals["partial"], return_inverse=True)
+    sizes = np.zeros((len(keys), shards), np.int64)
+    sizes[row, totals["part"].to_numpy()] = totals["size"]
+    _, places = difference(list(sizes)) if len(keys) else (None, [np.zeros(0, np.int64)])
+    return pd.DataFrame({
+        "partial": np.repeat(keys, shards).astype(np.int64),
+        "part": np.tile(np.arange(shards, dtype=np.int32), len(keys)),
+        "place": np.concatenate(places).astype(np.int32),
+    })
+
+
+def _next_round(parts: DataFrame, shards: int) -> DataFrame:
+    """``parts`` after ``COMBINED_AT_ONCE`` partial partitions at a time have become one."""
+
+    def combine(totals: pd.DataFrame) -> pd.DataFrame:
+        return _combine(totals, shards)
+
+    following = F.floor(F.col("partial") / COMBINED_AT_ONCE)
+    places = _totals(parts).groupBy(following).applyInPandas(combine, "partial bigint, part int, place int")
+    moved = parts.join(stage(places, "sharding"), ["partial", "part"])
+    return stage(moved.select(following.alias("partial"), F.col("place").alias("part"), "digest", "size"), "sharding")
+
+
 def balanced_shards(documents: DataFrame, shards: int = 24, slices: int | None = None) -> DataFrame:
     """Put every document into one of ``shards`` shards of nearly equal bytes.
 
@@ -72,10 +103,9 @@ def balanced_shards(documents: DataFrame, shards: int = 24, slices: int | None =
 
     Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, the
     gapless place within the shard. ``slices`` is the number of tasks that
-    difference groups (default: the session's shuffle partitions).
+    difference groups (default: one for every ``ROWS_PER_SLICE`` documents).
     """
     spark = documents.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
     rows = stage(
         documents.select(
@@ -86,35 +116,30 @@ def balanced_shards(documents: DataFrame, shards: int = 24, slices: int | None =
         ),
         "sharding",
     )
+    slices = slices or rows.count() // ROWS_PER_SLICE + 1
     groups = (
         rows.groupBy("digest")
         .agg(F.sum("size").alias("size"))
-        .withColumn("slice", F.pmod(F.xxhash64("digest"), F.lit(slices)).cast("int"))
+        .withColumn("slice", F.pmod(F.xxhash64("digest"), F.lit(slices)))
     )
 
-    leave = max(1, COMBINED_LAST // slices)
+    leave = max(1, COMBINED_AT_ONCE // slices)
 
     def partition(slice_: pd.DataFrame) -> pd.DataFrame:
         slice_ = slice_.sort_values("digest")
         left, places = difference([_single(size, shards) for size in slice_["size"]], leave)
-        slice_ = slice_.assign(left=left, part=[int(p[0]) for p in places])
-        return slice_[["slice", "left", "part", "digest", "size"]]
-
-    parts = stage(
-        groups.groupBy("slice").applyInPandas(partition, "slice int, left int, part int, digest string, size bigint"),
-        "sharding",
-    )
+        slice_ = slice_.assign(partial=slice_["slice"] * leave + left, part=[int(p[0]) for p in places])
+        return slice_[["partial", "part", "digest", "size"]]
+
+    schema = "partial bigint, part int, digest string, size bigint"
+    parts = stage(groups.groupBy("slice").applyInPandas(partition, schema), "sharding")
+    partials = slices * leave
+    while partials > COMBINED_AT_ONCE:
+        parts = _next_round(parts, shards)
+        partials = partials // COMBINED_AT_ONCE + 1
     # The driver gets the totals of a bounded number of partitions, however many documents there are.
-    partial: dict[tuple[int, int], np.ndarray] = {}
-    for row in parts.groupBy("slice", "left", "part").agg(F.sum("size").alias("size")).collect():
-        partial.setdefault((row["slice"], row["left"]), np.zeros(shards, np.int64))[row["part"]] = row["size"]
-    keys = sorted(partial)
-    _, final = difference([partial[k] for k in keys])
-    places = spark.createDataFrame(
-        [(*key, part, int(shard)) for key, row in zip(keys, final, strict=True) for part, shard in enumerate(row)],
-        "slice int, left int, part int, shard int",
-    )
-    located = stage(parts.join(F.broadcast(places), ["slice", "left", "part"]).select("digest", "shard"), "sharding")
+    places = spark.createDataFrame(_combine(_totals(parts).toPandas(), shards), "partial bigint, part int, shard int")
+    located = stage(parts.join(F.broadcast(places), ["partial", "part"]).select("digest", "shard"), "sharding")
     dealt = stage(
         rows.join(located, "digest").withColumn("bin", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(slices))), "sharding"
     )

@@ -7,6 +7,7 @@ Each following frame is one WARC record, so a reader can start at any of them.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import struct
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,7 @@ from opsledger.llm.staging import stage
 
 # Frame type that the format reserves for the dictionary.
 DICTIONARY_MAGIC = 0x184D2A5D
+_FRAME_START = struct.pack("<I", 0xFD2FB528)
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_SAMPLE_BYTES = 4 << 20
 ARCHIVE_BYTES = 1 << 30
@@ -47,7 +49,7 @@ class Record(NamedTuple):
     payload: bytes | None
 
 
-def _encode_record(page: Page) -> bytes:
+def _encode_record(page: Page, date: str) -> bytes:
     payload = (page.html or "").encode()
     revisit = page.refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -57,6 +59,7 @@ def _encode_record(page: Page) -> bytes:
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
         f"WARC-Record-ID: <urn:page:{'' if page.page_id is None else page.page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}",
@@ -85,29 +88,50 @@ def write_archive(out: BinaryIO, first: list[bytes], rest: Iterable[bytes]) -> i
     return count
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, without the first line."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.removeprefix(" ") for name, _, value in lines}
+
+
+def _stated_sha1(fields: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in hex if the record states one, in Base32 or hex."""
+    algorithm, _, value = fields.get("warc-payload-digest", "").strip().partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
+def _page_number(uri: str) -> int | None:
+    number = uri.strip().removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number.isdecimal() else None
+
+
 def _decode_record(raw: bytes) -> Record:
-    head, _, rest = raw.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    headers = dict(line.split(": ", 1) for line in lines)
-    if not version.startswith("WARC/1."):
-        raise ValueError(f"not a WARC record: {version[:40]!r}")
-    block = rest[:-4]
-    if rest[-4:] != b"\r\n\r\n" or len(block) != int(headers["Content-Length"]):
-        raise ValueError(f"{headers.get('WARC-Record-ID')}: the block is not as long as its header says")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = int(http.decode().rpartition("Content-Length: ")[2])
-    digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    revisit = headers["WARC-Type"] == "revisit"
-    if not revisit and (len(payload) != length or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"{headers['WARC-Record-ID']}: the payload does not match its length and digest")
-
-    def page(name: str) -> int | None:
-        number = headers.get(name, "").removeprefix("<urn:page:").removesuffix(">")
-        return int(number) if number else None
+    """A record of any type. What is not an HTTP message is all payload.
 
+    Cut and chunked payloads are returned as stored, as their length and digest are those of other bytes.
+    """
+    head, _, rest = raw.partition(b"\r\n\r\n")
+    if not head.startswith(b"WARC/1."):
+        raise ValueError(f"not a WARC record: {head[:40]!r}")
+    fields, payload, http = _fields(head), rest[:-4], {}
+    if rest[-4:] != b"\r\n\r\n" or len(payload) != int(fields.get("content-length", -1)):
+        raise ValueError(f"{fields.get('warc-record-id')}: the block is not as long as its header says")
+    if fields.get("content-type", "").startswith("application/http"):
+        http_head, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(http_head)
+    record_type, stated = fields.get("warc-type", "").strip(), _stated_sha1(fields)
+    length, digest = int(http.get("content-length", len(payload))), stated
+    if record_type != "revisit":
+        digest = hashlib.sha1(payload).hexdigest()
+        as_stored = "warc-truncated" in fields or "transfer-encoding" in http
+        if not as_stored and (len(payload) != length or stated not in (None, digest)):
+            raise ValueError(f"{fields.get('warc-record-id')}: the payload does not match its length and digest")
+        length = len(payload)
     return Record(
-        page("WARC-Record-ID"), headers.get("WARC-Target-URI"), headers["WARC-Type"], page("WARC-Refers-To"),
-        length, digest, None if revisit else payload,
+        _page_number(fields.get("warc-record-id", "")), fields.get("warc-target-uri"), record_type,
+        _page_number(fields.get("warc-refers-to", "")), length, digest, None if record_type == "revisit" else payload,
     )
 
 
@@ -117,6 +141,8 @@ def read_archive(source: BinaryIO) -> Iterator[Record]:
     if magic != DICTIONARY_MAGIC:
         raise ValueError("the archive does not begin with a dictionary frame")
     content = source.read(length)
+    if content.startswith(_FRAME_START):  # the dictionary may be compressed itself
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
     trained = content[:4] == struct.pack("<I", 0xEC30A437)
     kind = zstandard.DICT_TYPE_FULLDICT if trained else zstandard.DICT_TYPE_RAWCONTENT
     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content, kind))
@@ -150,11 +176,13 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000) -> Data
     """Write ``page_id``, ``url`` and ``html`` as archives below ``folder``; returns their names and record counts.
 
     Null html is an empty payload. Each task writes archives of up to about 1 GB of records.
+    All records are dated with the time of this call.
     """
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
-        records = (_encode_record(Page(*row)) for b in batches for row in zip(*(c.to_pylist() for c in b), strict=True))
+        records = (_encode_record(Page(*row), date) for b in batches for row in zip(*(c.to_pylist() for c in b), strict=True))
         for record in records:
             first, size = [record], len(record)
 
@@ -174,7 +202,9 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000) -> Data
 
 
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """One row per record of the archives that ``write_archives`` reported.
+    """One row per record of the archives that ``archives`` names in ``file``, such as those of ``write_archives``.
+
+    Records that others wrote have no ``page_id``.
 
     ``payload`` is null for revisits, whose ``payload_bytes`` and ``payload_digest``
     are still those of the full payload. Without ``with_payload`` it is checked but not returned.

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import os
 import re
+import struct
 import uuid
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
-from opsledger.llm import jaccard_join, language, quality
+from opsledger.llm import jaccard_join, language, quality, sharding
 from opsledger.llm.components import connected_components
 from opsledger.llm.decontamination import edit_distance_within, find_leaks
 from opsledger.llm.exact_dedup import DigestIndex
@@ -192,6 +195,35 @@ def test_a_damaged_archive_is_refused():
         list(read_archive(io.BytesIO(b"\0" * 20)))
 
 
+def test_archives_of_other_writers_are_read():
+    # Made-up records of a crawler: fields in another order and case, no page numbers, a dictionary that is compressed.
+    page = b"<p>hello</p>" * 20
+    digest = base64.b32encode(hashlib.sha1(page).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\ncontent-length: %d\r\nServer: x\r\n\r\n" % len(page)
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5\r\nhello\r\n0\r\n\r\n"
+    blocks = [
+        ("warcinfo", "application/warc-fields", "", b"software: crawler"),
+        ("response", "application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{digest}\r\n", http + page),
+        ("revisit", "application/http", f"WARC-Payload-Digest: sha1:{digest}\r\n", http),
+        ("response", "application/http", f"WARC-Payload-Digest: sha1:{digest}\r\n", chunked),
+    ]
+    records = [
+        f"WARC/1.0\r\ncontent-length:{len(block)}\r\n{more}WARC-Record-ID: <urn:uuid:{i}>\r\nWARC-Type: {kind}\r\n"
+        f"Content-Type: {content_type}\r\n\r\n".encode() + block + b"\r\n\r\n"
+        for i, (kind, content_type, more, block) in enumerate(blocks)
+    ]
+    plain = io.BytesIO()
+    write_archive(plain, records, [])
+    length = struct.unpack("<I", plain.getvalue()[4:8])[0]
+    dictionary = zstandard.compress(plain.getvalue()[8 : 8 + length])
+    archive = plain.getvalue()[:4] + struct.pack("<I", len(dictionary)) + dictionary + plain.getvalue()[8 + length :]
+    found = list(read_archive(io.BytesIO(archive)))
+    assert [(r.record_type, r.page_id, r.payload_bytes) for r in found] == [
+        ("warcinfo", None, 17), ("response", None, len(page)), ("revisit", None, len(page)), ("response", None, 15),
+    ]
+    assert found[1].payload == page and found[2].payload is None and found[2].payload_digest == found[1].payload_digest
+
+
 @pytest.mark.parametrize("compared_at_once", [500_000, 400])
 def test_similar_documents_match_brute_force(spark, odd, empty, monkeypatch, compared_at_once):
     monkeypatch.setattr(jaccard_join, "COMPARED_AT_ONCE", compared_at_once)
@@ -297,6 +329,23 @@ def test_shards_are_balanced_and_keep_equal_texts_together(spark, odd, empty):
     assert balanced_shards(odd).count() == len(ODD) and balanced_shards(empty).count() == 0
 
 
+def test_very_many_partial_partitions_are_combined_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "COMBINED_AT_ONCE", 4)
+    rows = [(i, sentence(i, 5 + i % 90)) for i in range(600)]
+    found = balanced_shards(spark.createDataFrame(rows, SCHEMA), shards=4, slices=20).toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert sorted(found["doc_id"]) == list(range(600)) and sizes.max() - sizes.min() <= 400
+
+
+def test_columns_with_clashing_names_pass_through(spark):
+    rows = spark.createDataFrame([(1, "some words", 7, 8, "x")], "doc_id bigint, text string, Score int, `a.b` int, lang string")
+    model = language.train(rows)
+    assert language.predict(rows, model).drop("score").collect()[0].asDict() == {"doc_id": 1, "a.b": 8, "lang": "x", "lang_pred": "x"}
+    judge = quality.train(rows, spark.createDataFrame([(1, 1)], "doc_id bigint, quality int"))
+    for scored in (quality.score(rows, judge), quality.score(rows, None)):
+        assert scored.columns == ["doc_id", "text", "a.b", "lang", "score"] and scored.count() == 1
+
+
 def test_differencing_beats_a_plain_deal():
     sizes = np.random.default_rng(0).integers(1, 1000, 200)
     _, places = difference([np.array([size, 0, 0, 0, 0]) for size in sizes])
