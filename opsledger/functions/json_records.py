@@ -6,7 +6,7 @@ case) and whose values are scalars. A repeated key keeps its last value.
 ``userId`` and ``timestamp`` are kept as text (a number keeps its JSON text);
 ``amount`` is a number or a string holding one in decimal notation (``"NaN"`` gives NaN).
 
-Everything runs as JVM column expressions: ``from_json`` with variant fields
+Strict decoding runs as JVM column expressions: ``from_json`` with variant fields
 keeps each value's JSON type, a corrupt-record column catches broken syntax,
 and ``json_object_keys`` lists the keys actually present. Parsing the
 payload wrapped as a JSON array rejects anything but exactly one value, so
@@ -15,6 +15,9 @@ trailing text and glued objects (``{...}{...}``) are malformed.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,3 +136,55 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
         .when(F.col("amount").isNull(), F.lit(REASON_AMOUNT))
     )
     return typed.select(*base, "user_id", "amount", "amount_present", "timestamp", reason.alias("reason"))
+
+
+_LOOSE_KEYS = tuple(key.lower() for key in TRANSACTION_KEYS)
+
+
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
+
+
+class _NumberText(str):
+    """A JSON number as written."""
+
+
+def _loose_fields(payload: str | None) -> tuple[str | None, str | None, str | None]:
+    """The texts of user, amount and timestamp in a JSON object, each null if it has none."""
+    try:
+        # Objects become tuples of pairs, arrays stay lists.
+        pairs = json.loads(
+            payload or "", object_pairs_hook=tuple, parse_int=_NumberText, parse_float=_NumberText, parse_constant=_reject_constant
+        )
+    except (ValueError, RecursionError):
+        return None, None, None
+    if not isinstance(pairs, tuple):
+        return None, None, None
+    fields = {key.lower(): value for key, value in pairs}
+    user, amount, timestamp = (fields.get(key) for key in _LOOSE_KEYS)
+    if isinstance(timestamp, _NumberText):
+        timestamp = None
+    # Halves of surrogate pairs have no UTF-8 form.
+    return tuple(v.encode(errors="replace").decode() if isinstance(v, str) else None for v in (user, amount, timestamp))
+
+
+def _read_loosely(payloads: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_loose_fields(p) for p in payloads], columns=["user_id", "amount", "timestamp"], dtype=object)
+
+
+def decode_loosely(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` with ``user_id, amount, timestamp`` read from JSON objects that the strict rules reject.
+
+    Keys match in any mix of upper and lower case, the last match in the text counts, and other keys
+    may hold anything. ``amount`` is read as by ``decode_transactions``; null means that the record
+    stays unreadable. ``user_id`` is a string or a number's JSON text and ``timestamp`` a string;
+    other values give null.
+
+    This runs in Python, for the few rejected records: ``from_json`` changes the text of numbers
+    and gives up on objects that repeat a key somewhere within.
+    """
+    read_loosely = F.pandas_udf(_read_loosely, "user_id string, amount string, timestamp string")
+    read = df.select("*", read_loosely(value).alias("_read"))
+    return read.select(
+        *df.columns, "_read.user_id", _number_in_text(F.col("_read.amount")).alias("amount"), "_read.timestamp"
+    )

@@ -84,3 +84,15 @@ SELECT specialite, COUNT(*) AS visits, COUNT(*) FILTER (WHERE days <= 30) AS ret
        COUNT(*) FILTER (WHERE days <= 30) / COUNT(*) AS return_rate
 FROM followed GROUP BY specialite
 """
+
+SHARED_PATIENTS_SQL = """
+WITH seen AS (
+    SELECT DISTINCT medecin_id AS doctor, patient_id
+    FROM consultations JOIN medecins ON medecin_id = medecins.id WHERE patient_id IS NOT NULL
+), sizes AS (SELECT doctor, COUNT(*) AS patients FROM seen GROUP BY doctor)
+SELECT a.doctor AS doctor_a, b.doctor AS doctor_b, COUNT(*) AS shared_patients,
+       COUNT(*) / LEAST(ANY_VALUE(x.patients), ANY_VALUE(y.patients)) AS overlap
+FROM seen a JOIN seen b ON a.patient_id = b.patient_id AND a.doctor < b.doctor
+JOIN sizes x ON x.doctor = a.doctor JOIN sizes y ON y.doctor = b.doctor
+GROUP BY a.doctor, b.doctor
+"""

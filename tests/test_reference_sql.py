@@ -11,6 +11,7 @@ from opsledger.plans import (
     alerts,
     alerts_sql,
     hospital,
+    hospital_planning,
     hospital_sql,
     incidents,
     incidents_sql,
@@ -61,6 +62,7 @@ PAIRS = [
     (sales.sales_abc_classes_job, sales_sql.ABC_CLASSES_SQL),
     (incidents.incident_outages_job, incidents_sql.OUTAGES_SQL),
     (hospital.patient_return_rate_job, hospital_sql.RETURNS_WITHIN_30_DAYS_SQL),
+    (hospital_planning.doctor_shared_patients_job, hospital_sql.SHARED_PATIENTS_SQL),
     (weather.weather_hot_spells_job, weather_sql.HOT_SPELLS_SQL),
     (messages.message_delivery_audit_job, messages.DELIVERY_AUDIT_SQL),
     (messages.messages_dedup_redelivered_job, messages.REDELIVERY_FREE_MESSAGES_SQL),
