@@ -19,9 +19,11 @@ def read_lines_with_position(spark: SparkSession, path: str) -> DataFrame:
     A line ends at a line feed, a carriage return or both in a row. Large files
     are read in pieces by many tasks: each line gets its place within its piece,
     and the numbers of lines in the pieces before are added. The lines are stored
-    in between, so that both steps see the same pieces. ``line_id`` is a stable
-    64-bit hash of the file and line number. A byte order mark at the start of a
-    file is not part of its first line.
+    in between, so that both steps see the same pieces. Every task gets the list of
+    pieces, about as long as the list of files to read, so that lines stay where
+    they are: gathered by piece, they would fill a task's memory. ``line_id`` is a
+    stable 64-bit hash of the file and line number. A byte order mark at the start
+    of a file is not part of its first line.
     """
     folder = new_run_dir(spark, "numbered_lines")
     placed = read_lines(spark, path).select(
@@ -36,5 +38,5 @@ def read_lines_with_position(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("source_file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select("source_file", "piece", "first_row", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     line_no = F.col("earlier") + F.col("row") - F.col("first_row") + 1
-    numbered = lines.join(pieces, ["source_file", "piece"]).select("source_file", line_no.alias("line_no"), "value")
+    numbered = lines.join(F.broadcast(pieces), ["source_file", "piece"]).select("source_file", line_no.alias("line_no"), "value")
     return numbered.select(F.xxhash64("source_file", "line_no").alias("line_id"), "source_file", "line_no", "value")

@@ -114,6 +114,22 @@ def test_line_numbers_do_not_depend_on_the_pieces(spark, scratch_dir, piece_byte
     assert sorted((r["line_no"], r["value"]) for r in rows.collect()) == list(enumerate(wanted, 1))
 
 
+def test_lines_are_numbered_without_gathering_a_piece_in_one_task(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "large.csv"), "w") as f:
+        f.writelines(f"{i}\n" for i in range(1000))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        rows = read_lines_with_position(spark, scratch_dir).select("line_no", "value")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r["line_no"], r["value"]) for r in rows.collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert got == [(i + 1, str(i)) for i in range(1000)]
+
+
 def test_topic_records_read_as_a_table(spark, tables_small):
     records = read_topic(spark, path=os.path.join(tables_small, "text_messages.parquet"))
     assert records.schema == TOPIC_SCHEMA
