op11_merkle_manifest: hash each text once

Symptom: Building the manifest and checking a copy against it spent most of its CPU time on hashing the same texts again.
Evidence: Sorting the leaves into ranges hashed every text once for the sample and once for the shuffle. The check hashed the copy for each of its two joins, and once more in a null filter that the optimizer pushed below the hash: 53 of 97 CPU seconds over 0.51 GB.
Fix: The digests of the documents, and those of the copy, are written to the shared folder first; ranges and joins read these short rows.
Effect: at 0.6 GB of input CPU 391 -> 376 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 1.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1656 -> 1136 s, shuffle 12.03 -> 12.03 GB, spill 0.00 -> 0.00 GB, read 25.54 -> 14.48 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 0.6 GB of input CPU 315 -> 271 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.55 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -139,7 +139,8 @@ def build_manifest(documents: DataFrame, levels: int = LEVELS) -> DataFrame:
 
     # A mark before each name sorts null, which has none, before the empty name.
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    leaves = documents.select(source.alias("tree"), "doc_id", leaf_digest().alias("node"))
+    # Staged, as ranges are first sampled and then filled: from the texts, each would be read and hashed twice.
+    leaves = stage(documents.select(source.alias("tree"), "doc_id", leaf_digest().alias("node")), "merkle")
     found = _climb(_numbered(leaves, ["doc_id", "node"]), levels, top_of_source)
     return found.select("doc_id", F.col("node").alias("leaf"), "subroot", "root", "path")
 
@@ -152,8 +153,9 @@ def verify(documents: DataFrame, manifest: DataFrame) -> DataFrame:
     lacks, ``folded_root`` is null and ``verified`` false. Where rows repeat a ``doc_id``, or have
     none, each row of the manifest passes if any of the copy's rows with this id equals it.
     """
-    copies = documents.select(F.col("doc_id").alias("copy_id"), leaf_digest().alias("copy"))
-    same = copies.distinct().withColumnsRenamed({"copy_id": "same_id", "copy": "same"})
+    # Staged, so that both joins share one pass over the texts.
+    copies = stage(documents.select(F.col("doc_id").alias("copy_id"), leaf_digest().alias("copy")).distinct(), "merkle")
+    same = copies.withColumnsRenamed({"copy_id": "same_id", "copy": "same"})
     any_copy = copies.groupBy("copy_id").agg(F.min("copy").alias("copy"))
     found = manifest.join(any_copy, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left").join(
         same, F.col("doc_id").eqNullSafe(F.col("same_id")) & (F.col("leaf") == F.col("same")), "left"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from opsledger.llm.merkle import build_manifest, verify
 
@@ -88,3 +89,19 @@ def test_repeated_ids_are_verified_row_by_row(spark):
     manifest = build_manifest(spark.createDataFrame(rows, SCHEMA))
     checked = verify(spark.createDataFrame([rows[0], rows[0], ("x", *rows[1][1:]), rows[2], rows[3]], SCHEMA), manifest).collect()
     assert sorted((str(r.doc_id), r.verified) for r in checked) == [("1", False), ("1", True), ("None", True), ("None", True)]
+
+
+def test_each_text_is_read_once(spark):
+    rows = made_up_rows()
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    documents = spark.createDataFrame(rows, SCHEMA).withColumn("text", counted("text"))
+    manifest = build_manifest(documents)
+    assert manifest.count() == read.value == len(rows)
+    assert verify(documents, manifest).where("verified").count() == len(rows)
+    assert read.value == 2 * len(rows)
