message_delivery_audit: compare offsets in pieces, and only pieces with each other

Symptom: The search for lost records shuffled every record four times, more than the columns it reads.
Evidence: Offsets were gathered per record, sorted into ranges, dealt out again for the comparison with the one before, and gathered once more for the totals: 71 MB written and 84 MB read for 1.96 million records.
Fix: After copies are gathered, offsets are dealt out once in pieces of a partition. Gaps and totals of a piece are found there, and only one row for each piece goes on to the comparison across pieces.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 248 s, shuffle 0.75 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1504 -> 759 s, shuffle 4.66 -> 1.65 GB, spill 0.50 -> 0.57 GB, read 0.57 -> 0.29 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 347 -> 245 s, shuffle 0.75 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -7,18 +7,21 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.text import upper_full
 from opsledger.operators.quarantine import keep_where
 from opsledger.operators.running import running_value
-from opsledger.session import new_run_dir
+from opsledger.session import checkpoint_root, new_run_dir
 from opsledger.sources.tables import read_table
 
 # A record is identified by its partition and offset; a redelivered copy shares both.
 RECORD_ID = ("kafka_partition", "kafka_offset")
 RECORD_COLUMNS = ("msg_id", "kafka_partition", "kafka_offset", "ts", "key", "value")
+PLACE = ["topic", "kafka_partition"]
+# Offsets are compared in pieces of 2 ** 13, so that the records of a large partition spread over tasks.
+PIECE_BITS = 13
 
 
 def transform_messages(messages: DataFrame, fn: Callable[[Column], Column]) -> DataFrame:
@@ -69,21 +72,38 @@ def united_topics(topics: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
-    """Unbroken runs of offsets that are missing between the records of a topic's partition.
+def offset_jumps(records: DataFrame) -> DataFrame:
+    """Records whose offset doesn't follow the one ``before`` it, and the first record of each piece.
 
-    ``records`` has one row per ``topic``, ``kafka_partition`` and ``kafka_offset``. Each offset
-    is compared with the one before it, across the ranges in which a partition's records are read.
+    ``records`` has one row per ``topic``, ``kafka_partition`` and ``kafka_offset``, with its ``deliveries``.
+    The offsets of a partition are compared in pieces, so that they spread over tasks. The first record of
+    a piece has no ``before``. Each row has the piece's number of ``records`` and ``copies``, and its ``last_offset``.
     """
-    before = running_value(
-        records, F.col("kafka_offset"), "before", [F.col("kafka_offset")], ["topic", "kafka_partition"], how="max", before=True
-    )
-    return before.where("kafka_offset > before + 1").select(
-        "topic",
-        "kafka_partition",
-        (F.col("before") + 1).alias("first_missing"),
-        (F.col("kafka_offset") - 1).alias("last_missing"),
+    pieces = records.withColumn("piece", F.shiftright("kafka_offset", PIECE_BITS)).repartition(*PLACE, "piece")
+    order = Window.partitionBy(*PLACE, "piece").orderBy("kafka_offset")
+    piece = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = pieces.select(
+        *PLACE,
+        "kafka_offset",
+        F.lag("kafka_offset").over(order).alias("before"),
+        F.count(F.lit(1)).over(piece).alias("records"),
+        F.sum(F.col("deliveries") - 1).over(piece).alias("copies"),
+        F.max("kafka_offset").over(piece).alias("last_offset"),
     )
+    return compared.where("before is null or kafka_offset > before + 1")
+
+
+def offset_gaps(jumps: DataFrame) -> DataFrame:
+    """Unbroken runs of offsets that are missing between the records of a topic's partition.
+
+    The first record of each piece of offsets is compared with the last one of the pieces before it.
+    """
+    firsts = jumps.where("before is null").select(*PLACE, "kafka_offset", "last_offset")
+    between = running_value(
+        firsts, F.col("last_offset"), "before", [F.col("kafka_offset")], PLACE, how="max", before=True
+    ).where("kafka_offset > before + 1")
+    gap = [*PLACE, (F.col("before") + 1).alias("first_missing"), (F.col("kafka_offset") - 1).alias("last_missing")]
+    return jumps.where("before is not null").select(*gap).unionByName(between.select(*gap))
 
 
 def delivery_audit(messages: DataFrame, gaps_dir: str) -> DataFrame:
@@ -92,18 +112,19 @@ def delivery_audit(messages: DataFrame, gaps_dir: str) -> DataFrame:
     Writes every gap to ``gaps_dir``, so that the lost records can be fetched again. Losses before
     the first or after the last offset present can't be seen.
     """
-    place = ["topic", "kafka_partition"]
-    records = messages.groupBy(*place, "kafka_offset").agg(F.count(F.lit(1)).alias("deliveries"))
-    offset_gaps(records.drop("deliveries")).write.mode("errorifexists").parquet(gaps_dir)
-    gaps = messages.sparkSession.read.parquet(gaps_dir).groupBy(*place).agg(F.count(F.lit(1)).alias("gaps"))
-    found = records.groupBy(*place).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.col("deliveries") - 1).alias("copies"),
+    records = messages.groupBy(*PLACE, "kafka_offset").agg(F.count(F.lit(1)).alias("deliveries"))
+    checkpoint_root(messages.sparkSession)
+    jumps = offset_jumps(records).checkpoint()
+    offset_gaps(jumps).write.mode("errorifexists").parquet(gaps_dir)
+    gaps = messages.sparkSession.read.parquet(gaps_dir).groupBy(*PLACE).agg(F.count(F.lit(1)).alias("gaps"))
+    found = jumps.where("before is null").groupBy(*PLACE).agg(
+        F.sum("records").alias("records"),
+        F.sum("copies").alias("copies"),
         F.min("kafka_offset").alias("first_offset"),
-        F.max("kafka_offset").alias("last_offset"),
+        F.max("last_offset").alias("last_offset"),
     )
     missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
-    return found.join(gaps, place, "left").select(
+    return found.join(gaps, PLACE, "left").select(
         *found.columns, missing.alias("missing"), F.coalesce("gaps", F.lit(0).cast("bigint")).alias("gaps")
     )
 
