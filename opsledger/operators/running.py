weather_hot_spells: count the readings between hot ones without a window

Symptom: Finding the hot spells shuffled the readings three times before they were summed up.
Evidence: All readings were gathered without copies, sorted into ranges of time, and dealt out a third time for a running count of those that aren't hot. With the small shuffles of the spells: 67 MB written and 91 MB read for 808,004 messages.
Fix: In a sorted range, the number of a hot reading less its number among the hot ones is that count, so the third shuffle and its window are gone. Readings that aren't hot no longer carry their temperature, as only their place in time matters.
Effect: at 1 GB of input CPU 338 -> 320 s, shuffle 0.65 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 170 -> 101 MB; at 6 GB of input CPU 936 -> 865 s, shuffle 3.98 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 520 -> 403 MB; with hot keys, at 1 GB of input CPU 331 -> 319 s, shuffle 0.66 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 170 -> 101 MB.

@@ -91,3 +91,25 @@ def running_value(
     return joined.withColumn(out_col, F.coalesce(combine(local, carried_over), local, carried_over)).drop(
         "_range", "_own_range", "_value", "_local", "_carried", *names
     )
+
+
+def others_ahead(df: DataFrame, chosen: Column, out_col: str, order: Sequence[Column]) -> DataFrame:
+    """The ``chosen`` rows, with ``out_col``: how many of the other rows are ahead of them in ``order``.
+
+    Rows are sorted in ranges. In a range, the number of a row less its number among the chosen ones
+    is the count of others ahead, so no window has to gather all rows again. The others in earlier
+    ranges are added to it; these are one row for each range.
+    """
+    checkpoint_root(df.sparkSession)
+    ordered = df.withColumn("_chosen", F.coalesce(chosen, F.lit(False))).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = ordered.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row"))
+    ranged = ranged.checkpoint(eager=True)
+    totals = ranged.groupBy("_range").agg(F.count_if(~F.col("_chosen")).alias("_total"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"))
+    numbered = ranged.where("_chosen").withColumn("_nth", F.monotonically_increasing_id())
+    return (
+        numbered.join(F.broadcast(carried), "_range")
+        .withColumn(out_col, F.col("_row") - F.col("_nth") + F.col("_carried"))
+        .drop("_chosen", "_range", "_row", "_nth", "_carried")
+    )

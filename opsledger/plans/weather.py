@@ -17,7 +17,7 @@ from opsledger.functions.formatting import one_decimal
 from opsledger.functions.lines import field, split_fields
 from opsledger.functions.numbers import is_finite, parse_measurement
 from opsledger.operators import quarantine
-from opsledger.operators.running import running_value
+from opsledger.operators.running import others_ahead, running_value
 from opsledger.sources.tables import read_table
 
 HOT_ABOVE_CELSIUS = 30.0
@@ -92,21 +92,29 @@ def weather_hot_counts(messages: DataFrame, threshold: float = HOT_ABOVE_CELSIUS
     )
 
 
+def hot_or_other(messages: DataFrame, threshold: float = HOT_ABOVE_CELSIUS) -> DataFrame:
+    """Accepted readings without redelivered copies, with ``celsius`` only where it is hot.
+
+    Of the others only their place in time matters.
+    """
+    place = ["station", "ts", "kafka_partition", "kafka_offset"]
+    celsius = F.col("celsius")
+    found = readings(messages, [*place, "celsius"])
+    return found.select(*place, F.when(is_hot(celsius, threshold), celsius).alias("celsius")).distinct()
+
+
 def hot_spells(messages: DataFrame, threshold: float = HOT_ABOVE_CELSIUS) -> DataFrame:
     """Unbroken runs of hot readings per station, numbered from 1 in order of time.
 
     Readings are ordered by broker time, then partition and offset, redelivered copies count
-    once, and only an accepted reading that isn't hot ends a spell. Hot readings between the same
-    two others have the same number of others before them, which tells the spells apart; so a
-    station's readings are spread over ranges of time and no task needs all of them.
+    once, and only an accepted reading that isn't hot ends a spell. With the stations one after the
+    other, hot readings of a station have the same number of others ahead of them if none is between
+    them, which tells the spells apart; so a station's readings are spread over ranges of time and no
+    task needs all of them.
     """
-    columns = ["station", "ts", "kafka_partition", "kafka_offset", "celsius"]
-    ordered = readings(messages, columns).distinct()
-    hot = is_hot(F.col("celsius"), threshold)
-    others = running_value(
-        ordered, F.when(hot, 0).otherwise(1), "others", [F.col(c) for c in columns[1:4]], ["station"]
-    )
-    spells = others.where(hot).groupBy("station", "others").agg(
+    order = [F.col(c) for c in ("station", "ts", "kafka_partition", "kafka_offset")]
+    hot = others_ahead(hot_or_other(messages, threshold), F.col("celsius").isNotNull(), "others", order)
+    spells = hot.groupBy("station", "others").agg(
         F.min("ts").alias("start_time"),
         F.max("ts").alias("end_time"),
         F.count(F.lit(1)).alias("readings"),

@@ -10,8 +10,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from opsledger.operators.running import running_value
+from opsledger.operators.running import others_ahead, running_value
 from opsledger.operators.totals import exact_totals
+from tests.conftest import explain_text
 
 
 @pytest.mark.parametrize("how,before", [("sum", False), ("sum", True), ("max", False), ("max", True)])
@@ -36,6 +37,19 @@ def test_running_values_without_groups_or_rows(spark):
     assert running_value(frame.limit(0), F.col("one"), "n", [F.col("place").asc()], ["one"]).count() == 0
 
 
+def test_others_ahead_are_counted_without_gathering_rows_again(spark):
+    rows = [(i // 700, i % 700, i % 7 < 3 if i % 50 else None) for i in range(5000)]
+    shuffled = random.Random(2).sample(rows, len(rows))
+    frame = spark.createDataFrame(shuffled, "name int, place int, chosen boolean").repartition(8)
+    found = others_ahead(frame, F.col("chosen"), "others", [F.col("name"), F.col("place")])
+    ahead = accumulate((not row[2] for row in rows), initial=0)
+    assert sorted(map(tuple, found.collect())) == [(*row, n) for row, n in zip(rows, ahead, strict=False) if row[2]]
+    # Only the totals of the ranges are shuffled once rows are in order.
+    plan = explain_text(found)
+    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(_range") > 0
+    assert others_ahead(frame.limit(0), F.col("chosen"), "others", [F.col("place")]).count() == 0
+
+
 def totals(spark, groups):
     rows = [(key, value) for key, values in groups.items() for value in values]
     others = {"n": (F.count(F.lit(1)), F.sum), "most": (F.max("amount"), F.max)}

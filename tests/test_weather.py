@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from opsledger.plans import weather
 from tests.conftest import make_messages
 
@@ -32,3 +34,24 @@ def test_quantiles_are_readings_near_the_exact_rank(spark):
     row = weather.celsius_quantiles_approx(msgs).collect()[0]
     assert row["readings"] == 1000
     assert abs(row["p50"] - 500) <= 10 and abs(row["p95"] - 950) <= 10
+
+
+def test_hot_spells_of_copied_and_odd_records(spark):
+    # Readings made up for the test: (partition, offset, second, value), some of them malformed.
+    records = [(0, 1, 1, "A,31,5"), (0, 1, 1, "A,31,5"), (0, 2, 2, "A,wet,5"), (0, 3, 3, "A,NaN,5"), (0, 4, 4, None), (0, 5, 5, "A,30,5"),
+               (0, 5, 5, "A,29,5"), (1, 0, 5, "A,40,5"), (0, 6, 6, "A,20,5"), (None, None, 7, "A,33,5"), (0, 7, 7, "A,35,5"),
+               (0, 8, 0, "B,50,5"), (0, 8, 0, "B,51,5"), (0, 9, 9, "C,Infinity,5"), (0, 10, 9, "D,1,5"), (0, 11, None, ",32,5")]
+    schema = "kafka_partition int, kafka_offset bigint, second int, value string"
+    messages = spark.createDataFrame(records, schema).withColumn("ts", F.timestamp_seconds("second"))
+    found = weather.hot_spells(messages).select(
+        "station", "spell", F.unix_seconds("start_time"), F.unix_seconds("end_time"), "readings", "max_celsius"
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        ("", 1, None, None, 1, 32.0), ("A", 1, 1, 3, 2, 31.0), ("A", 2, 5, 5, 1, 40.0), ("A", 3, 7, 7, 2, 35.0),
+        ("B", 1, 0, 0, 2, 51.0), ("C", 1, 9, 9, 1, None),
+    ]
+
+
+def test_readings_that_are_not_hot_keep_only_their_place(spark):
+    found = weather.hot_or_other(make_messages(spark, ["A,31,5", "A,30,5", "A,NaN,5"])).orderBy("kafka_offset").collect()
+    assert [str(r.celsius) for r in found] == ["31.0", "None", "nan"]
